@@ -12,9 +12,15 @@ def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def _rebalanced(df: DataFrame, partition_by) -> DataFrame:
+    """Group rows of one output partition into few tasks, letting adaptive execution split hot partitions
+    and merge small ones, so each folder gets a few right-sized files rather than one per task."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
     """Append rows to a layer (the raw bronze layer is append-only)."""
-    writer = df.write.mode("append")
+    writer = _rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -22,7 +28,7 @@ def append_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[
 
 def overwrite_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
     """Replace a derived layer; when partitioned, only the partitions present in ``df`` are replaced."""
-    writer = df.write.mode("overwrite")
+    writer = _rebalanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
