@@ -79,3 +79,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     target = configured or os.path.join(lake_dir(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def materialize(df):
+    """Compute ``df`` once into the session's checkpoint folder and return the stored copy.
+
+    Used where one intermediate feeds several branches of a plan: the
+    branches then read the stored rows instead of recomputing (and
+    rescanning) the whole lineage, and the copy survives executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T' or one space, time, optional fraction,
 # then 'Z', a +HH:MM / -HH:MM offset, or nothing (which means UTC).
-EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?$"
 
 
 def _col(c) -> Column:
@@ -21,20 +21,14 @@ def _col(c) -> Column:
 def parse_event_time(text) -> Column:
     """ISO-8601 text to a UTC timestamp; NULL for any other form or an impossible date.
 
-    The text is normalised to one fixed layout (fraction padded or cut to
-    microseconds, 'Z' and a missing offset both read as +00:00) and parsed
-    with a strict pattern, so 2026-02-30 or 25:00:00 give NULL.
+    One regular expression admits exactly the accepted layout; Spark's
+    native string-to-timestamp cast then does the strict calendar check
+    (2026-02-30 or 24:00:00 give NULL) and applies the offset.  Text with no
+    offset is read as UTC whatever the session's zone.
     """
     t = _col(text)
-    ok = t.rlike(EVENT_TIME_PATTERN)
-    date = F.regexp_extract(t, EVENT_TIME_PATTERN, 1)
-    clock = F.regexp_extract(t, EVENT_TIME_PATTERN, 2)
-    frac = F.substring(F.rpad(F.regexp_extract(t, EVENT_TIME_PATTERN, 3), 6, "0"), 1, 6)
-    zone = F.regexp_extract(t, EVENT_TIME_PATTERN, 4)
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    normal = F.concat(date, F.lit("T"), clock, F.lit("."), frac, offset)
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    return F.when(ok, parsed)
+    zoned = F.when(t.rlike(r"(Z|[+-]\d{2}:\d{2})$"), t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 
 def utc_weekend(ts) -> Column:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerrisk.config import materialize
 from ledgerrisk.schemas import GOLD_COLUMNS
 
 # Size bound under which a table of process dates is shipped to every task.
@@ -90,7 +91,7 @@ def high_value_counts(rows: DataFrame, stats: DataFrame, keys: list[str], multip
 
 
 def account_profile(rows: DataFrame, as_of=None, keys: list[str] | None = None, as_of_col: str | None = None,
-                    days: int = 30, max_txns: int = 2) -> DataFrame:
+                    days: int = 30, max_txns: int = 2, share: bool = False) -> DataFrame:
     """The gold profile: one row per key over rows already restricted to the window.
 
     ``rows`` must be silver rows (decimal amounts > 0, non-NULL accounts).
@@ -100,6 +101,8 @@ def account_profile(rows: DataFrame, as_of=None, keys: list[str] | None = None,
     """
     keys = keys or ["account_id"]
     as_of_expr = F.col(as_of_col) if as_of_col else _as_of_column(as_of)
+    if share:
+        rows = materialize(rows)
     stats = rows.groupBy(*keys).agg(
         total_spend().alias("_spend"),
         txn_count().alias("_n"),
@@ -126,11 +129,16 @@ def account_profile(rows: DataFrame, as_of=None, keys: list[str] | None = None,
     return out
 
 
-def gold_account_risk(silver: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Gold at ``as_of``: the profile over the trailing window, with ``process_date``."""
+def gold_account_risk(silver: DataFrame, as_of, days: int = 30, share: bool = True) -> DataFrame:
+    """Gold at ``as_of``: the profile over the trailing window, with ``process_date``.
+
+    With ``share`` the window's rows are computed once (checkpointed) and
+    read by the profile's three branches, so the source is scanned and
+    deduplicated once.
+    """
     rows = silver.transform(lambda d: trailing_window(d, as_of, days)).transform(positive_amounts)
-    rows = rows.where(F.col("account_id").isNotNull())
-    return account_profile(rows, as_of, days=days).select(*GOLD_COLUMNS, "process_date")
+    rows = rows.where(F.col("account_id").isNotNull()).select("account_id", "amount", "merchant_id", "event_time")
+    return account_profile(rows, as_of, days=days, share=share).select(*GOLD_COLUMNS, "process_date")
 
 
 def high_value_transactions(silver: DataFrame, as_of, days: int = 30, multiple: int = 2) -> DataFrame:
@@ -170,7 +178,7 @@ def account_snapshots(silver: DataFrame, dates: DataFrame, days: int = 30, date_
     transactions never change it.
     """
     rows = positive_amounts(silver).where(F.col("account_id").isNotNull())
-    rows = rows.select("account_id", "amount", "merchant_id", "event_time", "event_date")
+    rows = materialize(rows.select("account_id", "amount", "merchant_id", "event_time", "event_date"))
     paired = explode_to_snapshots(rows, dates, days, date_count)
     keys = ["account_id", "process_date"]
     prof = account_profile(paired, keys=keys, as_of_col="process_date", days=days)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerrisk.config import materialize
 from ledgerrisk.operators.checks import FEATURE_RULES, quality_gate
 from ledgerrisk.operators.features import feature_table, training_table
 from ledgerrisk.operators.labels import horizon_label, process_dates
@@ -102,7 +103,7 @@ def default_horizon_label(spark: SparkSession, source_dir: str, horizon: int = H
 
 def labelled_panel(spark: SparkSession, source_dir: str, horizon: int = HORIZON,
                    observed_through=OBSERVED_THROUGH) -> DataFrame:
-    snaps = snapshots(spark, source_dir)
+    snaps = materialize(snapshots(spark, source_dir))
     labels = horizon_label(snaps, default_events(spark, source_dir), horizon, observed_through)
     panel = snapshot_training(snaps).join(labels, KEYS)
     return panel.where(F.col("default_within_180d").isNotNull())
@@ -119,7 +120,7 @@ def horizon_training_dataset(spark: SparkSession, source_dir: str, out_dir: str
 
 def stress_share_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per process date: snapshot accounts, stressed accounts, their share and low-activity accounts."""
-    snaps = snapshots(spark, source_dir)
+    snaps = materialize(snapshots(spark, source_dir))
     flagged = snapshot_training(snaps).select(*KEYS, "behavioral_stress_flag")
     joined = snaps.select(*KEYS, "low_activity_flag_30d").join(flagged, KEYS)
     return joined.groupBy("process_date").agg(

@@ -20,7 +20,7 @@ def test_no_python_in_the_gold_plan(spark, sf001):
 
 
 def test_window_filter_runs_before_deduplication(spark, sf001):
-    text = optimized(gold_account_risk(silver(spark, sf001), "2026-05-31"))
+    text = optimized(gold_account_risk(silver(spark, sf001), "2026-05-31", share=False))
     first_agg = text.find("Aggregate [transaction_id")
     assert first_agg >= 0
     below = text[first_agg:]
