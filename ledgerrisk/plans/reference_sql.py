@@ -515,6 +515,35 @@ PD_SCORE_DUPLICATE_KEYS_SQL = """SELECT account_id, score_date, model_id, count(
        count(DISTINCT CASE WHEN pd IS NULL THEN 'null' WHEN isnan(pd) THEN 'nan' ELSE CAST(pd AS VARCHAR) END) AS distinct_pd
 FROM pd_scores GROUP BY account_id, score_date, model_id HAVING count(*) > 1"""
 
+SCORE_POPULATION_STABILITY_SQL = f"""WITH {SCORES_CTE},
+prevs AS (
+  SELECT model_id, score_date, lag(score_date) OVER (PARTITION BY model_id ORDER BY score_date) AS previous_date
+  FROM (SELECT DISTINCT model_id, score_date FROM valid)),
+cur AS (
+  SELECT v.model_id, v.score_date, p.previous_date,
+         (SELECT count(*) FROM edges g WHERE g.model_id = v.model_id AND g.score_date = p.previous_date
+            AND g.edge_index > 0 AND g.edge_index < g.k - 1 AND g.edge < round(v.pd, 12)) AS bucket
+  FROM valid v JOIN prevs p ON v.model_id = p.model_id AND v.score_date = p.score_date
+  WHERE p.previous_date IS NOT NULL),
+cs AS (
+  SELECT model_id, score_date, previous_date, bucket,
+         count(*) / sum(count(*)) OVER (PARTITION BY model_id, score_date) AS a
+  FROM cur GROUP BY model_id, score_date, previous_date, bucket),
+es AS (
+  SELECT model_id, score_date AS previous_date, bucket,
+         count(*) / sum(count(*)) OVER (PARTITION BY model_id, score_date) AS e
+  FROM buckets GROUP BY model_id, score_date, bucket),
+eb AS (
+  SELECT p.model_id, p.score_date, p.previous_date, es.bucket, es.e
+  FROM prevs p JOIN es ON es.model_id = p.model_id AND es.previous_date = p.previous_date),
+j AS (
+  SELECT coalesce(cs.model_id, eb.model_id) AS model_id, coalesce(cs.score_date, eb.score_date) AS score_date,
+         coalesce(cs.previous_date, eb.previous_date) AS previous_date,
+         greatest(coalesce(a, 0), 1e-4) AS a, greatest(coalesce(e, 0), 1e-4) AS e
+  FROM cs FULL JOIN eb ON cs.model_id = eb.model_id AND cs.score_date = eb.score_date AND cs.bucket = eb.bucket)
+SELECT model_id, score_date, previous_date, sum((a - e) * ln(a / e)) AS psi, count(*) AS buckets
+FROM j GROUP BY model_id, score_date, previous_date"""
+
 
 def all_sql() -> dict[str, str]:
     """Reference SQL per query name."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerrisk.operators.checks import check_risk_ordering, pd_score_validation as validate_scores, score_distribution
@@ -128,3 +128,38 @@ def pd_score_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
            .otherwise(F.col("pd").cast("string")))
     return (scores.groupBy(*SCORE_KEY).agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(tag).alias("distinct_pd"))
             .where(F.col("copies") > 1))
+
+
+# Share given to an empty bucket in the stability index, so its log term stays finite.
+PSI_FLOOR = 1e-4
+
+
+def score_population_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population stability index of PD between each score run and the model's previous run.
+
+    The previous run's exact decile edges define the buckets; both runs'
+    valid scores are bucketed on them and PSI = sum((a - e) x ln(a / e)) over
+    buckets, with a and e the current and previous shares (an empty bucket
+    counts as a share of 1e-4).  One row per run that has an earlier run.
+    """
+    valid = valid_scores(pd_scores(spark, source_dir)).select(*RUN, "pd")
+    edges = _edges(valid)
+    runs = valid.select(*RUN).distinct()
+    prev = runs.withColumn("previous_date", F.lag("score_date").over(Window.partitionBy("model_id").orderBy("score_date")))
+    pairs = prev.where(F.col("previous_date").isNotNull())
+    # Each run's scores bucketed on its predecessor's edges, and the predecessor's own scores likewise.
+    current = assign_buckets(
+        valid.join(pairs, RUN).withColumnRenamed("score_date", "_run_date").withColumnRenamed("previous_date", "score_date"),
+        edges, RUN, "pd").withColumnRenamed("score_date", "previous_date").withColumnRenamed("_run_date", "score_date")
+    earlier = assign_buckets(valid, edges, RUN, "pd").withColumnRenamed("score_date", "previous_date")
+    cur_share = current.groupBy("model_id", "score_date", "previous_date", "bucket").agg(F.count(F.lit(1)).alias("_c"))
+    cur_share = cur_share.withColumn("a", F.col("_c") / F.sum("_c").over(Window.partitionBy("model_id", "score_date")))
+    old_share = earlier.groupBy("model_id", "previous_date", "bucket").agg(F.count(F.lit(1)).alias("_e"))
+    old_share = old_share.withColumn("e", F.col("_e") / F.sum("_e").over(Window.partitionBy("model_id", "previous_date")))
+    old_for_run = pairs.join(old_share, ["model_id", "previous_date"])
+    both = old_for_run.join(cur_share.select("model_id", "score_date", "previous_date", "bucket", "a"),
+                            ["model_id", "score_date", "previous_date", "bucket"], "full")
+    a = F.greatest(F.coalesce("a", F.lit(0.0)), F.lit(PSI_FLOOR))
+    e = F.greatest(F.coalesce("e", F.lit(0.0)), F.lit(PSI_FLOOR))
+    return (both.groupBy("model_id", "score_date", "previous_date")
+            .agg(F.sum((a - e) * F.log(a / e)).alias("psi"), F.count(F.lit(1)).alias("buckets")))
