@@ -10,7 +10,7 @@ from ledgerrisk.operators.cleaning import dedup_payloads, silver_from_valid, spl
 from ledgerrisk.operators.profile import account_totals
 from ledgerrisk.plans.common import bronze, output_dir, write_layer
 from ledgerrisk.plans.landing import land_records, topic_records
-from ledgerrisk.schemas import BRONZE_COLUMNS, PAYLOAD_COLUMNS, SILVER_COLUMNS
+from ledgerrisk.schemas import PAYLOAD_COLUMNS, SILVER_COLUMNS
 
 
 def silver_transactions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,10 +106,6 @@ def silver_incremental_merge(spark: SparkSession, source_dir: str, out_dir: str
     return spark.read.schema(existing.schema).parquet(silver_path).select(*SILVER_COLUMNS)
 
 
-def bronze_columns(df: DataFrame) -> DataFrame:
-    return df.select(*BRONZE_COLUMNS)
-
-
 def _read_silver(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path).select(*SILVER_COLUMNS)

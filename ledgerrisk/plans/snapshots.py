@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerrisk.config import materialize
-from ledgerrisk.operators.checks import FEATURE_RULES, quality_gate
 from ledgerrisk.operators.features import feature_table, training_table
 from ledgerrisk.operators.labels import horizon_label, process_dates
 from ledgerrisk.operators.model import collect_models, score_with_models
@@ -146,8 +145,3 @@ def snapshot_pd_scoring(spark: SparkSession, source_dir: str, out_dir: str | Non
     scored = score_with_models(snapshot_training(snapshots(spark, source_dir)), models, KEYS)
     return write_layer(scored.select("account_id", "process_date", "model_id", "pd"), path, ["process_date"])
 
-
-def gated_snapshot_features(snaps: DataFrame) -> DataFrame:
-    feats = feature_table(snaps, keys=["process_date"])
-    quality_gate(feats, FEATURE_RULES)
-    return feats

@@ -19,7 +19,7 @@ from ledgerrisk.operators.profile import as_date, gold_account_risk, window_boun
 from ledgerrisk.plans.events import consolidated_events
 from ledgerrisk.plans.refinery import upsert_silver
 from ledgerrisk.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, PAYLOAD_COLUMNS, SILVER_COLUMNS, TOPIC_SCHEMA
-from ledgerrisk.sources.tables import read_table, table_path
+from ledgerrisk.sources.tables import table_path
 from ledgerrisk.sources.topic import decode_transactions
 from ledgerrisk.streaming.common import (
     latest_per_key,
@@ -204,6 +204,3 @@ def default_event_stream_dedup(spark: SparkSession, source_dir: str, root: str |
     run_until_done(agg.writeStream.outputMode("update").foreachBatch(sink), f"{base}/_checkpoint")
     return latest_per_key(spark, updates, ["account_id", "event_type", "event_date"], EVENT_DEDUP_SCHEMA)
 
-
-def default_events_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "default_events")
