@@ -70,11 +70,9 @@ def fit_logistic(df: DataFrame, features: list[str], label: str, groups: list[st
         F.count(F.lit(1)).alias("rows"), F.sum("_y").alias("defaults"),
         *[F.sqrt(F.avg(F.col(f"_x{j}") * F.col(f"_x{j}"))).alias(f"_s{j}") for j in range(k)],
     )
-    if groups:
-        n_groups = summary.count()
-        if n_groups > MAX_GROUPS:
-            raise ValueError(f"{n_groups} groups exceed the limit of {MAX_GROUPS} fits at once")
-    info = summary.toPandas()
+    info = summary.limit(MAX_GROUPS + 1).toPandas()
+    if len(info) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups to fit at once")
     if info.empty:
         raise EmptyClassError("no training rows")
     info["defaults"] = info["defaults"].astype(float)
@@ -152,6 +150,9 @@ def fit_logistic(df: DataFrame, features: list[str], label: str, groups: list[st
         loss, grad, hess = evaluate(theta)
         for _ in range(max_iter):
             step = newton_step(grad, hess)
+            if np.all(np.max(np.abs(step), axis=1) <= tol * np.maximum(1.0, np.max(np.abs(theta), axis=1))):
+                theta = theta + step
+                break
             scale = np.ones(len(active))
             accepted = False
             for _ in range(30):
