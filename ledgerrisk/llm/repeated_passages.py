@@ -54,7 +54,7 @@ def _alive(hashes: np.ndarray, found: pa.Scalar, size: int, length: int) -> np.n
 
 
 def _candidates(size: int, before: int | None, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (id, window): representatives of the passages that survived the level ``before``."""
+    """From (id, text, found, doc): the representatives (id, window) of passages that survived the level ``before``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, windows = [], []
@@ -116,24 +116,29 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                        F.struct(*(docs[c] for c in docs.columns if c != text_column)).alias("doc"))
-    texts = rows.select("id", "text").filter("id IS NOT NULL AND text IS NOT NULL")
-    alive, before, schema = texts, None, "id long, window long"
+    # All levels and the last step join the same rows by id, so Spark moves the texts once.
+    texts = rows.filter("id IS NOT NULL")
+    alive, before, schema = texts.select("id", "text", F.lit(None).cast("array<long>").alias("found"), "doc"), None, "id long, window long"
     for size in levels(length):
         windows = alive.mapInArrow(_candidates(size, before, length), schema)
         if before is None:
             windows = stored(windows, "passage-seeds")
-        firsts = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+        firsts = windows.groupBy("window").agg(F.min("id").alias("first"))
+        if size < length:
+            firsts = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
         shared = windows.join(firsts.select("window", "first"), "window")
         if size == length:
             shared = shared.filter("id > first")
         found = shared.groupBy("id").agg(F.collect_set("window").alias("found"))
-        alive, before = texts.join(found, "id"), size
+        alive, before = texts.join(found, "id").select("id", "text", "found", "doc"), size
 
     added = {"n_words", "n_removed"}
     kept = [f for f in docs.schema if f.name != text_column]
     schema = StructType([StructField("text", docs.schema[text_column].dataType), *(StructField(c, LongType()) for c in ("n_words", "n_removed")),
                          StructField("doc", StructType(kept))])
-    done = rows.join(found, "id", "left").select("text", "found", "doc").mapInArrow(_cut(length), schema)
+    without_id = rows.filter("id IS NULL").select("text", F.lit(None).cast("array<long>").alias("found"), "doc")
+    done = (texts.join(found, "id", "left").select("text", "found", "doc").union(without_id)
+            .mapInArrow(_cut(length), schema))
     columns = [F.col("text").alias(c) if c == text_column else F.col("doc").getField(c).alias(c)
                for c in docs.columns if c not in added]
     return done.select(*columns, "n_words", "n_removed")
