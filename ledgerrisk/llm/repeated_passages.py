@@ -67,7 +67,7 @@ def _candidates(size: int, before: int | None, length: int) -> Callable[[Iterato
                 ids.append(np.full(len(windows[-1]), batch.column(0)[row].as_py(), np.int64))
             if ids:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(windows).view(np.int64))], ["id", "window"])
+                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(windows).view(np.int64))], ["_id", "window"])
     return run
 
 
@@ -114,30 +114,31 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     rows without an id are unchanged.  Rows that share an id are never compared
     with each other.  An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
-                       F.struct(*(docs[c] for c in docs.columns if c != text_column)).alias("doc"))
-    # All levels and the last step join the same rows by id, so Spark moves the texts once.
-    texts = rows.filter("id IS NOT NULL")
-    alive, before, schema = texts.select("id", "text", F.lit(None).cast("array<long>").alias("found"), "doc"), None, "id long, window long"
+    # Under its own name the text needs no alias, and Spark sees that the joins below read the same rows.
+    rows = docs.select(F.col(id_column).cast("long").alias("_id"), F.col(text_column),
+                       F.struct(*(docs[c] for c in docs.columns if c != text_column)).alias("_doc"))
+    # All levels and the last step join these rows by id, so the texts are moved once.
+    texts, nothing = rows.filter("_id IS NOT NULL"), F.lit(None).cast("array<long>").alias("_found")
+    alive, before, schema = texts.select("_id", text_column, nothing, "_doc"), None, "_id long, window long"
     for size in levels(length):
         windows = alive.mapInArrow(_candidates(size, before, length), schema)
         if before is None:
             windows = stored(windows, "passage-seeds")
-        firsts = windows.groupBy("window").agg(F.min("id").alias("first"))
+        firsts = windows.groupBy("window").agg(F.min("_id").alias("first"))
         if size < length:
-            firsts = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+            firsts = windows.groupBy("window").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).filter("first < last")
         shared = windows.join(firsts.select("window", "first"), "window")
         if size == length:
-            shared = shared.filter("id > first")
-        found = shared.groupBy("id").agg(F.collect_set("window").alias("found"))
-        alive, before = texts.join(found, "id").select("id", "text", "found", "doc"), size
+            shared = shared.filter("_id > first")
+        found = shared.groupBy("_id").agg(F.collect_set("window").alias("_found"))
+        alive, before = texts.join(found, "_id").select("_id", text_column, "_found", "_doc"), size
 
     added = {"n_words", "n_removed"}
     kept = [f for f in docs.schema if f.name != text_column]
     schema = StructType([StructField("text", docs.schema[text_column].dataType), *(StructField(c, LongType()) for c in ("n_words", "n_removed")),
                          StructField("doc", StructType(kept))])
-    without_id = rows.filter("id IS NULL").select("text", F.lit(None).cast("array<long>").alias("found"), "doc")
-    done = (texts.join(found, "id", "left").select("text", "found", "doc").union(without_id)
+    without_id = rows.filter("_id IS NULL").select(text_column, nothing, "_doc")
+    done = (texts.join(found, "_id", "left").select(text_column, "_found", "_doc").union(without_id)
             .mapInArrow(_cut(length), schema))
     columns = [F.col("text").alias(c) if c == text_column else F.col("doc").getField(c).alias(c)
                for c in docs.columns if c not in added]
