@@ -156,11 +156,13 @@ def _possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     limits = (sets.groupBy("id").agg(F.min(size).alias("size"), F.max(size).alias("most")).join(lonely, "id", "left")
               .select("id", "size", (F.col("most") - F.coalesce("own_shingles", F.lit(0))).alias("shareable"))
               .filter((100 + percent) * F.col("shareable") >= percent * F.col("size")))
-    members = materialize(members.join(limits, "id"))
+    shared_keys = members.groupBy("id").agg(F.collect_set("key").alias("keys"))  # at most one per index
+    members = materialize(members.join(limits, "id").join(shared_keys, "id"))
     strangers = members.filter("own <> main")
-    others = members.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "own", "main", "size", "shareable")))
+    others = members.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "own", "main", "size", "shareable", "keys")))
     similar = (100 + percent) * F.least("shareable", "shareable_b") >= percent * (F.col("size") + F.col("size_b"))
-    return (strangers.join(others, "key").filter("own <> own_b AND (own_b = main_b OR id < id_b)").filter(similar)
+    once = F.col("key") == F.array_min(F.array_intersect("keys", "keys_b"))  # a pair shares many keys but counts in one bucket
+    return (strangers.join(others, "key").filter("own <> own_b AND (own_b = main_b OR id < id_b)").filter(similar).filter(once)
             .select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct())
 
 
