@@ -32,18 +32,19 @@ from ledgerrisk.llm.segments import encoder, read_tokenizer, slices
 Pattern = tuple[tuple[int, int], ...]
 Solution = Counter
 
-ISLANDS, EPOCHS, GENERATIONS, POPULATION = 4, 2, 6, 4
+ISLANDS, EPOCHS, GENERATIONS, POPULATION = 4, 2, 40, 8
 
 
 def _size(pattern: Pattern) -> int:
     return sum(length * copies for length, copies in pattern)
 
 
-def best_fit(waiting: Counter, bins: Solution, capacity: int) -> Solution:
+def best_fit(waiting: Counter, bins: Solution, capacity: int, random: np.random.Generator | None = None) -> Solution:
     """Puts the ``waiting`` lengths, from long to short, each where the least space is left.
 
     Equal bins are filled together, so the work depends on how many different
-    lengths there are and not on how many pieces.
+    lengths there are and not on how many pieces.  With ``random``, order and
+    copies in a bin vary, which mutation uses to find other patterns.
     """
     spaces: dict[int, list[list]] = {}
     for pattern, count in bins.items():
@@ -57,7 +58,8 @@ def best_fit(waiting: Counter, bins: Solution, capacity: int) -> Solution:
             insort(order, space)
         spaces[space].append([pattern, count])
 
-    for length, left in sorted(waiting.items(), reverse=True):
+    queue = sorted(waiting.items(), key=lambda item: item[0] * (random.uniform(0.5, 1.5) if random else 1), reverse=True)
+    for length, left in queue:
         while left:
             place = bisect_left(order, length)
             if place < len(order):
@@ -68,6 +70,8 @@ def best_fit(waiting: Counter, bins: Solution, capacity: int) -> Solution:
             else:
                 space, pattern, count = capacity, (), left
             copies = min(space // length, left)
+            if random:
+                copies = int(random.integers(1, copies, endpoint=True))
             used = min(count, left // copies)
             put((*pattern, (length, copies)), used)
             if pattern and used < count:
@@ -101,11 +105,11 @@ def _loosen(solution: Solution, capacity: int, random: np.random.Generator) -> S
     """Takes the worst-filled bins and some others apart and packs their pieces again."""
     worst = sorted(solution, key=_size)[: 1 + len(solution) // 20]
     freed, kept = Counter(), Counter(solution)
-    for pattern in {*worst, *(p for p in solution if random.random() < 0.05)}:
+    for pattern in {*worst, *(p for p in solution if random.random() < 0.3)}:
         for length, copies in pattern:
             freed[length] += copies * kept[pattern]
         del kept[pattern]
-    return best_fit(freed, kept, capacity)
+    return best_fit(freed, kept, capacity, random)
 
 
 def _rank(solution: Solution, capacity: int) -> tuple[int, float]:
@@ -123,9 +127,9 @@ def evolve(population: list[Solution], demand: Counter, capacity: int, seed: int
         population.sort(key=lambda s: _rank(s, capacity))
         if population[0].total() == least:
             break
-        giver, taker = random.choice(max(2, len(population) // 2), 2, replace=False)
+        giver, taker = random.choice(len(population), 2, replace=False)
         child = cross(population[giver], population[taker], demand, capacity, random)
-        population[-1] = _loosen(child, capacity, random)
+        population[-2:] = [child, _loosen(population[0], capacity, random)]
     return sorted(population, key=lambda s: _rank(s, capacity))
 
 
