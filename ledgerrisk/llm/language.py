@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
+from ledgerrisk.llm.segments import slices
+
 UNDETERMINED = "und"
 FEATURES = 1 << 15
 
@@ -160,7 +162,7 @@ def _label(model: LanguageModel, penalty: float) -> Callable[[Iterator[pa.Record
     names = pa.array(model.languages, pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             parts, first, size = [], 0, 0
             for place, text in enumerate(texts):

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 CACHE_ENTRIES = 300_000
 
 _SPACE = np.zeros(256, bool)
@@ -43,13 +44,18 @@ class SegmentEncoder:
                  cuts: Callable[[np.ndarray], np.ndarray] = before_words):
         self._encode, self._cuts, self._known = encode_words, cuts, {}
 
-    def _ids(self, segments: list[bytes]) -> list[bytes]:
+    def _ids(self, segments: list[bytes], repeated: np.ndarray) -> list[bytes]:
         new = [s for s in segments if s not in self._known]
-        if len(self._known) + len(new) > CACHE_ENTRIES:
-            self._known, new = {}, segments
         coded = self._encode([s.decode("utf-8", "surrogatepass") for s in new])
-        self._known.update((s, np.array(ids, np.uint32).tobytes()) for s, ids in zip(new, coded, strict=True))
-        return [self._known[s] for s in segments]
+        ends = list(accumulate(map(len, coded), initial=0))
+        flat = np.fromiter(chain.from_iterable(coded), np.uint32, ends[-1]).tobytes()
+        fresh = {s: flat[4 * a : 4 * b] for s, a, b in zip(new, ends, ends[1:])}
+        found = [self._known[s] if s in self._known else fresh[s] for s in segments]
+        # Most segments occur once and never again; only the others are worth keeping.
+        if len(self._known) > CACHE_ENTRIES:
+            self._known.clear()
+        self._known.update((segments[i], found[i]) for i in repeated.tolist())
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and for each text the place of its first id, with the total at the end."""
@@ -59,16 +65,19 @@ class SegmentEncoder:
         ends = ends - ends[0]
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        edges = np.union1d(self._cuts(data), ends)
+        edge = np.zeros(len(data) + 1, bool)
+        edge[self._cuts(data)] = edge[ends] = True
+        edges = np.flatnonzero(edge)
         segments = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1,
                                          [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
         distinct = segments.dictionary_encode()
-        coded = self._ids(distinct.dictionary.to_pylist())
+        codes = distinct.indices.to_numpy()
+        coded = self._ids(distinct.dictionary.to_pylist(), np.flatnonzero(np.bincount(codes) > 1))
         lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]),
                                               pa.array(np.frombuffer(b"".join(coded), np.uint32)))
         ids = lists.take(distinct.indices).flatten().to_numpy()
-        before = np.concatenate([[0], np.cumsum(lengths[distinct.indices.to_numpy()])])
+        before = np.concatenate([[0], np.cumsum(lengths[codes])])
         return ids, before[np.searchsorted(edges, ends)]
 
 
