@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T' or one space, time, optional fraction,
 # then 'Z', a +HH:MM / -HH:MM offset, or nothing (which means UTC).
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _col(c) -> Column:
@@ -27,7 +27,7 @@ def parse_event_time(text) -> Column:
     offset is read as UTC whatever the session's zone.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(r"(Z|[+-]\d{2}:\d{2})$"), t).otherwise(F.concat(t, F.lit("Z")))
+    zoned = F.when(t.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 

@@ -41,7 +41,7 @@ def stratified_split(df: DataFrame, label: str = "observed_default_flag", key: s
     ranked = exact_rank(df.withColumn("_v", v), [label], "_v", key)
     n_class = df.groupBy(label).agg(F.count(F.lit(1)).alias("_class_n"))
     cut = F.floor(F.col("_class_n") * test + 0.5)
-    return (ranked.join(F.broadcast(n_class), [label])
+    return (ranked.join(n_class, [label])
             .withColumn(out, F.col("_rank") <= cut)
             .drop("_v", "_rank", "_class_n"))
 

@@ -150,7 +150,7 @@ def quantile_edges(valid: DataFrame, runs: list[str] | None = None, score: str =
         F.struct(F.lit("lo").alias("_side"), F.col("_lo").alias("_r")),
         F.struct(F.lit("hi").alias("_side"), F.col("_hi").alias("_r")))).alias("_t")).select(
         *runs, "_q", "_t._side", "_t._r")
-    found = (ranges.join(F.broadcast(ranks), runs)
+    found = (ranges.join(ranks, runs)
              .where((F.col("_r") >= F.col("_start")) & (F.col("_r") <= F.col("_end")))
              .groupBy(*runs, "_q").agg(
                  F.max(F.when(F.col("_side") == "lo", F.col(score))).alias("_vlo"),
@@ -176,7 +176,7 @@ def assign_buckets(valid: DataFrame, edges: DataFrame, runs: list[str] | None =
                 .where((F.col("edge_index") > 0) & (F.col("edge_index") < F.col("_k") - 1))
                 .groupBy(*runs).agg(F.array_sort(F.collect_list("edge")).alias("_inner")))
     rounded = F.round(F.col(score), 12)
-    return (valid.join(F.broadcast(interior), runs, "left")
+    return (valid.join(interior, runs, "left")
             .withColumn(out, F.size(F.filter(F.coalesce(F.col("_inner"), F.array().cast("array<double>")),
                                              lambda e: e < rounded)).cast("int"))
             .drop("_inner"))

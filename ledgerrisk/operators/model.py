@@ -37,7 +37,8 @@ def sigmoid(z: Column) -> Column:
     pos = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
     neg = F.exp(z) / (F.lit(1.0) + F.exp(z))
     p = F.when(z >= 0, pos).otherwise(neg)
-    return F.least(F.greatest(p, F.lit(PD_FLOOR)), F.lit(PD_CEIL))
+    # least and greatest skip NULLs, but a score without its features is unknown.
+    return F.when(z.isNotNull(), F.least(F.greatest(p, F.lit(PD_FLOOR)), F.lit(PD_CEIL)))
 
 
 def _logloss(z: Column, y: Column) -> Column:
@@ -193,7 +194,8 @@ def coefficient_rows(spark: SparkSession, fit: pd.DataFrame, features: list[str]
             records.append({**{g: r[g] for g in groups}, term: t, value: None if math.isnan(v) else v,
                             "rows": int(r["rows"]), "defaults": int(r["defaults"])})
     pdf = pd.DataFrame.from_records(records)
-    return spark.createDataFrame(pdf) if len(pdf) else None
+    # pandas turns a missing coefficient into NaN; it is NULL in the result.
+    return spark.createDataFrame(pdf).withColumn(value, F.when(~F.isnan(value), F.col(value))) if len(pdf) else None
 
 
 def linear_score(coefficients: dict[str, float], columns: set[str]) -> Column:

@@ -25,8 +25,8 @@ def as_date(value) -> dt.date:
 def window_bounds(as_of, days: int = 30) -> tuple[dt.datetime, dt.datetime]:
     """[as_of - days at 00:00 UTC, as_of + 1 day at 00:00 UTC): ``days + 1`` calendar dates."""
     d = as_date(as_of)
-    start = dt.datetime.combine(d - dt.timedelta(days=days), dt.time())
-    end = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
+    start = dt.datetime.combine(d - dt.timedelta(days=days), dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     return start, end
 
 

@@ -124,7 +124,7 @@ RUN_CUTOFF_HOUR = 3
 
 def run_cutoff(as_of) -> dt.datetime:
     """03:00 UTC on the day after the process date."""
-    return dt.datetime.combine(as_date(as_of) + dt.timedelta(days=1), dt.time(RUN_CUTOFF_HOUR, 0))
+    return dt.datetime.combine(as_date(as_of) + dt.timedelta(days=1), dt.time(RUN_CUTOFF_HOUR, 0), dt.timezone.utc)
 
 
 def point_in_time_profile(spark: SparkSession, source_dir: str, as_of="2026-04-30", cutoff=None) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgerrisk.operators.profile import account_totals
 from ledgerrisk.plans.common import bronze, output_dir, write_layer
 from ledgerrisk.plans.landing import land_records, topic_records
 from ledgerrisk.schemas import PAYLOAD_COLUMNS, SILVER_COLUMNS
+from ledgerrisk.sources.layers import read_if_present
 
 
 def silver_transactions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,11 +75,11 @@ def merge_into_silver(existing: DataFrame, batch_bronze: DataFrame) -> tuple[Dat
     """
     valid, rejected = split_invalid(batch_bronze)
     fresh = silver_from_valid(valid)
-    batch_dates = F.broadcast(fresh.select("event_date").distinct())
+    batch_dates = fresh.select("event_date").distinct()
     nearby = existing.join(batch_dates, "event_date", "left_semi")
     key = PAYLOAD_COLUMNS
     fresh_new = fresh.join(nearby.select(*key), [fresh[c].eqNullSafe(nearby[c]) for c in key], "left_anti")
-    gaining = F.broadcast(fresh_new.select("event_date").distinct())
+    gaining = fresh_new.select("event_date").distinct()
     kept = existing.join(gaining, "event_date", "left_semi")
     merged = kept.select(*SILVER_COLUMNS).unionByName(fresh_new.select(*SILVER_COLUMNS))
     return merged, rejected
@@ -106,13 +107,6 @@ def silver_incremental_merge(spark: SparkSession, source_dir: str, out_dir: str
     return spark.read.schema(existing.schema).parquet(silver_path).select(*SILVER_COLUMNS)
 
 
-def _read_silver(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path).select(*SILVER_COLUMNS)
-    except Exception:
-        return None
-
-
 def upsert_silver(spark: SparkSession, silver_path: str, staging_path: str, fresh: DataFrame) -> list:
     """Merge new silver rows into a stored silver layer by payload; returns the event dates rewritten.
 
@@ -126,7 +120,7 @@ def upsert_silver(spark: SparkSession, silver_path: str, staging_path: str, fres
     batch_dates = [r["event_date"] for r in fresh.select("event_date").distinct().collect()]
     if not batch_dates:
         return []
-    existing = _read_silver(spark, silver_path, fresh.schema)
+    existing = read_if_present(spark, silver_path, fresh.schema)
     if existing is None:
         changed = fresh
         gaining = batch_dates

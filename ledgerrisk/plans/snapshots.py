@@ -9,7 +9,7 @@ from ledgerrisk.config import materialize
 from ledgerrisk.operators.features import feature_table, training_table
 from ledgerrisk.operators.labels import horizon_label, process_dates
 from ledgerrisk.operators.model import collect_models, score_with_models
-from ledgerrisk.operators.profile import account_snapshots, positive_amounts
+from ledgerrisk.operators.profile import account_snapshots, as_date, positive_amounts
 from ledgerrisk.plans.accounts import RUN_CUTOFF_HOUR
 from ledgerrisk.plans.common import output_dir, silver, start, write_layer
 from ledgerrisk.sources.tables import read_table
@@ -51,8 +51,13 @@ def readiness(gold: DataFrame, dates: DataFrame) -> DataFrame:
 
 def check_dates_ready(report: DataFrame, required=None) -> None:
     """Raise when a required date (all dates in the report by default) has no gold rows."""
-    rows = report if required is None else report.where(F.col("process_date").isin(list(required)))
-    missing = [str(r["process_date"]) for r in rows.where(~F.col("ready")).select("process_date").collect()]
+    if required is None:
+        missing = [str(r["process_date"]) for r in report.where(~F.col("ready")).select("process_date").collect()]
+    else:
+        # A date that was never registered is not in the report, and not ready either.
+        dates = sorted({as_date(d) for d in required})
+        ready = report.where(F.col("ready") & F.col("process_date").isin(dates)).select("process_date").collect()
+        missing = [str(d) for d in dates if d not in {r["process_date"] for r in ready}]
     if missing:
         raise DatesNotReadyError(f"gold is not ready for {', '.join(missing)}")
 

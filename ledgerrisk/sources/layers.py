@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,6 +19,16 @@ def _rebalanced(df: DataFrame, partition_by) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The stored table, or None if nothing was ever written there; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def append_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
     """Append rows to a layer (the raw bronze layer is append-only)."""
     writer = _rebalanced(df, partition_by).write.mode("append")

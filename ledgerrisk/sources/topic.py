@@ -48,7 +48,8 @@ def decode_transactions(df: DataFrame, value: str = "value", keep: list[str] | N
     """
     keep = list(keep if keep is not None else [c for c in df.columns if c != value])
     text = F.col(value).cast("string")
-    parsed = F.from_json(text, _DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = F.from_json(text, _DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                                                 "allowSingleQuotes": "false"})
     amount_quoted = text.rlike(r'"amount"\s*:\s*"')
     text_ok = {f: _field_is_text(text, f) for f in _STRING_FIELDS}
     staged = df.select(*keep, F.col(value).alias("_value"), text.alias("_text"), parsed.alias("_d"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerrisk.config import use_utc
+from ledgerrisk.sources.layers import read_if_present
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,9 +54,8 @@ def write_batch_folder(df: DataFrame, root: str, batch_id: int) -> None:
 def latest_per_key(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The last written version of each key across per-batch update folders."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        updates = spark.read.schema(full).parquet(root)
-    except Exception:
+    updates = read_if_present(spark, root, full)
+    if updates is None:
         return spark.createDataFrame([], schema)
     cols = [f.name for f in schema.fields]
     last = F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch_id")
@@ -65,8 +65,6 @@ def latest_per_key(spark: SparkSession, root: str, keys: list[str], schema: T.St
 
 
 def rows_in_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(root).select(*[f.name for f in schema.fields])
-    except Exception:
-        return spark.createDataFrame([], schema)
+    stored = read_if_present(spark, root, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 

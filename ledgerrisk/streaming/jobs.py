@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ledgerrisk.config import run_dir
 from ledgerrisk.functions import is_finite
 from ledgerrisk.operators.cleaning import silver_from_valid, split_invalid
-from ledgerrisk.operators.profile import as_date, gold_account_risk, window_bounds
+from ledgerrisk.operators.profile import as_date, gold_account_risk, trailing_window
 from ledgerrisk.plans.events import consolidated_events
 from ledgerrisk.plans.refinery import upsert_silver
 from ledgerrisk.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, PAYLOAD_COLUMNS, SILVER_COLUMNS, TOPIC_SCHEMA
@@ -168,11 +168,14 @@ def stream_account_window_30d(spark: SparkSession, source_dir: str, as_of="2026-
     decoded = decode_transactions(records.select("value", F.col("timestamp").alias("ingested_at")),
                                   keep=["ingested_at"])
     landed = decoded.select(*BRONZE_COLUMNS)
-    start, _ = window_bounds(as_of, 30)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        gaining = _clean_batch(spark, batch, base, batch_id)
-        if any(start.date() <= d <= as_date(as_of) for d in gaining):
+        # Judged on the batch itself: when a batch is replayed after a failure, silver may already
+        # hold its rows while gold does not.
+        valid, _ = split_invalid(batch.select(*BRONZE_COLUMNS))
+        touched = not trailing_window(silver_from_valid(valid), as_of).isEmpty()
+        _clean_batch(spark, batch, base, batch_id)
+        if touched:
             silver = rows_in_batches(spark, f"{base}/silver", SILVER_SCHEMA)
             gold = gold_account_risk(silver, as_of)
             gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
