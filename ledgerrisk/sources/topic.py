@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerrisk.schemas import PAYLOAD_COLUMNS, TOPIC_SCHEMA, TRANSACTION_SCHEMA
+from ledgerrisk.schemas import PAYLOAD_COLUMNS, TRANSACTION_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(TRANSACTION_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_STRING_FIELDS = ["merchant_id", "transaction_type", "timestamp"]
+# Every field is parsed as a variant, which keeps its JSON type; ``_end`` marks the closing record.
+_END = "_end"
+_DECODE_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(c, T.VariantType()) for c in PAYLOAD_COLUMNS] + [T.StructField(_END, T.LongType())]))
+# JSON types that each kind of field accepts, as named by ``schema_of_variant``.
+_ACCEPTED = {"bigint": "BIGINT", "double": r"(BIGINT|DOUBLE|FLOAT|DECIMAL\(.*\))", "string": "STRING"}
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
@@ -26,55 +29,41 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "e
     )
 
 
-def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
-    """Topic records kept as Parquet with the Kafka source's columns (a landed copy of the topic)."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
-
-
-def _field_is_text(text: Column, field: str) -> Column:
-    """True unless ``field`` is present with a JSON value other than a string or null."""
-    return ~text.rlike(rf'"{field}"\s*:\s*[^"\sn]')
-
-
 def decode_transactions(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Decode UTF-8 JSON payloads into the six typed transaction fields plus ``is_corrupt``.
 
     Ids must be JSON integers within signed 64 bits; the amount any JSON
     number (NaN included) but not a quoted one; the three text fields JSON
-    strings, kept exactly.  Unknown fields are ignored and missing ones are
-    NULL.  A payload that is not a JSON object, or that holds a field of the
-    wrong type, is marked corrupt with its unusable fields NULL.  A NULL value
-    (a tombstone) decodes to six NULLs and is not corrupt.
+    strings, kept exactly.  Unknown fields are ignored, whatever they hold,
+    and missing ones are NULL.  A payload that is not exactly one JSON object,
+    or that holds a field of the wrong type, is marked corrupt with its
+    unusable fields NULL.  A NULL value (a tombstone) decodes to six NULLs and
+    is not corrupt.
+
+    The parser stops after the first complete value.  Each payload is
+    therefore parsed as the first of two array elements, the second holding
+    the payload's hash: text after the object breaks the array or hides the hash.
     """
     keep = list(keep if keep is not None else [c for c in df.columns if c != value])
     text = F.col(value).cast("string")
-    parsed = F.from_json(text, _DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                                                 "allowSingleQuotes": "false"})
-    amount_quoted = text.rlike(r'"amount"\s*:\s*"')
-    text_ok = {f: _field_is_text(text, f) for f in _STRING_FIELDS}
-    staged = df.select(*keep, F.col(value).alias("_value"), text.alias("_text"), parsed.alias("_d"),
-                       amount_quoted.alias("_amount_quoted"),
-                       *[ok.alias(f"_{f}_ok") for f, ok in text_ok.items()])
-    bad_shape = F.col("_d").isNull() | F.col(f"_d.{_CORRUPT}").isNotNull()
-    wrong_type = F.col("_amount_quoted")
-    for f in _STRING_FIELDS:
-        wrong_type = wrong_type | ~F.col(f"_{f}_ok")
-    out = [F.col(c) for c in keep] + [
-        F.col("_d.transaction_id").alias("transaction_id"),
-        F.col("_d.account_id").alias("account_id"),
-        F.when(~F.col("_amount_quoted"), F.col("_d.amount")).alias("amount"),
-    ] + [F.when(F.col(f"_{f}_ok"), F.col(f"_d.{f}")).alias(f) for f in _STRING_FIELDS] + [
-        (F.col("_value").isNotNull() & (bad_shape | wrong_type)).alias("is_corrupt"),
-    ]
-    return staged.select(*out)
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(f', {{"{_END}": '), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(wrapped, _DECODE_SCHEMA, {"allowSingleQuotes": "false"})
+    staged = df.select(*keep, F.col(value).isNotNull().alias("_sent"), mark.alias("_mark"), parsed.alias("_all"))
+    whole = (F.size("_all") == 2) & F.col("_all")[0].isNotNull() & (F.col("_all")[1][_END] == F.col("_mark"))
+    staged = staged.select(*keep, "_sent", F.when(whole, F.col("_all")[0]).alias("_d"))
+
+    fields, wrong = [], F.col("_d").isNull()
+    for field in TRANSACTION_SCHEMA.fields:
+        found, kind = F.col(f"_d.{field.name}"), field.dataType.simpleString()
+        json_type = F.schema_of_variant(found)
+        fits = json_type.rlike(f"^{_ACCEPTED[kind]}$")
+        fields.append(F.when(fits, F.try_variant_get(found, "$", kind)).alias(field.name))
+        wrong = wrong | F.coalesce(~fits & (json_type != "VOID"), F.lit(False))
+    return staged.select(*keep, *fields, (F.col("_sent") & wrong).alias("is_corrupt"))
 
 
 def stamp_ingestion(df: DataFrame, at=None) -> DataFrame:
     """Add ``ingested_at``: one value for the whole run (the clock, or ``at`` when replaying)."""
     stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
     return df.withColumn("ingested_at", stamp)
-
-
-def to_bronze(decoded: DataFrame) -> DataFrame:
-    """The bronze columns of decoded records."""
-    return decoded.select(*PAYLOAD_COLUMNS, "ingested_at")

@@ -96,6 +96,19 @@ def test_payload_edge_cases(spark):
         '{"transaction_id": 1, "merchant_id": "SÉL"}'.encode(),
         b"[1, 2]",
         None,
+        b'{"transaction_id": 1, "merchant_id": "M", "amount": 2, "meta": {"amount": "9", "merchant_id": 5}}',
+        b'{"transaction_id": 1} and more',
+        b'{"transaction_id": 1}{"transaction_id": 2}',
+        b'{"transaction_id": 1}, {"transaction_id": 2}',
+        b'{"transaction_id": 1}] ',
+        b'{"transaction_id": 1}}',
+        b"{'transaction_id': 1}",
+        b'  {"transaction_id": 1, "amount": 1e3, "merchant_id": null}\n',
+        b'{"transaction_id": 1.0, "account_id": true, "amount": 12345678901234567890123}',
+        b'{"transaction_id": 9223372036854775807, "account_id": 9223372036854775808}',
+        b"null",
+        b"{}",
+        b'{"transaction_id": 1, "merchant_id": "2024-01-01", "transaction_type": {"a": "b"}, "timestamp": ["x"]}',
     ]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(cases)], "i int, value binary")
     rows = {r["i"]: r for r in decode_transactions(df, keep=["i"]).collect()}
