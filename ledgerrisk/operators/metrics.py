@@ -1,9 +1,10 @@
 """Ranking metrics of PD scores: capture curves, ROC-AUC, KS and quantile buckets.
 
 Running totals over scores sorted within a score run are computed without a
-window over a whole run: scores are bucketed by value range, bucket totals
-form a small table whose running sums give each bucket's offset, and the
-running total inside a bucket is a window over that bucket only.
+window over a whole run: approximate quantiles of a run's distinct scores
+split it into ranges of about equal size, range totals form a small table
+whose running sums give each range's offset, and the running total inside a
+range is a window over that range only.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from ledgerrisk.functions import is_finite
 
 RUN = ["model_id", "score_date"]
 SCORE_KEY = ["account_id", "score_date", "model_id"]
-# Equal-width score buckets used to split running totals across tasks.
-RANGE_BUCKETS = 1024
+# Ranges into which each run's distinct scores are split for running totals.
+SCORE_RANGES = 256
 DECILES = [i / 10 for i in range(11)]
 
 
@@ -33,45 +34,54 @@ def valid_pd(score: str = "pd"):
 
 
 def valid_scores(scores: DataFrame, score: str = "pd") -> DataFrame:
-    """Deduplicated rows with a finite pd in [0, 1]."""
-    return dedup_scores(scores).where(valid_pd(score))
+    """Rows with a finite pd in [0, 1], one per score key (an unusable copy never hides a usable one)."""
+    return dedup_scores(scores.where(valid_pd(score)))
 
 
 def scored_set(scores: DataFrame, score: str = "pd", label: str = "observed_default_flag") -> DataFrame:
-    """Valid scores with a known outcome."""
-    return valid_scores(scores, score).where(F.col(label).isNotNull())
+    """Valid scores with a known outcome, one per score key."""
+    return valid_scores(scores.where(F.col(label).isNotNull()), score)
 
 
-def _desc_bucket(score: str, buckets: int):
-    return F.least(F.floor((F.lit(1.0) - F.col(score)) * buckets).cast("int"), F.lit(buckets - 1))
+def with_score_range(distinct: DataFrame, runs: list[str], score: str, ranges: int = SCORE_RANGES) -> DataFrame:
+    """Add ``_range``, which rises with the score and splits each run's distinct scores about evenly.
+
+    The limits only decide which task ranks a score, so their error never
+    shows in a result.
+    """
+    shares = [i / ranges for i in range(1, ranges)]
+    limits = distinct.groupBy(*runs).agg(F.percentile_approx(score, shares, 10 * ranges).alias("_limits"))
+    return (distinct.join(limits, runs)
+            .withColumn("_range", F.size(F.filter("_limits", lambda limit: limit < F.col(score))))
+            .drop("_limits"))
 
 
 def capture_table(scored: DataFrame, runs: list[str] | None = None, score: str = "pd",
-                  label: str = "observed_default_flag", buckets: int = RANGE_BUCKETS) -> DataFrame:
+                  label: str = "observed_default_flag", ranges: int = SCORE_RANGES) -> DataFrame:
     """Per run and distinct score: counts and running counts of positives and negatives at or above it.
 
     Columns: runs, score, ``pos``, ``neg``, ``cum_pos``, ``cum_neg``, ``total_pos``, ``total_neg``.
-    Scores must lie in [0, 1].  Equal scores form one row, so the result
-    never depends on row order.
+    Equal scores form one row, so the result never depends on row order.
     """
     runs = list(runs if runs is not None else RUN)
     per = scored.groupBy(*runs, score).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("long").alias("neg"),
-    ).withColumn("_bucket", _desc_bucket(score, buckets))
-    totals = per.groupBy(*runs, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    before = Window.partitionBy(*runs).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    per = with_score_range(per, runs, score, ranges)
+    totals = per.groupBy(*runs, "_range").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+    before = Window.partitionBy(*runs).orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*runs)
     offsets = totals.select(
-        *runs, "_bucket",
+        *runs, "_range",
         F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"),
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
         F.sum("_bp").over(whole).alias("total_pos"),
         F.sum("_bn").over(whole).alias("total_neg"),
     )
-    inside = Window.partitionBy(*runs, "_bucket").orderBy(F.col(score).desc()).rowsBetween(
+    inside = Window.partitionBy(*runs, "_range").orderBy(F.col(score).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (per.join(offsets, [*runs, "_bucket"])
+    return (per.join(offsets, [*runs, "_range"])
             .select(*runs, score, "pos", "neg",
                     (F.col("_op") + F.sum("pos").over(inside)).alias("cum_pos"),
                     (F.col("_on") + F.sum("neg").over(inside)).alias("cum_neg"),
@@ -119,27 +129,27 @@ def with_all_runs(metrics: DataFrame, runs_table: DataFrame, runs: list[str], fi
 
 
 def quantile_edges(valid: DataFrame, runs: list[str] | None = None, score: str = "pd",
-                   quantiles: list[float] | None = None, buckets: int = RANGE_BUCKETS) -> DataFrame:
+                   quantiles: list[float] | None = None, ranges: int = SCORE_RANGES) -> DataFrame:
     """Exact quantile edges per run with linear interpolation at q x (n - 1), rounded to 12 decimals,
     duplicates dropped.  Columns: runs, ``edge_index``, ``edge``.
 
-    Order statistics come from running counts over distinct scores (bucketed
-    as in ``capture_table``), and each needed rank is looked up by a join on
-    the run, so no task collects a whole run.
+    Order statistics come from running counts over distinct scores (in ranges
+    as in ``capture_table``).  Each needed rank is first placed in its range
+    and then looked up there, so no task collects a whole run.
     """
     runs = list(runs if runs is not None else RUN)
     qs = quantiles or DECILES
     per = valid.groupBy(*runs, score).agg(F.count(F.lit(1)).alias("_c"))
-    per = per.withColumn("_bucket", F.least(F.floor(F.col(score) * buckets).cast("int"), F.lit(buckets - 1)))
-    totals = per.groupBy(*runs, "_bucket").agg(F.sum("_c").alias("_bc"))
-    before = Window.partitionBy(*runs).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*runs, "_bucket", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"),
+    per = with_score_range(per, runs, score, ranges)
+    totals = per.groupBy(*runs, "_range").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(*runs).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*runs, "_range", "_bc", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"),
                             F.sum("_bc").over(Window.partitionBy(*runs)).alias("_n"))
-    inside = Window.partitionBy(*runs, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (per.join(offsets, [*runs, "_bucket"])
+    inside = Window.partitionBy(*runs, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    spans = (per.join(offsets, [*runs, "_range"])
               .withColumn("_start", F.col("_off") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
               .withColumn("_end", F.col("_start") + F.col("_c") - 1)
-              .select(*runs, score, "_start", "_end"))
+              .select(*runs, "_range", score, "_start", "_end"))
     run_n = offsets.select(*runs, "_n").distinct()
     targets = (run_n.select(*runs, "_n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("_q"))
                .withColumn("_pos", F.col("_q") * (F.col("_n") - 1))
@@ -150,7 +160,10 @@ def quantile_edges(valid: DataFrame, runs: list[str] | None = None, score: str =
         F.struct(F.lit("lo").alias("_side"), F.col("_lo").alias("_r")),
         F.struct(F.lit("hi").alias("_side"), F.col("_hi").alias("_r")))).alias("_t")).select(
         *runs, "_q", "_t._side", "_t._r")
-    found = (ranges.join(ranks, runs)
+    placed = (ranks.join(offsets, runs)
+              .where((F.col("_r") >= F.col("_off")) & (F.col("_r") < F.col("_off") + F.col("_bc")))
+              .select(*runs, "_range", "_q", "_side", "_r"))
+    found = (spans.join(placed, [*runs, "_range"])
              .where((F.col("_r") >= F.col("_start")) & (F.col("_r") <= F.col("_end")))
              .groupBy(*runs, "_q").agg(
                  F.max(F.when(F.col("_side") == "lo", F.col(score))).alias("_vlo"),

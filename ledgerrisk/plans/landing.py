@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerrisk.functions import parse_event_time, utc_weekend
 from ledgerrisk.operators.cleaning import dedup_payloads
-from ledgerrisk.plans.common import bronze, output_dir, start, write_layer
+from ledgerrisk.plans.common import bronze, output_dir, silver, start, write_layer
 from ledgerrisk.schemas import BRONZE_COLUMNS, PAYLOAD_COLUMNS
 from ledgerrisk.sources.tables import read_table
 from ledgerrisk.sources.topic import decode_transactions, stamp_ingestion
@@ -79,6 +79,22 @@ def bronze_landing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("replayed_payloads", F.col("distinct_payloads") - F.col("first_seen_payloads")))
 
 
+def late_arrival_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing run, how many whole days its new transactions took to arrive, with running shares.
+
+    A transaction counts in the run that first landed it; an event time after
+    its landing (a clock running ahead) counts as -1 day.
+    """
+    late = F.unix_micros("ingested_at") - F.unix_micros("event_time")
+    days = F.when(late < 0, -1).otherwise(F.timestamp_diff("DAY", "event_time", "ingested_at")).cast("int")
+    counts = (silver(spark, source_dir).groupBy("ingested_at", days.alias("lag_days"))
+              .agg(F.count(F.lit(1)).alias("transactions")))
+    run = Window.partitionBy("ingested_at")
+    so_far = run.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("cumulative_share",
+                             F.sum("transactions").over(so_far) / F.sum("transactions").over(run))
+
+
 def transaction_time_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct event-time text parsed into a UTC instant, date, hour and weekend flag."""
     texts = bronze(spark, source_dir).select("timestamp").where(F.col("timestamp").isNotNull()).distinct()

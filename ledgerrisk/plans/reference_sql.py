@@ -417,8 +417,12 @@ FROM r WHERE rk = 1"""
 
 SCORES_CTE = """dedup AS (
   SELECT * FROM pd_scores QUALIFY row_number() OVER (PARTITION BY account_id, score_date, model_id ORDER BY score_id) = 1),
-valid AS (SELECT * FROM dedup WHERE isfinite(pd) AND pd >= 0 AND pd <= 1),
-scored AS (SELECT * FROM valid WHERE observed_default_flag IS NOT NULL),
+valid AS (
+  SELECT * FROM pd_scores WHERE isfinite(pd) AND pd >= 0 AND pd <= 1
+  QUALIFY row_number() OVER (PARTITION BY account_id, score_date, model_id ORDER BY score_id) = 1),
+scored AS (
+  SELECT * FROM pd_scores WHERE isfinite(pd) AND pd >= 0 AND pd <= 1 AND observed_default_flag IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id, score_date, model_id ORDER BY score_id) = 1),
 runs AS (SELECT DISTINCT model_id, score_date FROM pd_scores),
 cnt AS (SELECT model_id, score_date, count(*) FILTER (WHERE observed_default_flag = 1) AS p,
                count(*) FILTER (WHERE observed_default_flag = 0) AS n FROM scored GROUP BY model_id, score_date),
@@ -544,6 +548,33 @@ j AS (
 SELECT model_id, score_date, previous_date, sum((a - e) * ln(a / e)) AS psi, count(*) AS buckets
 FROM j GROUP BY model_id, score_date, previous_date"""
 
+ACCOUNT_RISK_MIGRATION_SQL = f"""WITH {SCORES_CTE},
+pairs_of_dates AS (
+  SELECT r.model_id, r.score_date AS from_date,
+         (SELECT min(n.score_date) FROM runs n WHERE n.model_id = r.model_id AND n.score_date > r.score_date) AS to_date
+  FROM runs r),
+held AS (SELECT b.*, s.account_id FROM buckets b JOIN valid s USING (score_id, model_id, score_date, pd)),
+starts AS (SELECT p.*, h.account_id, h.bucket FROM pairs_of_dates p JOIN held h
+           ON h.model_id = p.model_id AND h.score_date = p.from_date WHERE p.to_date IS NOT NULL),
+ends AS (SELECT p.*, h.account_id, h.bucket FROM pairs_of_dates p JOIN held h
+         ON h.model_id = p.model_id AND h.score_date = p.to_date)
+SELECT coalesce(s.model_id, e.model_id) AS model_id, coalesce(s.from_date, e.from_date) AS from_date,
+       coalesce(s.to_date, e.to_date) AS to_date, coalesce(s.bucket, -1) AS from_bucket,
+       coalesce(e.bucket, -1) AS to_bucket, count(*) AS accounts
+FROM starts s FULL JOIN ends e
+  ON s.model_id = e.model_id AND s.from_date = e.from_date AND s.account_id IS NOT DISTINCT FROM e.account_id
+GROUP BY ALL"""
+
+LATE_ARRIVAL_DISTRIBUTION_SQL = f"""WITH {silver_cte()},
+lags AS (
+  SELECT ingested_at, CASE WHEN event_time > ingested_at THEN -1
+                           ELSE (epoch_us(ingested_at) - epoch_us(event_time)) // 86400000000 END AS lag_days
+  FROM silver)
+SELECT a.ingested_at, CAST(a.lag_days AS INTEGER) AS lag_days, count(*) AS transactions,
+       (SELECT count(*) FROM lags b WHERE b.ingested_at = a.ingested_at AND b.lag_days <= a.lag_days)
+       / (SELECT count(*) FROM lags b WHERE b.ingested_at = a.ingested_at) AS cumulative_share
+FROM lags a GROUP BY a.ingested_at, a.lag_days"""
+
 
 def all_sql() -> dict[str, str]:
     """Reference SQL per query name."""

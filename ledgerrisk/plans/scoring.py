@@ -130,6 +130,38 @@ def pd_score_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+# State of an account that has no valid score on a date.
+UNSCORED = -1
+
+
+def account_risk_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts moving between score deciles from one score date to the model's next one.
+
+    An account without a valid score on one of the two dates is in state -1
+    there.  Each score is sent to the pair of dates it starts and the pair it
+    ends, so the two states of an account meet in one aggregation.
+    """
+    scores = pd_scores(spark, source_dir)
+    valid = valid_scores(scores)
+    by_date = Window.partitionBy("model_id").orderBy("score_date")
+    dates = _runs(scores).select(*RUN, F.lag("score_date").over(by_date).alias("_before"),
+                                 F.lead("score_date").over(by_date).alias("_after"))
+    nowhere = F.lit(None).cast("int")
+    states = F.array(
+        F.struct(F.col("score_date").alias("from_date"), F.col("_after").alias("to_date"),
+                 F.col("bucket").alias("_from"), nowhere.alias("_to")),
+        F.struct(F.col("_before").alias("from_date"), F.col("score_date").alias("to_date"),
+                 nowhere.alias("_from"), F.col("bucket").alias("_to")))
+    moves = (assign_buckets(valid, _edges(valid), RUN, "pd").join(dates, RUN)
+             .select("model_id", "account_id", F.inline(states))
+             .where(F.col("from_date").isNotNull() & F.col("to_date").isNotNull())
+             .groupBy("model_id", "from_date", "to_date", "account_id")
+             .agg(F.coalesce(F.max("_from"), F.lit(UNSCORED)).alias("from_bucket"),
+                  F.coalesce(F.max("_to"), F.lit(UNSCORED)).alias("to_bucket")))
+    return (moves.groupBy("model_id", "from_date", "to_date", "from_bucket", "to_bucket")
+            .agg(F.count(F.lit(1)).alias("accounts")))
+
+
 # Share given to an empty bucket in the stability index, so its log term stays finite.
 PSI_FLOOR = 1e-4
 

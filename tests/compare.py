@@ -8,35 +8,29 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
 
 TABLES = ["bronze_txn", "txn_messages", "default_events", "pd_scores", "model_coefficients", "process_calendar"]
 
 
-def duckdb_result(source_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_result(source_dir: str, sql: str) -> pa.Table:
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
         path = Path(source_dir) / f"{t}.parquet"
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(sql).df()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(v):
-    if v is None or v is pd.NaT or v is pd.NA:
-        return None
     if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dt.date):
         return dt.datetime.combine(v, dt.time())
-    if hasattr(v, "item"):
-        return _norm(v.item())
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, Decimal):
@@ -44,11 +38,8 @@ def _norm(v):
     return v
 
 
-def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return out
+def _rows(table: pa.Table, cols: list[str]) -> list[tuple]:
+    return [tuple(_norm(x) for x in row) for row in zip(*(table[c].to_pylist() for c in cols))]
 
 
 def _key(row):
@@ -75,15 +66,15 @@ def _close(a, b, rel: float, abs_tol: float) -> bool:
     return a == b
 
 
-def compare(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-9) -> list[str]:
-    """Differences between two results as unordered multisets of rows (empty when equal)."""
+def compare(got: pa.Table, want: pa.Table, rel: float = 1e-9, abs_tol: float = 1e-9) -> list[str]:
+    """Differences between two results as unordered multisets of rows (empty when equal); NaN differs from NULL."""
     problems = []
-    cols = list(spark_pdf.columns)
-    missing = [c for c in cols if c not in duck_pdf.columns]
-    if missing or len(cols) != len(duck_pdf.columns):
-        return [f"columns differ: {cols} vs {list(duck_pdf.columns)}"]
-    a = sorted(_rows(spark_pdf, cols), key=_key)
-    b = sorted(_rows(duck_pdf, cols), key=_key)
+    cols = got.column_names
+    missing = [c for c in cols if c not in want.column_names]
+    if missing or len(cols) != len(want.column_names):
+        return [f"columns differ: {cols} vs {want.column_names}"]
+    a = sorted(_rows(got, cols), key=_key)
+    b = sorted(_rows(want, cols), key=_key)
     if len(a) != len(b):
         problems.append(f"row count {len(a)} vs {len(b)}")
     for ra, rb in zip(a, b):

@@ -99,7 +99,7 @@ def _landed_batch(spark, d):
 def test_incremental_merge_equals_silver_over_both(spark, sf01):
     merged = refinery.silver_incremental_merge(spark, sf01).drop("ingested_at")
     want = build_silver(bronze(spark, sf01).unionByName(_landed_batch(spark, sf01))).drop("ingested_at")
-    assert compare(merged.toPandas(), want.toPandas()) == []
+    assert compare(merged.toArrow(), want.toArrow()) == []
 
 
 def test_daily_refresh_equals_training_over_landed_bronze(spark, sf01):
@@ -107,7 +107,7 @@ def test_daily_refresh_equals_training_over_landed_bronze(spark, sf01):
     s = build_silver(bronze(spark, sf01).unionByName(_landed_batch(spark, sf01)))
     from ledgerrisk.operators.features import feature_table, training_table
     want = training_table(feature_table(gold_account_risk(s, "2026-06-30")))
-    assert compare(got.toPandas(), want.toPandas()) == []
+    assert compare(got.toArrow(), want.toArrow()) == []
 
 
 def test_stream_gold_equals_batch_gold_over_topic(spark, sf01, scratch_dir):
@@ -116,7 +116,7 @@ def test_stream_gold_equals_batch_gold_over_topic(spark, sf01, scratch_dir):
     decoded = landing.decode_transactions(records.select("value", F.col("timestamp").alias("ingested_at")),
                                           keep=["ingested_at"]).select(*BRONZE_COLUMNS)
     want = gold_account_risk(build_silver(decoded), "2026-06-30")
-    assert compare(got.toPandas(), want.toPandas()) == []
+    assert compare(got.toArrow(), want.toArrow()) == []
 
 
 def test_gold_laws(spark, sf01):
@@ -140,6 +140,6 @@ def test_failed_gate_writes_nothing(spark, scratch_dir):
 
 def test_results_survive_repartitioning(spark, sf001):
     s = silver(spark, sf001)
-    a = gold_account_risk(s, "2026-05-31").toPandas()
-    b = gold_account_risk(s.repartition(7, "transaction_id"), "2026-05-31").toPandas()
+    a = gold_account_risk(s, "2026-05-31").toArrow()
+    b = gold_account_risk(s.repartition(7, "transaction_id"), "2026-05-31").toArrow()
     assert compare(a, b) == []

@@ -57,17 +57,17 @@ def test_stream_totals_equal_batch(spark, sf001):
     decoded = decode_transaction_messages(spark, sf001)
     payloads = decoded.where(F.col("account_id").isNotNull() & is_finite("amount")).select(*PAYLOAD_COLUMNS).distinct()
     want = payloads.groupBy("account_id").agg(F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("payloads"))
-    assert compare(got.toPandas(), want.toPandas(), rel=1e-9) == []
+    assert compare(got.toArrow(), want.toArrow(), rel=1e-9) == []
     again = streaming_account_totals(spark, sf001, root)
-    assert compare(again.toPandas(), want.toPandas(), rel=1e-9) == []
+    assert compare(again.toArrow(), want.toArrow(), rel=1e-9) == []
 
 
 def test_silver_stream_equals_batch_silver(spark, sf001):
     root = tempfile.mkdtemp(prefix="stream-")
     got = silver_stream_clean(spark, sf001, root)
-    assert compare(got.toPandas(), silver(spark, sf001).toPandas()) == []
+    assert compare(got.toArrow(), silver(spark, sf001).toArrow()) == []
     quarantined = spark.read.parquet(f"{root}/quarantine").drop("batch_id")
-    assert compare(quarantined.toPandas(), silver_rejects(spark, sf001).toPandas()) == []
+    assert compare(quarantined.toArrow(), silver_rejects(spark, sf001).toArrow()) == []
     again = silver_stream_clean(spark, sf001, root)
     assert again.count() == got.count()
 
