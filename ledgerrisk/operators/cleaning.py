@@ -14,22 +14,12 @@ REJECT_REASONS = ["missing_id", "bad_time", "bad_amount", "non_positive_amount"]
 MONEY = "decimal(18,2)"
 
 
-def parse_event_time_column(df: DataFrame, column: str = "timestamp") -> DataFrame:
-    """Add ``event_time``: the ISO-8601 text parsed once, in UTC; NULL when unusable."""
-    return df.withColumn("event_time", parse_event_time(column))
-
-
 def money(amount) -> F.Column:
     """A double amount as decimal(18,2), rounded half-up; NULL for NULL, NaN, infinite or too large."""
     c = F.col(amount) if isinstance(amount, str) else amount
     return F.when(is_finite(c), c.try_cast(MONEY))
 
 
-def cast_amount(df: DataFrame, column: str = "amount") -> DataFrame:
-    """Replace a double amount with decimal(18,2)."""
-    return df.withColumn(column, money(column))
-
-
 def calendar_columns(df: DataFrame, time_col: str = "event_time") -> DataFrame:
     """Add the UTC ``event_date`` and ``event_hour`` of the event time."""
     return df.withColumn("event_date", F.to_date(time_col)).withColumn("event_hour", F.hour(time_col))

@@ -16,11 +16,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerrisk.config import checkpoint_root
 
-# Largest coefficient table that is turned into column expressions on the driver.
-MAX_COEFFICIENT_ROWS = 10_000
 # Largest number of groups fitted together; their parameters are broadcast to the rows.
 MAX_GROUPS = 100_000
 # pd is kept strictly inside (0, 1): the nearest doubles to 0 and 1.
@@ -210,25 +209,30 @@ def linear_score(coefficients: dict[str, float], columns: set[str]) -> Column:
     return z
 
 
-def collect_models(coefficients: DataFrame) -> dict[str, dict[str, float]]:
-    """Published models as {model_id: {feature: coefficient}}; the table's size is checked first."""
-    n = coefficients.count()
-    if n > MAX_COEFFICIENT_ROWS:
-        raise ValueError(f"{n} coefficient rows exceed the limit of {MAX_COEFFICIENT_ROWS}")
-    models: dict[str, dict[str, float]] = {}
-    for r in coefficients.select("model_id", "feature", "coefficient").collect():
-        models.setdefault(r["model_id"], {})[r["feature"]] = r["coefficient"]
-    return models
-
-
-def score_with_models(df: DataFrame, models: dict[str, dict[str, float]], keys: list[str]) -> DataFrame:
-    """One row per input row and model with ``pd``; a narrow projection, no join and no shuffle."""
-    columns = set(df.columns)
-    entries = [F.struct(F.lit(m).alias("model_id"), sigmoid(linear_score(coefs, columns)).alias("pd"))
-               for m, coefs in sorted(models.items())]
-    if not entries:
-        return df.select(*keys, F.lit(None).cast("string").alias("model_id"), F.lit(None).cast("double").alias("pd")).limit(0)
-    return df.select(*keys, F.explode(F.array(*entries)).alias("_m")).select(*keys, "_m.model_id", "_m.pd")
+def score_with_models(df: DataFrame, coefficients: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per input row and published model, with ``pd``.
+
+    ``coefficients`` has one row per ``model_id`` and ``feature``.  They are
+    pivoted to one row of weights per model; every row is scored by every
+    model, so the product of the two tables is the result itself.  A feature
+    that is no numeric column of ``df`` is an error.
+    """
+    features = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    unknown = coefficients.where(~F.coalesce(F.col("feature").isin("intercept", *features), F.lit(False))).first()
+    if unknown is not None:
+        raise ValueError(f"coefficient names unknown feature {unknown['feature']!r}")
+
+    def weight(feature: str) -> Column:
+        return F.sum(F.when(F.col("feature") == feature, F.col("coefficient")))
+
+    weights = coefficients.groupBy("model_id").agg(
+        F.coalesce(weight("intercept"), F.lit(0.0)).alias("_intercept"),
+        *[weight(f).alias(f"_weight_{f}") for f in features])
+    z = F.col("_intercept")
+    for f in features:
+        w = F.col(f"_weight_{f}")
+        z = z + F.when(w.isNotNull(), w * F.col(f).cast("double")).otherwise(F.lit(0.0))
+    return df.crossJoin(weights).select(*keys, "model_id", sigmoid(z).alias("pd"))
 
 
 def score_pd(df: DataFrame, coefficients: dict[str, float], out: str = "pd") -> DataFrame:

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from ledgerrisk.config import materialize
 from ledgerrisk.schemas import GOLD_COLUMNS
 
-# Size bound under which a table of process dates is shipped to every task.
-MAX_BROADCAST_DATES = 100_000
-
 
 def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
@@ -81,13 +78,14 @@ def high_value_counts(rows: DataFrame, stats: DataFrame, keys: list[str], multip
     """Per key, the rows whose amount is at least ``multiple`` times the key's mean.
 
     ``amount >= multiple * S / n`` is tested as ``amount * n >= multiple * S``
-    in exact decimals.  The per-key totals are joined back to the rows; with
-    adaptive execution the join becomes a broadcast when the totals turn out
-    small, and a hot account's rows are split across tasks otherwise.
+    in exact decimals.  Rows first collapse to one per key and amount, which
+    spreads a hot account over tasks, so only its distinct amounts meet its
+    totals in the join.
     """
-    joined = rows.select(*keys, "amount").join(stats.select(*keys, "_spend", "_n"), keys)
+    amounts = rows.groupBy(*keys, "amount").agg(F.count(F.lit(1)).alias("_rows"))
+    joined = amounts.join(stats.select(*keys, "_spend", "_n"), keys)
     hit = F.col("amount") * F.col("_n").cast("decimal(20,0)") >= F.col("_spend") * F.lit(multiple)
-    return joined.where(hit).groupBy(*keys).agg(F.count(F.lit(1)).alias("_high"))
+    return joined.where(hit).groupBy(*keys).agg(F.sum("_rows").alias("_high"))
 
 
 def account_profile(rows: DataFrame, as_of=None, keys: list[str] | None = None, as_of_col: str | None = None,
@@ -142,10 +140,14 @@ def gold_account_risk(silver: DataFrame, as_of, days: int = 30, share: bool = Tr
 
 
 def high_value_transactions(silver: DataFrame, as_of, days: int = 30, multiple: int = 2) -> DataFrame:
-    """Each window row with its account's window mean and whether it is at least twice that mean."""
+    """Each window row with its account's window mean and whether it is at least twice that mean.
+
+    The totals are stored before the join: adaptive execution splits a hot
+    account's rows only when the join's other side is not aggregated in the same plan.
+    """
     rows = trailing_window(silver, as_of, days).transform(positive_amounts)
     stats = rows.groupBy("account_id").agg(F.sum("amount").alias("_spend"), F.count(F.lit(1)).alias("_n"))
-    joined = rows.join(stats, "account_id")
+    joined = rows.join(materialize(stats), "account_id")
     hit = F.col("amount") * F.col("_n").cast("decimal(20,0)") >= F.col("_spend") * F.lit(multiple)
     return joined.select(
         "account_id", "transaction_id", "amount", "merchant_id", "event_time",
@@ -154,24 +156,18 @@ def high_value_transactions(silver: DataFrame, as_of, days: int = 30, multiple:
     )
 
 
-def explode_to_snapshots(rows: DataFrame, dates: DataFrame, days: int = 30, date_count: int | None = None) -> DataFrame:
+def pair_with_snapshots(rows: DataFrame, dates: DataFrame, days: int = 30) -> DataFrame:
     """Pair each row with every process date whose window holds it.
 
-    A row dated e lies in the windows of dates e .. e + days, so it is
-    expanded to those candidate dates and equi-joined with the registered
-    dates: no range join and no nested loop.  The date table is broadcast
-    only when its size is known to be within ``MAX_BROADCAST_DATES``.
+    Each process date is expanded to the ``days + 1`` event dates of its
+    window and joined on ``event_date``: an equality join in which only real
+    pairs arise.
     """
-    candidates = rows.withColumn(
-        "process_date", F.explode(F.sequence(F.col("event_date"), F.date_add(F.col("event_date"), days)))
-    )
-    dates = dates.select("process_date")
-    if date_count is not None and date_count <= MAX_BROADCAST_DATES:
-        dates = F.broadcast(dates)
-    return candidates.join(dates, "process_date")
+    window = F.sequence(F.date_sub("process_date", days), F.col("process_date"))
+    return rows.join(dates.select("process_date", F.explode(window).alias("event_date")), "event_date")
 
 
-def account_snapshots(silver: DataFrame, dates: DataFrame, days: int = 30, date_count: int | None = None) -> DataFrame:
+def account_snapshots(silver: DataFrame, dates: DataFrame, days: int = 30) -> DataFrame:
     """One gold profile per account and process date, in one aggregation over all dates.
 
     A snapshot for date d uses only events before d + 1 day, so later
@@ -179,9 +175,8 @@ def account_snapshots(silver: DataFrame, dates: DataFrame, days: int = 30, date_
     """
     rows = positive_amounts(silver).where(F.col("account_id").isNotNull())
     rows = materialize(rows.select("account_id", "amount", "merchant_id", "event_time", "event_date"))
-    paired = explode_to_snapshots(rows, dates, days, date_count)
     keys = ["account_id", "process_date"]
-    prof = account_profile(paired, keys=keys, as_of_col="process_date", days=days)
+    prof = account_profile(pair_with_snapshots(rows, dates, days), keys=keys, as_of_col="process_date", days=days)
     return prof.select("account_id", "process_date", *[c for c in GOLD_COLUMNS if c != "account_id"])
 
 

@@ -15,13 +15,13 @@ from ledgerrisk.operators.profile import (
     as_date,
     gold_account_risk,
     high_value_transactions as flag_high_value,
-    last_event_before,
     trailing_window,
+    window_bounds,
     with_dormant_accounts,
 )
 from ledgerrisk.functions import half_up_ticket
 from ledgerrisk.operators.checks import check_default_rate
-from ledgerrisk.plans.common import bronze, output_dir, silver, write_layer
+from ledgerrisk.plans.common import bronze, output_dir, silver, window_silver, write_layer
 from ledgerrisk.schemas import FEATURE_COLUMNS, GOLD_COLUMNS, LAYER_CONTRACTS, TRAINING_COLUMNS
 
 AS_OF = "2026-05-31"
@@ -31,7 +31,7 @@ def gold_account_risk_30d(spark: SparkSession, source_dir: str, as_of=AS_OF, day
                           out_dir: str | None = None) -> DataFrame:
     """Gold at ``as_of``, written partitioned by process_date; only that date's partition is replaced."""
     path = output_dir(spark, "gold", out_dir)
-    gold = gold_account_risk(silver(spark, source_dir), as_of, days)
+    gold = gold_account_risk(window_silver(spark, source_dir, as_of, days), as_of, days)
     stored = write_layer(gold, path, ["process_date"])
     return stored.where(F.col("process_date") == F.lit(as_date(as_of)))
 
@@ -51,7 +51,7 @@ def account_features_gated(spark: SparkSession, source_dir: str, as_of=AS_OF, ou
 
 def feature_quality_report(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     """Every gate rule with its violations, observed value and outcome; never stops the run."""
-    gold = gold_account_risk(silver(spark, source_dir), as_of)
+    gold = gold_account_risk(window_silver(spark, source_dir, as_of), as_of)
     return quality_report(_features_from_gold(gold), FEATURE_RULES)
 
 
@@ -90,14 +90,15 @@ def default_rate_band_check(spark: SparkSession, source_dir: str, as_of=AS_OF, l
 
 def stress_rule_90d(spark: SparkSession, source_dir: str, as_of=AS_OF, days: int = 90, inactive_days: int = 30) -> DataFrame:
     """Stress flags over a 90-day window that keeps dormant accounts, so the inactivity rule can fire."""
-    s = silver(spark, source_dir)
-    window = trailing_window(s, as_of, days).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("txn_count_90d"), F.sum("amount").alias("_spend"))
-    last = last_event_before(s, as_of)
-    joined = last.join(window, "account_id", "left")
-    n = F.coalesce(F.col("txn_count_90d"), F.lit(0)).cast("long")
+    first, after = window_bounds(as_of, days)
+    recent = F.col("event_time") >= F.lit(first)
+    history = silver(spark, source_dir).where((F.col("event_time") < F.lit(after)) & F.col("account_id").isNotNull())
+    totals = history.groupBy("account_id").agg(
+        F.count_if(recent).alias("txn_count_90d"), F.sum(F.when(recent, F.col("amount"))).alias("_spend"),
+        F.max("event_time").alias("_last"))
+    n = F.col("txn_count_90d")
     spend = F.coalesce(F.col("_spend").cast("double"), F.lit(0.0))
-    out = joined.select(
+    out = totals.select(
         "account_id", n.alias("txn_count_90d"), spend.alias("spend_90d"),
         F.datediff(F.lit(as_date(as_of)), F.to_date("_last")).alias("recency_days"))
     out = out.withColumn("spend_per_txn_90d", half_up_ticket("spend_90d", "txn_count_90d"))
@@ -115,7 +116,7 @@ def dormant_account_profile(spark: SparkSession, source_dir: str, as_of=AS_OF) -
 
 def high_value_transactions(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     """Each window row flagged when its amount is at least twice its account's window mean."""
-    return flag_high_value(silver(spark, source_dir), as_of)
+    return flag_high_value(window_silver(spark, source_dir, as_of), as_of)
 
 
 # The daily run for a process date reads what landed by this hour (UTC) of the next day.
@@ -136,7 +137,7 @@ def point_in_time_profile(spark: SparkSession, source_dir: str, as_of="2026-04-3
 
 def gold_contract_check(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     """One row per account, window respected, no negative money."""
-    return gold_contract_report(gold_account_risk(silver(spark, source_dir), as_of))
+    return gold_contract_report(gold_account_risk(window_silver(spark, source_dir, as_of), as_of))
 
 
 def column_contract_check(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
@@ -144,7 +145,7 @@ def column_contract_check(spark: SparkSession, source_dir: str, as_of=AS_OF) ->
 
     Only schemas are compared, so no data is computed.
     """
-    gold = gold_account_risk(silver(spark, source_dir), as_of)
+    gold = gold_account_risk(silver(spark, source_dir), as_of, share=False)
     feats = _features_from_gold(gold)
     labelled = stratified_flag(training_table(feats))
     outputs = {"gold": gold.select(*GOLD_COLUMNS, "process_date"), "features": feats, "training": labelled}
@@ -153,10 +154,9 @@ def column_contract_check(spark: SparkSession, source_dir: str, as_of=AS_OF) ->
 
 def stress_flag_transitions(spark: SparkSession, source_dir: str, from_date="2026-04-30", to_date=AS_OF) -> DataFrame:
     """Accounts moving between stress states ('0', '1', 'absent') from one process date to the next."""
-    s = silver(spark, source_dir)
-
     def states(as_of, name):
-        t = training_table(_features_from_gold(gold_account_risk(s, as_of)))
+        gold = gold_account_risk(window_silver(spark, source_dir, as_of), as_of)
+        t = training_table(_features_from_gold(gold))
         return t.select("account_id", F.col("behavioral_stress_flag").cast("string").alias(name))
 
     moves = states(from_date, "from_state").join(states(to_date, "to_state"), "account_id", "full")
@@ -167,6 +167,6 @@ def stress_flag_transitions(spark: SparkSession, source_dir: str, from_date="202
 
 def approx_merchant_diversity(spark: SparkSession, source_dir: str, as_of=AS_OF, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct merchants per window account (HyperLogLog++, relative error ``rsd``)."""
-    rows = trailing_window(silver(spark, source_dir), as_of).where(F.col("amount") > 0)
+    rows = trailing_window(window_silver(spark, source_dir, as_of), as_of).where(F.col("amount") > 0)
     return rows.groupBy("account_id").agg(
         F.approx_count_distinct("merchant_id", rsd).cast("long").alias("merchant_diversity_approx"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerrisk.config import run_dir, use_utc
 from ledgerrisk.operators.cleaning import silver_transactions, silver_with_rejects
+from ledgerrisk.operators.profile import window_bounds
 from ledgerrisk.sources.layers import append_layer, overwrite_layer
 from ledgerrisk.sources.tables import read_table
 
@@ -23,6 +27,19 @@ def silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_transactions(bronze(spark, source_dir))
 
 
+def window_silver(spark: SparkSession, source_dir: str, as_of, days: int = 30) -> DataFrame:
+    """Silver rows for one trailing window, read from the part of bronze that can hold them.
+
+    An event-time text starts with its local date, at most one day from the
+    UTC date.  As a range on the stored text, this reaches the Parquet scan,
+    which skips row groups outside it; the window's exact bounds still apply.
+    """
+    first, after = window_bounds(as_of, days)
+    text = F.col("timestamp")
+    near = ((text >= str(first.date() - dt.timedelta(days=1))) & (text < str(after.date() + dt.timedelta(days=1))))
+    return silver_transactions(bronze(spark, source_dir).where(near))
+
+
 def silver_and_rejects(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return silver_with_rejects(bronze(spark, source_dir))
 

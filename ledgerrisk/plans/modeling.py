@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ledgerrisk.operators.checks import check_model_sanity
 from ledgerrisk.operators.labels import stratified_split
 from ledgerrisk.operators.metrics import auc_ks
-from ledgerrisk.operators.model import coefficient_rows, collect_models, fit_logistic, score_pd, score_with_models
+from ledgerrisk.operators.model import coefficient_rows, fit_logistic, score_pd, score_with_models
 from ledgerrisk.plans.accounts import AS_OF, pd_training_dataset, simulated_default_flag
 from ledgerrisk.plans.common import start
 from ledgerrisk.plans.snapshots import labelled_panel
@@ -112,9 +112,9 @@ def coefficient_stability_by_date(spark: SparkSession, source_dir: str) -> DataF
 
 
 def pd_scoring_batch(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
-    """Every training row scored by every published model: one projection, no join."""
+    """Every training row scored by every published model."""
     start(spark)
-    models = collect_models(read_table(spark, source_dir, "model_coefficients"))
+    models = read_table(spark, source_dir, "model_coefficients")
     return score_with_models(pd_training_dataset(spark, source_dir, as_of), models, ["account_id"])
 
 

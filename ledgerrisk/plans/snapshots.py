@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerrisk.config import materialize
 from ledgerrisk.operators.features import feature_table, training_table
 from ledgerrisk.operators.labels import horizon_label, process_dates
-from ledgerrisk.operators.model import collect_models, score_with_models
-from ledgerrisk.operators.profile import account_snapshots, as_date, positive_amounts
+from ledgerrisk.operators.model import score_with_models
+from ledgerrisk.operators.profile import account_snapshots, as_date, pair_with_snapshots, positive_amounts
 from ledgerrisk.plans.accounts import RUN_CUTOFF_HOUR
 from ledgerrisk.plans.common import output_dir, silver, start, write_layer
 from ledgerrisk.sources.tables import read_table
@@ -23,16 +23,21 @@ class DatesNotReadyError(RuntimeError):
     """A requested process date has no gold rows yet."""
 
 
-def registered_dates(spark: SparkSession, source_dir: str) -> tuple[DataFrame, int]:
-    """Valid registered process dates and how many there are (the count bounds any broadcast)."""
+def registered_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The valid registered process dates, each once."""
     start(spark)
-    dates = process_dates(read_table(spark, source_dir, "process_calendar"))
-    return dates, dates.count()
+    return process_dates(read_table(spark, source_dir, "process_calendar"))
 
 
 def snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    dates, n = registered_dates(spark, source_dir)
-    return account_snapshots(silver(spark, source_dir), dates, date_count=n)
+    return account_snapshots(silver(spark, source_dir), registered_dates(spark, source_dir))
+
+
+def snapshot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The accounts that have a snapshot on each registered date, without their profiles."""
+    rows = positive_amounts(silver(spark, source_dir)).where(F.col("account_id").isNotNull())
+    active = rows.select("account_id", "event_date").distinct()
+    return pair_with_snapshots(active, registered_dates(spark, source_dir)).select(*KEYS).distinct()
 
 
 def gold_snapshot_backfill(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,9 +69,7 @@ def check_dates_ready(report: DataFrame, required=None) -> None:
 
 def process_date_readiness(spark: SparkSession, source_dir: str, require=None) -> DataFrame:
     """Gold row counts for every registered date; raises if a date in ``require`` is not ready."""
-    dates, n = registered_dates(spark, source_dir)
-    gold = account_snapshots(silver(spark, source_dir), dates, date_count=n)
-    report = readiness(gold, dates)
+    report = readiness(snapshot_keys(spark, source_dir), registered_dates(spark, source_dir))
     if require:
         check_dates_ready(report, require)
     return report
@@ -74,11 +77,9 @@ def process_date_readiness(spark: SparkSession, source_dir: str, require=None) -
 
 def late_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per process date: window rows, and those (and their accounts) landed after that date's run."""
-    dates, n = registered_dates(spark, source_dir)
+    dates = registered_dates(spark, source_dir)
     rows = positive_amounts(silver(spark, source_dir)).select("account_id", "event_date", "ingested_at")
-    cand = rows.withColumn("process_date", F.explode(F.sequence("event_date", F.date_add("event_date", 30))))
-    d = F.broadcast(dates) if n <= 100_000 else dates
-    paired = cand.join(d, "process_date")
+    paired = pair_with_snapshots(rows, dates)
     cut = F.to_timestamp(F.date_add("process_date", 1)) + F.make_dt_interval(hours=F.lit(RUN_CUTOFF_HOUR))
     late = F.col("ingested_at") > cut
     agg = paired.groupBy("process_date").agg(
@@ -102,7 +103,7 @@ def default_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def default_horizon_label(spark: SparkSession, source_dir: str, horizon: int = HORIZON,
                           observed_through=OBSERVED_THROUGH) -> DataFrame:
     """Did the account have a credit event within ``horizon`` days after each snapshot date?"""
-    return horizon_label(snapshots(spark, source_dir), default_events(spark, source_dir), horizon, observed_through)
+    return horizon_label(snapshot_keys(spark, source_dir), default_events(spark, source_dir), horizon, observed_through)
 
 
 def labelled_panel(spark: SparkSession, source_dir: str, horizon: int = HORIZON,
@@ -146,7 +147,7 @@ def snapshot_pd_scoring(spark: SparkSession, source_dir: str, out_dir: str | Non
     """Every snapshot scored by every published model, written partitioned by process date."""
     path = output_dir(spark, "snapshot_scores", out_dir)
     start(spark)
-    models = collect_models(read_table(spark, source_dir, "model_coefficients"))
+    models = read_table(spark, source_dir, "model_coefficients")
     scored = score_with_models(snapshot_training(snapshots(spark, source_dir)), models, KEYS)
     return write_layer(scored.select("account_id", "process_date", "model_id", "pd"), path, ["process_date"])
 

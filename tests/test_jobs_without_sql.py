@@ -126,15 +126,12 @@ def test_gold_laws(spark, sf01):
     assert g["account_id"].is_unique
 
 
-def test_failed_gate_writes_nothing(spark, scratch_dir):
-    from ledgerrisk.operators.checks import FEATURE_RULES, quality_gate
-    from ledgerrisk.plans.common import write_layer
-    # A made-up feature table with a negative count, which the gate must stop.
-    bad = spark.createDataFrame([(1, 10.0, -1, 10.0, 0)], "account_id long, spend_30d double, txn_count_30d long, "
-                                "spend_per_txn_30d double, recency_days_is_inactive_30d int")
+def test_failed_gate_writes_nothing(spark, scratch_dir, monkeypatch):
+    # A made-up gold table with a negative count, which the gate must stop.
+    bad = spark.createDataFrame([(1, 10.0, -1, 3)], "account_id long, spend_30d double, txn_count_30d long, recency_days int")
+    monkeypatch.setattr(accounts, "gold_account_risk_30d", lambda *args, **kwargs: bad)
     with pytest.raises(QualityGateError):
-        quality_gate(bad, FEATURE_RULES)
-        write_layer(bad, f"{scratch_dir}/features")
+        accounts.account_features_gated(spark, "unused", out_dir=scratch_dir)
     assert not os.path.exists(f"{scratch_dir}/features")
 
 

@@ -1,7 +1,7 @@
 """Plan shape: built-in expressions only, filters reach the scan or the deduplication, few shuffles."""
 
 from ledgerrisk.operators.profile import gold_account_risk
-from ledgerrisk.plans.common import silver
+from ledgerrisk.plans.common import silver, window_silver
 from ledgerrisk.plans.landing import decode_transaction_messages
 
 
@@ -27,6 +27,11 @@ def test_window_filter_runs_before_deduplication(spark, sf001):
     assert "Filter" in below and "2026-05-01" in below
 
 
+def test_window_reaches_the_scan(spark, sf001):
+    text = plan(window_silver(spark, sf001, "2026-05-31"))
+    assert "GreaterThanOrEqual(timestamp,2026-04-30)" in text and "LessThan(timestamp,2026-06-02)" in text
+
+
 def test_decode_reads_only_needed_columns(spark, sf001):
     text = plan(decode_transaction_messages(spark, sf001))
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in text or (
