@@ -209,6 +209,30 @@ def linear_score(coefficients: dict[str, float], columns: set[str]) -> Column:
     return z
 
 
+def _numeric_features(df: DataFrame, coefficients: DataFrame) -> list[str]:
+    """The numeric columns of ``df``; a coefficient that names none of them is an error."""
+    features = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    unknown = coefficients.where(~F.coalesce(F.col("feature").isin("intercept", *features), F.lit(False))).first()
+    if unknown is not None:
+        raise ValueError(f"coefficient names unknown feature {unknown['feature']!r}")
+    return features
+
+
+def explain_scores(df: DataFrame, coefficients: DataFrame, keys: list[str]) -> DataFrame:
+    """What each coefficient adds to each row's score: one row per input row, model and feature.
+
+    ``contribution`` is coefficient x value, with value 1 for the intercept
+    and NULL for a missing one; a row's contributions under a model sum to
+    the log-odds of its PD.
+    """
+    values = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+              for f in _numeric_features(df, coefficients)]
+    values.append(F.struct(F.lit("intercept").alias("feature"), F.lit(1.0).alias("value")))
+    long = df.select(*keys, F.inline(F.array(*values)))
+    return (long.join(coefficients, "feature")
+            .select(*keys, "model_id", "feature", "value", (F.col("coefficient") * F.col("value")).alias("contribution")))
+
+
 def score_with_models(df: DataFrame, coefficients: DataFrame, keys: list[str]) -> DataFrame:
     """One row per input row and published model, with ``pd``.
 
@@ -217,10 +241,7 @@ def score_with_models(df: DataFrame, coefficients: DataFrame, keys: list[str]) -
     model, so the product of the two tables is the result itself.  A feature
     that is no numeric column of ``df`` is an error.
     """
-    features = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-    unknown = coefficients.where(~F.coalesce(F.col("feature").isin("intercept", *features), F.lit(False))).first()
-    if unknown is not None:
-        raise ValueError(f"coefficient names unknown feature {unknown['feature']!r}")
+    features = _numeric_features(df, coefficients)
 
     def weight(feature: str) -> Column:
         return F.sum(F.when(F.col("feature") == feature, F.col("coefficient")))

@@ -156,6 +156,12 @@ def high_value_transactions(silver: DataFrame, as_of, days: int = 30, multiple:
     )
 
 
+def window_dates(dates: DataFrame, days: int = 30) -> DataFrame:
+    """Each process date with every event date of its window."""
+    window = F.sequence(F.date_sub("process_date", days), F.col("process_date"))
+    return dates.select("process_date", F.explode(window).alias("event_date"))
+
+
 def pair_with_snapshots(rows: DataFrame, dates: DataFrame, days: int = 30) -> DataFrame:
     """Pair each row with every process date whose window holds it.
 
@@ -163,8 +169,7 @@ def pair_with_snapshots(rows: DataFrame, dates: DataFrame, days: int = 30) -> Da
     window and joined on ``event_date``: an equality join in which only real
     pairs arise.
     """
-    window = F.sequence(F.date_sub("process_date", days), F.col("process_date"))
-    return rows.join(dates.select("process_date", F.explode(window).alias("event_date")), "event_date")
+    return rows.join(window_dates(dates, days), "event_date")
 
 
 def account_snapshots(silver: DataFrame, dates: DataFrame, days: int = 30) -> DataFrame:

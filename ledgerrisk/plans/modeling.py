@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerrisk.operators.checks import check_model_sanity
-from ledgerrisk.operators.labels import stratified_split
+from ledgerrisk.config import materialize
+from ledgerrisk.functions import keyed_uniform
+from ledgerrisk.operators.checks import QualityGateError, check_model_sanity, pd_score_validation
+from ledgerrisk.operators.labels import SEED, stratified_split
 from ledgerrisk.operators.metrics import auc_ks
-from ledgerrisk.operators.model import coefficient_rows, fit_logistic, score_pd, score_with_models
+from ledgerrisk.operators.model import coefficient_rows, explain_scores, fit_logistic, score_pd, score_with_models
 from ledgerrisk.plans.accounts import AS_OF, pd_training_dataset, simulated_default_flag
-from ledgerrisk.plans.common import start
-from ledgerrisk.plans.snapshots import labelled_panel
+from ledgerrisk.operators.profile import as_date
+from ledgerrisk.plans.common import output_dir, start, write_layer
+from ledgerrisk.plans.snapshots import check_dates_ready, labelled_panel, readiness
 from ledgerrisk.schemas import MODEL_FEATURES
 from ledgerrisk.sources.tables import read_table
 
@@ -118,6 +121,64 @@ def pd_scoring_batch(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataF
     return score_with_models(pd_training_dataset(spark, source_dir, as_of), models, ["account_id"])
 
 
+def pd_score_explanation(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """What every feature adds to or takes from each account's score, under each published model."""
+    start(spark)
+    models = read_table(spark, source_dir, "model_coefficients")
+    return explain_scores(pd_training_dataset(spark, source_dir, as_of), models, ["account_id"])
+
+
+def _holdout_quality(panel: DataFrame, share: float = 0.3) -> DataFrame:
+    """ROC-AUC and KS on held-out accounts of a fit on the others; NULL where they cannot be had.
+
+    All snapshots of an account fall on one side, so no account is scored by
+    a model that has seen it.
+    """
+    held_out = keyed_uniform(SEED, "split", F.col("account_id")) < share
+    fit = fit_logistic(panel.withColumn("_held_out", held_out), MODEL_FEATURES, HORIZON_TARGET,
+                       groups=["_held_out"], empty_class="null")
+    fit = fit[~fit["_held_out"].astype(bool)]
+    run = panel.sparkSession.range(1).select(F.lit(1).alias("_run"))
+    if fit.empty or fit["intercept"].isna().any():
+        return run.select(F.lit(None).cast("double").alias("roc_auc"), F.lit(None).cast("double").alias("ks"))
+    scored = score_pd(panel.where(held_out).dropna(subset=MODEL_FEATURES), _coefficients(fit))
+    quality = auc_ks(scored.withColumn("_run", F.lit(1)), ["_run"], "pd", HORIZON_TARGET)
+    return run.join(quality, "_run", "left").select("roc_auc", "ks")
+
+
+def portfolio_pd_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Retrain the PD model on observed defaults and publish a PD for every account active on ``as_of``.
+
+    Training uses the snapshots whose 180-day outcome was complete by
+    ``as_of``, so later transactions and credit events change nothing.  The
+    run fails, publishing nothing, if gold has no rows for ``as_of``, the
+    feature gate fails, a class is empty or a PD is unusable.  Beside the
+    scores it writes the coefficients, their signs and the held-out ROC-AUC
+    and KS; these are reported and stop nothing.
+    """
+    root = output_dir(spark, "portfolio_pd", out_dir)
+    day = F.lit(as_date(as_of))
+    active = pd_training_dataset(spark, source_dir, as_of, out_dir=f"{root}/inputs")
+    dates = spark.createDataFrame([(as_date(as_of),)], "process_date date")
+    check_dates_ready(readiness(active.select(day.alias("process_date")), dates))
+
+    panel = materialize(labelled_panel(spark, source_dir, observed_through=as_of, complete_only=True)
+                        .select("account_id", "process_date", *MODEL_FEATURES, HORIZON_TARGET))
+    fit = fit_logistic(panel, MODEL_FEATURES, HORIZON_TARGET)
+    scores = materialize(score_pd(active, _coefficients(fit)).select("account_id", day.alias("process_date"), "pd"))
+    unusable = pd_score_validation(scores, ["process_date"]).where(~F.col("passed")).first()
+    if unusable is not None:
+        raise QualityGateError(f"unusable scores, nothing published: {unusable.asDict()}")
+
+    terms = spark.createDataFrame([(str(as_date(as_of)), t, v) for t, v in _terms(fit)],
+                                  "model_id string, feature string, coefficient double")
+    write_layer(terms, f"{root}/coefficients")
+    write_layer(check_model_sanity(terms), f"{root}/coefficient_signs")
+    write_layer(_holdout_quality(panel), f"{root}/holdout_quality")
+    stored = write_layer(scores, f"{root}/scores", ["process_date"])
+    return stored.where(F.col("process_date") == day)
+
+
 def model_sanity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative intercept and expected coefficient signs of each published model."""
     start(spark)

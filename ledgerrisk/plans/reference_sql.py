@@ -575,6 +575,30 @@ SELECT a.ingested_at, CAST(a.lag_days AS INTEGER) AS lag_days, count(*) AS trans
        / (SELECT count(*) FROM lags b WHERE b.ingested_at = a.ingested_at) AS cumulative_share
 FROM lags a GROUP BY a.ingested_at, a.lag_days"""
 
+SCORE_OUTCOME_REFRESH_SQL = """WITH kept AS (
+  SELECT * FROM pd_scores QUALIFY row_number() OVER (PARTITION BY account_id, score_date, model_id ORDER BY score_id) = 1),
+judged AS (
+  SELECT k.*, CASE WHEN EXISTS (SELECT 1 FROM default_events e WHERE e.account_id = k.account_id
+                                  AND e.event_date > k.score_date
+                                  AND e.event_date <= least(k.score_date + 180, DATE '2026-06-30')) THEN 1
+                   WHEN k.score_date + 180 <= DATE '2026-06-30' THEN 0 END AS default_within_180d
+  FROM kept k)
+SELECT account_id, score_date, model_id, pd, default_within_180d, observed_default_flag AS delivered_flag,
+       default_within_180d = observed_default_flag AS agrees
+FROM judged"""
+
+PD_SCORE_EXPLANATION_SQL = f"""WITH {silver_cte()},
+{gold_cte()},
+{training_cte()},
+valued AS (
+  SELECT t.account_id, m.model_id, m.feature, m.coefficient,
+         CASE m.feature WHEN 'intercept' THEN 1.0 WHEN 'spend_30d' THEN spend_30d WHEN 'txn_count_30d' THEN txn_count_30d
+              WHEN 'spend_per_txn_30d' THEN spend_per_txn_30d
+              WHEN 'recency_days_is_inactive_30d' THEN recency_days_is_inactive_30d
+              WHEN 'behavioral_stress_flag' THEN behavioral_stress_flag END AS value
+  FROM training t, model_coefficients m)
+SELECT account_id, model_id, feature, CAST(value AS DOUBLE) AS value, coefficient * value AS contribution FROM valued"""
+
 
 def all_sql() -> dict[str, str]:
     """Reference SQL per query name."""

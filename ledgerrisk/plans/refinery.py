@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerrisk.config import materialize
 from ledgerrisk.functions import is_finite
 from ledgerrisk.operators.cleaning import dedup_payloads, silver_from_valid, split_invalid, with_validation
 from ledgerrisk.operators.profile import account_totals
@@ -101,8 +102,7 @@ def silver_incremental_merge(spark: SparkSession, source_dir: str, out_dir: str
     stamp = spark.range(1).select((F.lit(last).cast("timestamp") + F.expr("INTERVAL 1 DAY")).alias("t")).first()["t"]
     batch = land_records(topic_records(spark, source_dir), stamp)
     merged, rejected = merge_into_silver(existing, batch)
-    staged = write_layer(merged, f"{root}/staging", ["event_date"])
-    write_layer(staged, silver_path, ["event_date"])
+    write_layer(materialize(merged), silver_path, ["event_date"])
     write_layer(rejected, f"{root}/quarantine", mode="append")
     return spark.read.schema(existing.schema).parquet(silver_path).select(*SILVER_COLUMNS)
 

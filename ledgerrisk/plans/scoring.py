@@ -20,10 +20,13 @@ from ledgerrisk.operators.metrics import (
     valid_scores,
     with_all_runs,
 )
+from ledgerrisk.operators.labels import horizon_label
 from ledgerrisk.plans.common import start
+from ledgerrisk.plans.snapshots import HORIZON, OBSERVED_THROUGH, default_events
 from ledgerrisk.sources.tables import read_table
 
 LABEL = "observed_default_flag"
+OUTCOME = "default_within_180d"
 
 
 def pd_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,3 +198,17 @@ def score_population_stability(spark: SparkSession, source_dir: str) -> DataFram
     e = F.greatest(F.coalesce("e", F.lit(0.0)), F.lit(PSI_FLOOR))
     return (both.groupBy("model_id", "score_date", "previous_date")
             .agg(F.sum((a - e) * F.log(a / e)).alias("psi"), F.count(F.lit(1)).alias("buckets")))
+
+
+def score_outcome_refresh(spark: SparkSession, source_dir: str, horizon: int = HORIZON,
+                          observed_through=OBSERVED_THROUGH) -> DataFrame:
+    """Each delivered score with its default outcome rebuilt from credit events, beside the delivered one.
+
+    A key delivered more than once counts once (lowest ``score_id``).
+    ``agrees`` is NULL where either outcome is unknown.
+    """
+    scores = dedup_scores(pd_scores(spark, source_dir)).withColumnRenamed("score_date", "process_date")
+    outcomes = horizon_label(scores, default_events(spark, source_dir), horizon, observed_through, out=OUTCOME)
+    return scores.join(outcomes, ["account_id", "process_date"]).select(
+        "account_id", F.col("process_date").alias("score_date"), "model_id", "pd", OUTCOME,
+        F.col(LABEL).alias("delivered_flag"), (F.col(OUTCOME) == F.col(LABEL)).alias("agrees"))

@@ -107,8 +107,16 @@ def default_horizon_label(spark: SparkSession, source_dir: str, horizon: int = H
 
 
 def labelled_panel(spark: SparkSession, source_dir: str, horizon: int = HORIZON,
-                   observed_through=OBSERVED_THROUGH) -> DataFrame:
-    snaps = materialize(snapshots(spark, source_dir))
+                   observed_through=OBSERVED_THROUGH, complete_only: bool = False) -> DataFrame:
+    """Features, stress flag and observed label of each snapshot.
+
+    With ``complete_only``, only process dates whose whole horizon had been
+    observed by ``observed_through`` are profiled.
+    """
+    dates = registered_dates(spark, source_dir)
+    if complete_only:
+        dates = dates.where(F.date_add("process_date", horizon) <= F.lit(as_date(observed_through)))
+    snaps = materialize(account_snapshots(silver(spark, source_dir), dates))
     labels = horizon_label(snaps, default_events(spark, source_dir), horizon, observed_through)
     panel = snapshot_training(snaps).join(labels, KEYS)
     return panel.where(F.col("default_within_180d").isNotNull())
