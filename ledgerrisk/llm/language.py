@@ -169,13 +169,14 @@ def _label(model: LanguageModel, penalty: float) -> Callable[[Iterator[pa.Record
                 size += len(text)
                 if size >= _SLICE or place == len(texts) - 1:
                     words = read_words(texts[first : place + 1])
-                    parts.append((words.start, words.length, words.text + first, score_words(words, model)))
+                    parts.append((words.start, words.length, words.text + first, model.uses[words.script].any(axis=1),
+                                  score_words(words, model)))
                     first, size = place + 1, 0
             if not texts:
                 continue
-            start, length, text, scores = map(np.concatenate, zip(*parts, strict=True))
+            start, length, text, known, scores = map(np.concatenate, zip(*parts, strict=True))
             label = viterbi(scores, np.bincount(text, minlength=len(texts)), penalty)
-            told = length * scores.any(axis=1)  # letters of words that speak for a language
+            told = length * known  # letters of words in the script of a known language
             count = len(model.languages)
             shares = np.bincount(text * count + label, told, len(texts) * count).reshape(-1, count)
             letters = np.bincount(text, length, len(texts))

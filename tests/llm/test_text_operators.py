@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from ledgerrisk.llm import chat, fixity, packing, sentencepiece_codec
 from ledgerrisk.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from ledgerrisk.llm.language import fit_languages, identify_languages
@@ -181,6 +182,13 @@ def test_languages_by_span_and_held_out(spark, nothing):
     assert identify_languages(odd, fit_languages(labelled.filter("false"))).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_documents_of_a_single_language_stay(spark):
+    # Made-up texts.
+    corpus = spark.createDataFrame([(i, " ".join(words(i, 30)), "en") for i in range(20)] + [(20, "漢字", None), (21, "12 !", "en")],
+                                   "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, corpus, "").collect()) == list(range(20))
+
+
 def test_top_inner_products_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = [(int(i), [int(x) for x in draw.integers(-20, 20, 8) * (1 + i % 5)]) for i in range(300)]
