@@ -36,6 +36,7 @@ SCRIPTS = (
 _NAMES = ["other", *sorted({name for *_, name in SCRIPTS})]
 _LAST_LETTER = 0x323AF
 _SLICE = 1 << 21
+_DRAWS = 1 << 40
 
 
 @cache
@@ -101,17 +102,23 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array([language] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen])], ["lang", "feature", "n"])
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 20_000, text_column: str = "text",
+def fit_languages(labelled: DataFrame, texts_per_language: int = 20_000, text_column: str = "text",
                   label_column: str = "lang") -> LanguageModel:
-    """Learns from about ``sample_rows`` of the labelled rows, chosen by a hash of their texts.
+    """Learns every language that labels a text with letters, however rare it is.
 
-    Rows without text or label are left out.  The driver receives at most one
-    count per language and feature.
+    A language with up to about ``texts_per_language`` different texts is learned
+    from all of them, a larger one from about so many, chosen by a hash.  Copies
+    of a chosen text all count.  Rows without letters or label are left out.  The
+    driver receives at most one count per language and feature.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("lang")).dropna()
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    rows = rows.filter(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    counted = (rows.mapInArrow(_counts, "lang string, feature long, n long").groupBy("lang", "feature")
+    rows = (labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("lang")).dropna()
+            .filter(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(_DRAWS))))
+    found = rows.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("least")).collect()
+    # The least draw is always chosen, so no language is left without a text.
+    last = [(r.lang, max(r.least, _DRAWS * texts_per_language // max(r.texts, texts_per_language))) for r in found]
+    limits = labelled.sparkSession.createDataFrame(last, "lang string, last long")
+    chosen = rows.join(F.broadcast(limits), "lang").filter("draw <= last").select("text", "lang")
+    counted = (chosen.mapInArrow(_counts, "lang string, feature long, n long").groupBy("lang", "feature")
                .agg(F.sum("n").alias("n")).toArrow())
     names = counted["lang"].to_pylist()
     languages = sorted(set(names)) or [UNDETERMINED]
@@ -119,8 +126,9 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 20_000, text_column: s
     counts = np.zeros((FEATURES + len(_NAMES), len(languages)))
     counts[counted["feature"].to_numpy(), [order[name] for name in names]] = counted["n"].to_numpy()
     triples, scripts = counts[:FEATURES] + 0.5, counts[FEATURES:]
-    return LanguageModel(languages, np.log(triples / triples.sum(axis=0)).astype(np.float32),
-                         scripts > 0.01 * scripts.sum(axis=0), int(triples.sum(axis=0).argmax()))
+    labels = {r.lang: r.n for r in found}
+    return LanguageModel(languages, np.log(triples / triples.sum(axis=0)).astype(np.float32), scripts > 0.01 * scripts.sum(axis=0),
+                         max(range(len(languages)), key=lambda place: labels.get(languages[place], 0)))
 
 
 def score_words(words: Words, model: LanguageModel) -> np.ndarray:

@@ -189,6 +189,16 @@ def test_documents_of_a_single_language_stay(spark):
     assert sorted(r.doc_id for r in keep_known_languages(spark, corpus, "").collect()) == list(range(20))
 
 
+def test_rare_languages_are_learned_from_any_number_of_rows(spark):
+    # Invented languages: one text in the second, one of only copies, and texts without letters.
+    labelled = spark.createDataFrame([(" ".join(words(i, 5)), "aa") for i in range(2000)] + [("где жид", "bb")] + [("αβγ δεζ", "cc")] * 50
+                                     + [(f"{i}", "dd") for i in range(50)] + [("כלב", "dd")], "text string, lang string")
+    model = fit_languages(labelled, 10)
+    assert model.languages == ["aa", "bb", "cc", "dd"] and model.languages[model.commonest] == "aa"
+    got = identify_languages(labelled.filter("lang <> 'aa' AND text RLIKE '[^0-9]'"), model)
+    assert got.filter("lang_pred = row.lang AND score = 1").count() == 52
+
+
 def test_top_inner_products_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = [(int(i), [int(x) for x in draw.integers(-20, 20, 8) * (1 + i % 5)]) for i in range(300)]
