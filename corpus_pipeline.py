@@ -15,7 +15,7 @@ from ledgerrisk.llm.queries import pack_documents
 from ledgerrisk.llm.repeated_passages import remove_repeated_passages
 from ledgerrisk.llm.storage import stored
 
-#: A document stays if this share of its letters is in one known language.
+#: A document stays if this share of its letters is in known languages.
 LANGUAGE_SHARE = 0.3
 
 
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     found = identify_languages(docs, model).filter(F.size("spans") > 0)
     if model.languages == [UNDETERMINED]:
         return found.select("row.*")
-    return found.filter(F.col("score") >= LANGUAGE_SHARE).select(
+    return found.filter(F.col("known") >= LANGUAGE_SHARE).select(
         *(F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 

@@ -199,18 +199,18 @@ def _label(model: LanguageModel, penalty: float) -> Callable[[Iterator[pa.Record
             offsets = np.searchsorted(text[opening], np.arange(len(texts) + 1))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), names.take(pa.array(best, mask=letters == 0)).fill_null(UNDETERMINED),
-                pa.array(shares.max(axis=1) / np.maximum(letters, 1)),
-                pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)], ["row", "lang_pred", "score", "spans"])
+                pa.array(shares.max(axis=1) / np.maximum(letters, 1)), pa.array(shares.sum(axis=1) / np.maximum(letters, 1)),
+                pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)], ["row", "lang_pred", "score", "known", "spans"])
     return run
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 20.0, text_column: str = "text") -> DataFrame:
-    """``docs`` as the struct ``row``, with lang_pred, score and spans.
+    """``docs`` as the struct ``row``, with lang_pred, score, known and spans.
 
     ``spans`` lists stretches of one language: start and end in characters, and
     lang.  ``lang_pred`` is the language of most letters and ``score`` its share
-    of all letters, from 0 to 1.  A null text or one without letters is ``und``
-    with score 0 and no spans.  A model that has
+    of all letters, from 0 to 1.  ``known`` is the share of all known languages
+    together.  A null text or one without letters is ``und`` with score 0 and no spans.  A model that has
     seen no labelled text calls every text ``und``.  A
     text in a script that no known language uses gets the commonest language
     with score 0.  Only the text decides.
@@ -218,5 +218,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_column).alias("text"))
     span = StructType().add("start", LongType()).add("end", LongType()).add("lang", StringType())
     schema = (StructType().add("row", rows.schema["row"].dataType).add("lang_pred", StringType())
-              .add("score", DoubleType()).add("spans", ArrayType(span)))
+              .add("score", DoubleType()).add("known", DoubleType()).add("spans", ArrayType(span)))
     return rows.mapInArrow(_label(model, penalty), schema)

@@ -199,6 +199,14 @@ def test_rare_languages_are_learned_from_any_number_of_rows(spark):
     assert got.filter("lang_pred = row.lang AND score = 1").count() == 52
 
 
+def test_documents_in_many_known_languages_stay(spark):
+    # Made-up texts; the last holds equal parts of all four languages.
+    parts = ["abcd efgh ", "абвг дежз ", "αβγδ εζηθ ", "אבגד הוזח "]
+    corpus = spark.createDataFrame([(i, part * 20, f"l{i}") for i, part in enumerate(parts)] + [(4, "".join(p * 20 for p in parts), None)],
+                                   "doc_id long, text string, lang string")
+    assert keep_known_languages(spark, corpus, "").count() == 5
+
+
 def test_top_inner_products_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = [(int(i), [int(x) for x in draw.integers(-20, 20, 8) * (1 + i % 5)]) for i in range(300)]
