@@ -137,7 +137,7 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for key, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             values = np.frombuffer(shingles.as_buffer(), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(np.full(len(values), key))], ["shingle", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(np.full(len(values), key))], ["shingle", "text"])
 
 
 def _possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -145,17 +145,18 @@ def _possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
     A shingle that no other member has cannot be shared.  So two texts share at
     most the smaller number of their other shingles, which rules out nearly
-    all pairs in a large family of loosely similar texts.
+    all pairs in a large family of loosely similar texts.  An id with several
+    texts has the loosest limits of those that can have a link.
     """
     ids = members.select("id").distinct()
-    sets = sets.join(ids, "id", "left_semi")
-    lonely = (sets.mapInArrow(_shingle_rows, "shingle long, id long").groupBy("shingle")
-              .agg(F.count("*").alias("texts"), F.min("id").alias("id")).filter("texts = 1")
-              .groupBy("id").agg(F.count("*").alias("own_shingles")))
-    size = F.length("shingles") / 8
-    limits = (sets.groupBy("id").agg(F.min(size).alias("size"), F.max(size).alias("most")).join(lonely, "id", "left")
-              .select("id", "size", (F.col("most") - F.coalesce("own_shingles", F.lit(0))).alias("shareable"))
-              .filter((100 + percent) * F.col("shareable") >= percent * F.col("size")))
+    texts = sets.join(ids, "id", "left_semi").withColumn("text", F.xxhash64("id", "shingles"))
+    lonely = (texts.select("text", "shingles").mapInArrow(_shingle_rows, "shingle long, text long").groupBy("shingle")
+              .agg(F.count("*").alias("texts"), F.min("text").alias("text")).filter("texts = 1")
+              .groupBy("text").agg(F.count("*").alias("own_shingles")))
+    limits = (texts.select("id", "text", (F.length("shingles") / 8).alias("size")).join(lonely, "text", "left")
+              .withColumn("shareable", F.col("size") - F.coalesce("own_shingles", F.lit(0)))
+              .filter((100 + percent) * F.col("shareable") >= percent * F.col("size"))
+              .groupBy("id").agg(F.min("size").alias("size"), F.max("shareable").alias("shareable")))
     shared_keys = members.groupBy("id").agg(F.collect_set("key").alias("keys"))  # at most one per index
     members = materialize(members.join(limits, "id").join(shared_keys, "id"))
     strangers = members.filter("own <> main")

@@ -95,6 +95,14 @@ def test_near_duplicates_link_like_brute_force(docs, rows, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_of_an_id_with_several_texts(spark):
+    # Made-up texts: 11 is close to the first text of 10 but is compared with 5 first, which is only loosely similar.
+    base = words(1, 100)
+    texts = [(5, base[:85] + words(2, 15)), (10, base), (10, words(3, 80)), (11, base[:98] + words(4, 2))]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(frame).collect()} == {5: 5, 10: 10, 11: 10}
+
+
 def test_repeated_passages_go_from_later_documents(docs, rows, nothing):
     first = {}
     for key, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
