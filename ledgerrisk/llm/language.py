@@ -91,7 +91,7 @@ class LanguageModel:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, text=0):
         texts, languages = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), object)
         for language in dict.fromkeys(languages):
             words = read_words([t for t, own in zip(texts, languages, strict=True) if own == language])
