@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerrisk.config import run_dir
-from ledgerrisk.llm import (exact_duplicates, language, near_duplicates, packing, repeated_passages, sentencepiece_codec, token_files,
-                            vector_search)
+from ledgerrisk.llm import (alignment, exact_duplicates, language, near_duplicates, packing, repeated_passages, sentencepiece_codec,
+                            token_counts, token_files, vector_search)
 from ledgerrisk.llm.storage import stored
 
 
@@ -93,3 +93,17 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document the one of equal text that stays, and how many share the text."""
     return exact_duplicates.exact_duplicates(_table(spark, source_dir, "documents"))
+
+
+def shared_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    aligned = alignment.align_tokenizers(_table(spark, source_dir, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"),
+                                         _tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
+    return aligned.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:
+    """The tokens of every document, and whether they are more than ``limit``."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, _tokenizer(tokenizer_dir, "byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -20,11 +20,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
-from ledgerrisk.llm.segments import SegmentEncoder, before_spaces, slices
+from ledgerrisk.llm.segments import SegmentEncoder, before_spaces, nowhere, slices
 
 MARK = "▁"
+_SLICE = 1 << 20  # both libraries return Python lists, many times larger than their texts
 UNIGRAM, BPE = 1, 2
 #: Kinds of pieces in the model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -108,12 +109,16 @@ class SentencePieceCodec:
         self.model, self.threads = parse_model(data), threads
         model = self.model
         unknown = next((place for place, piece in enumerate(model.pieces) if piece[2] == UNKNOWN), None)
+        # Control and unused pieces keep their ids but match no text: encoded text has markers instead of spaces.
+        names = [piece if kind not in (CONTROL, UNUSED) else f" {place}" for place, (piece, _, kind) in enumerate(model.pieces)]
         if model.kind == BPE:
-            core = models.BPE({p: i for i, (p, *_) in enumerate(model.pieces)}, _merges(model), fuse_unk=True,
-                              unk_token=model.pieces[unknown][0] if unknown is not None else None, byte_fallback=model.byte_fallback)
+            core = models.BPE({name: place for place, name in enumerate(names)}, _merges(model), fuse_unk=True,
+                              unk_token=names[unknown] if unknown is not None else None, byte_fallback=model.byte_fallback)
         else:
-            core = models.Unigram([(p, s) for p, s, _ in model.pieces], unknown, model.byte_fallback)
+            core = models.Unigram([(name, score) for name, (_, score, _) in zip(names, model.pieces)], unknown, model.byte_fallback)
         self.tokenizer = Tokenizer(core)
+        # User-defined pieces are found before anything else.
+        self.tokenizer.add_tokens([AddedToken(piece, normalized=True) for piece, _, kind in model.pieces if kind == USER_DEFINED])
         self.tokenizer.normalizer = normalizers.Replace(" ", MARK)
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
         steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
@@ -122,8 +127,15 @@ class SentencePieceCodec:
         self._clean = normalizers.Sequence(steps).normalize_str if steps else None
         # Words can be encoded apart if no piece reaches over the start of a run of spaces.
         apart = model.byte_fallback and not any(MARK in piece.lstrip(MARK) for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED))
-        self._segments = SegmentEncoder(lambda words: [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)],
-                                        before_spaces if apart else lambda data: np.empty(0, np.int64))
+        self._segments = SegmentEncoder(self._encode_segments, before_spaces if apart else nowhere)
+
+    def _encode_segments(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+        return np.concatenate(coded), np.fromiter(map(len, coded), np.int64, len(coded))
+
+    def forget(self) -> None:
+        """Empties the cache of encoded words."""
+        self._segments.forget()
 
     def normalize(self, text: str | None) -> str:
         """The text that is encoded, with spaces instead of markers."""
@@ -152,7 +164,7 @@ def _original(data: bytes) -> sentencepiece.SentencePieceProcessor:
 
 def _encode(data: bytes, threads: int, verify: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids, starts = codec(data, threads).encode(texts)
             rows = [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts[:-1], starts[1:])]
@@ -162,12 +174,13 @@ def _encode(data: bytes, threads: int, verify: bool) -> Callable[[Iterator[pa.Re
                           for own, row in zip(_original(data).encode(texts, num_threads=threads), rows, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(starts)), pa.array(rows, pa.binary()),
                                               pa.array(parity, pa.bool_())], ["doc_id", "n_tokens", "ids", "parity"])
+        codec(data, threads).forget()
     return run
 
 
 def _decode(data: bytes, threads: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE):
             parts = [x or b"" for x in batch.column(1).to_pylist()]
             starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in parts])]).astype(np.int64)
             texts = codec(data, threads).decode(np.frombuffer(b"".join(parts), "<u4"), starts)

@@ -124,7 +124,6 @@ def test_repeated_passages_go_from_later_documents(docs, rows, nothing):
 def test_token_files_hold_every_text(spark, docs, rows, nothing, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     write_token_files(docs, f"{tmp_path}/corpus", path, end_id=2)
     got = sorted(read_token_files(spark, f"{tmp_path}/corpus").collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == sorted((k for k, _ in rows), key=lambda k: -1 if k is None else k)
@@ -139,7 +138,6 @@ def test_packing_places_every_piece_once(docs, rows, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = stored(packing.token_pieces(docs, path, capacity=512), "pieces")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     lengths = Counter((key, len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1) for key, text in rows)
     whole = Counter((r.doc_id, r.start + r.length) for r in pieces.collect() if r.length < 512 or (r.start + r.length) % 512 == 0)
     assert all(whole[k] >= n for k, n in lengths.items())
