@@ -28,15 +28,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from ledgerrisk.config import run_dir
 from ledgerrisk.llm.segments import SegmentEncoder, before_spaces, encoder, nowhere, read_tokenizer, slices
 from ledgerrisk.llm.sentencepiece_codec import BYTE, MARK, NORMAL, USER_DEFINED, parse_model, read_model
 from ledgerrisk.llm.storage import stored
 
 FREQUENT = 1 << 19
-_SLICE = 2 << 20
+_SLICE = 1 << 19  # tokens take about a hundred times the memory of their text
 _ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, place long, "
-            "links array<long>, weights array<long>, kind string")
+            "links array<long>, weights array<long>, held array<struct<link: long, documents: long>>")
 
 
 @dataclass
@@ -178,16 +177,18 @@ def _align(definition: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch]]
             links = links.take(pa.array(order))
             first = np.searchsorted(links["document"].to_numpy(), np.arange(len(batch) + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(first, links[c].combine_chunks().cast(pa.int64())) for c in ("link", "weight")]
-            names = ["row", *columns, "place", "links", "weights", "kind"]
+            names = ["row", *columns, "place", "links", "weights", "held"]
+            counts = pa.list_(pa.struct({"link": pa.int64(), "documents": pa.int64()}))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns.values()), pa.array(place + np.arange(len(batch))),
-                                              *lists, pa.array(["document"] * len(batch))], names)
+                                              *lists, pa.nulls(len(batch), counts)], names)
             place += len(batch)
             # How many of these documents hold each link: one row for the slice.
             held = links.group_by("link", use_threads=False).aggregate([([], "count_all")])
+            held = pa.StructArray.from_arrays([column.combine_chunks() for column in held.columns], ["link", "documents"])
             yield pa.RecordBatch.from_arrays([
-                pa.nulls(1, batch.column(0).type), *(pa.array([None], pa.array(values).type) for values in columns.values()), pa.nulls(1, pa.int64()),
-                pa.array([held["link"].to_numpy()], pa.list_(pa.int64())), pa.array([held["count_all"].to_numpy()], pa.list_(pa.int64())),
-                pa.array(["counts"])], names)
+                pa.nulls(1, batch.column(0).type), *(pa.nulls(1, pa.array(values).type) for values in columns.values()),
+                pa.nulls(1, pa.int64()), *(pa.nulls(1, column.type) for column in lists),
+                pa.ListArray.from_arrays([0, len(held)], held)], names)
         a.encode.forget()
         b.encode.forget()
     return run
@@ -216,7 +217,7 @@ def _look_up(table: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 def _pair_counts(counts: DataFrame) -> DataFrame:
     """For each link: documents that hold it, and whether no other link of its first id is in more."""
-    summed = counts.select(F.inline(F.arrays_zip("links", "weights"))).groupBy(F.col("links").alias("link")).agg(F.sum("weights").alias("documents"))
+    summed = counts.select(F.inline("held")).groupBy("link").agg(F.sum("documents").alias("documents"))
     highest = F.max("documents").over(Window.partitionBy(F.shiftright("link", 32)))
     return stored(summed.withColumn("best", F.col("documents") == highest), "link-counts")
 
@@ -234,7 +235,7 @@ def _frequent(pairs: DataFrame, most: int) -> int:
 
 
 def align_tokenizers(docs: DataFrame, byte_level: str, sentencepiece_model: str, frequent: int = FREQUENT, text_column: str = "text") -> DataFrame:
-    """``docs`` as the struct ``row`` with what its tokens under two tokenizers share.
+    """The columns of ``docs`` but the text as the struct ``row``, with what its tokens under two tokenizers share.
 
     ``byte_level`` is a tokenizers file of a byte-level BPE, which encodes a
     space and the text; ``sentencepiece_model`` is a model file that adds that
@@ -248,19 +249,16 @@ def align_tokenizers(docs: DataFrame, byte_level: str, sentencepiece_model: str,
     empty digest.  Repeated rows are documents of their own.  An empty table
     gives an empty result.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_column).alias("text"))
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != text_column)).alias("row"), F.col(text_column).alias("text"))
     schema = StructType().add("row", rows.schema["row"].dataType)
     aligned = rows.mapInArrow(_align(read_tokenizer(byte_level), read_model(sentencepiece_model)),
                               StructType([*schema.fields, *StructType.fromDDL(_ALIGNED).fields]))
-    folder = run_dir(spark, "token-links")
-    aligned.write.partitionBy("kind").parquet(folder)
-    aligned = spark.read.schema(aligned.schema).parquet(folder)
+    aligned = stored(aligned, "token-links")
 
-    pairs = _pair_counts(aligned.filter("kind = 'counts'"))
+    pairs = _pair_counts(aligned.filter("held IS NOT NULL"))
     least = _frequent(pairs, frequent)
     table = pairs.filter(F.col("documents") >= least).toArrow().sort_by("link")
-    of_document = aligned.filter("kind = 'document'")
+    of_document = aligned.filter("place IS NOT NULL")
     numbers = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
     whole = of_document.select(F.struct("row", *numbers, "place").alias("row"), "links", "weights")
     schema = (StructType().add("row", whole.schema["row"].dataType).add("n_best", LongType()).add("count_sum", LongType())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
-from ledgerrisk.llm.segments import slices
+from ledgerrisk.llm.segments import beside_text, slices
 
 UNDETERMINED = "und"
 FEATURES = 1 << 15
@@ -166,11 +166,11 @@ def viterbi(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray
     return labels
 
 
-def _label(model: LanguageModel, penalty: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _label(model: LanguageModel, penalty: float, text_column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = pa.array(model.languages, pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(beside_text(batches, text_column)):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             parts, first, size = [], 0, 0
             for place, text in enumerate(texts):
@@ -215,8 +215,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     text in a script that no known language uses gets the commonest language
     with score 0.  Only the text decides.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_column).alias("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
     span = StructType().add("start", LongType()).add("end", LongType()).add("lang", StringType())
     schema = (StructType().add("row", rows.schema["row"].dataType).add("lang_pred", StringType())
               .add("score", DoubleType()).add("known", DoubleType()).add("spans", ArrayType(span)))
-    return rows.mapInArrow(_label(model, penalty), schema)
+    return rows.mapInArrow(_label(model, penalty, text_column), schema)

@@ -97,7 +97,7 @@ def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def shared_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
-    aligned = alignment.align_tokenizers(_table(spark, source_dir, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"),
+    aligned = alignment.align_tokenizers(_table(spark, source_dir, "documents").select("doc_id", "text"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"),
                                          _tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
     return aligned.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

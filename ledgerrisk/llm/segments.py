@@ -161,6 +161,12 @@ def slices(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = SLICE_B
             start = end
 
 
+def beside_text(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches of one struct column as (struct, its text), so that Spark sends each text once."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(0).field(column)], ["row", "text"])
+
+
 _ENCODERS: dict[tuple[str, bool], SegmentEncoder] = {}
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from ledgerrisk.llm.segments import encoder, read_tokenizer, slices
+from ledgerrisk.llm.segments import beside_text, encoder, read_tokenizer, slices
 
 FREQUENT = 1 << 16
 CACHE_ENTRIES = 400_000
@@ -47,7 +47,7 @@ def _reports(definition: str, frequent: int) -> Batches:
 def frequent_pre_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT, text_column: str = "text") -> pa.Table:
     """At most ``frequent`` pre-tokens (bytes) with their lengths in tokens."""
     definition = read_tokenizer(tokenizer)
-    reports = (docs.select(F.col(text_column).cast("string").alias("text")).mapInArrow(_reports(definition, frequent), "pre_token binary, n long")
+    reports = (docs.select(F.col(text_column).alias("text")).mapInArrow(_reports(definition, frequent), "pre_token binary, n long")
                .groupBy("pre_token").agg(F.sum("n").alias("n")).persist())
     total = reports.filter("pre_token IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     table = reports.filter(F.col("pre_token").isNotNull() & (F.col("n") * frequent >= total)).select("pre_token").toArrow()
@@ -63,12 +63,12 @@ def _lengths(own, pre_tokens: list[bytes]) -> np.ndarray:
     return lengths
 
 
-def _count(definition: str, table: pa.Table) -> Batches:
+def _count(definition: str, table: pa.Table, text_column: str) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, cache = encoder(definition), {}
         frequent = table["pre_token"].combine_chunks().cast(pa.large_binary())
         frequent_lengths = table["length"].to_numpy()
-        for batch in slices(batches):
+        for batch in slices(beside_text(batches, text_column)):
             cut = own.cut(batch.column(1))
             place = pc.index_in(cut.distinct, frequent).fill_null(-1).to_numpy(zero_copy_only=False)
             lengths = np.zeros(len(place), np.int64)
@@ -95,7 +95,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT, text
     n_bytes or n_tokens are replaced.  An empty table gives an empty result.
     """
     table = frequent_pre_tokens(docs, tokenizer, frequent, text_column)
-    kept = [c for c in docs.columns if c not in ("n_bytes", "n_tokens")]
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col(text_column).cast("string").alias("text"))
+    rows = docs.select(F.struct(*(c for c in docs.columns if c not in ("n_bytes", "n_tokens"))).alias("row"))
     schema = StructType().add("row", rows.schema["row"].dataType).add("n_bytes", LongType()).add("n_tokens", LongType())
-    return rows.mapInArrow(_count(read_tokenizer(tokenizer), table), schema).select("row.*", "n_bytes", "n_tokens")
+    return rows.mapInArrow(_count(read_tokenizer(tokenizer), table, text_column), schema).select("row.*", "n_bytes", "n_tokens")
