@@ -86,20 +86,20 @@ def horizon_label(snapshots: DataFrame, events: DataFrame, horizon: int = 180,
     """1 if an outcome falls in (d, min(d + horizon, observed_through)]; else 0 if the horizon is fully
     observed; else NULL.
 
-    Outcomes are pre-reduced to their first date after each snapshot by an
-    equi-join on account, so the only work per snapshot is one lookup of
-    the account's outcome dates.
+    An as-of join: snapshots and outcomes of an account are merged by date,
+    and a running value from the latest date backwards gives each snapshot
+    the next outcome after it.  No table is larger than both together.
     """
     from ledgerrisk.operators.profile import as_date
 
     through = F.lit(as_date(observed_through))
     snaps = snapshots.select("account_id", "process_date").distinct()
-    outcomes = outcome_dates(events)
-    hit = (snaps.join(outcomes, "account_id")
-           .where((F.col("event_date") > F.col("process_date"))
-                  & (F.col("event_date") <= F.least(F.date_add("process_date", horizon), through)))
-           .select("account_id", "process_date").distinct().withColumn("_hit", F.lit(1)))
-    full = F.date_add(F.col("process_date"), horizon) <= through
-    return (snaps.join(hit, ["account_id", "process_date"], "left")
-            .select("account_id", "process_date",
-                    F.when(F.col("_hit") == 1, F.lit(1)).when(full, F.lit(0)).alias(out)))
+    merged = snaps.select("account_id", F.col("process_date").alias("_date"), F.lit(None).cast("date").alias("_outcome")).unionByName(
+        outcome_dates(events).select("account_id", F.col("event_date").alias("_date"), F.col("event_date").alias("_outcome")))
+    # On one date the snapshot comes first, so its own day's outcome is not ahead of it.
+    later = (Window.partitionBy("account_id").orderBy(F.desc("_date"), F.asc_nulls_first("_outcome"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    following = merged.withColumn("_next", F.last("_outcome", ignorenulls=True).over(later)).where(F.col("_outcome").isNull())
+    hit = F.col("_next") <= F.least(F.date_add("_date", horizon), through)
+    full = F.date_add("_date", horizon) <= through
+    return following.select("account_id", F.col("_date").alias("process_date"), F.when(hit, F.lit(1)).when(full, F.lit(0)).alias(out))

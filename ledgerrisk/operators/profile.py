@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerrisk.config import materialize
@@ -70,61 +70,54 @@ def low_activity_flag(count: Column, max_txns: int = 2) -> Column:
     return F.when(count <= max_txns, F.lit(1)).otherwise(F.lit(0))
 
 
-def _as_of_column(as_of) -> Column:
-    return as_of if isinstance(as_of, Column) else F.lit(as_date(as_of))
-
-
-def high_value_counts(rows: DataFrame, stats: DataFrame, keys: list[str], multiple: int = 2) -> DataFrame:
+def high_value_counts(rows: DataFrame, stats: DataFrame, keys: list[str], multiple: int = 2, weight: str | None = None) -> DataFrame:
     """Per key, the rows whose amount is at least ``multiple`` times the key's mean.
 
     ``amount >= multiple * S / n`` is tested as ``amount * n >= multiple * S``
     in exact decimals.  Rows first collapse to one per key and amount, which
     spreads a hot account over tasks, so only its distinct amounts meet its
-    totals in the join.
+    totals in the join.  ``weight`` names a column with the number of
+    transactions that a row stands for.
     """
-    amounts = rows.groupBy(*keys, "amount").agg(F.count(F.lit(1)).alias("_rows"))
+    amounts = rows.groupBy(*keys, "amount").agg(F.sum(weight or F.lit(1)).alias("_rows"))
     joined = amounts.join(stats.select(*keys, "_spend", "_n"), keys)
     hit = F.col("amount") * F.col("_n").cast("decimal(20,0)") >= F.col("_spend") * F.lit(multiple)
     return joined.where(hit).groupBy(*keys).agg(F.sum("_rows").alias("_high"))
 
 
-def account_profile(rows: DataFrame, as_of=None, keys: list[str] | None = None, as_of_col: str | None = None,
-                    days: int = 30, max_txns: int = 2, share: bool = False) -> DataFrame:
-    """The gold profile: one row per key over rows already restricted to the window.
+def _profile_columns(as_of: Column, max_txns: int = 2) -> list[Column]:
+    """The gold columns from an account's totals: _spend, _n, _last and _high, which is NULL for no high-value row."""
+    spend, n = F.col("_spend").cast("double"), F.col("_n")
+    return [
+        spend.alias("spend_30d"),
+        n.alias("txn_count_30d"),
+        (spend / n).alias("avg_amount_30d"),
+        F.col("spend_volatility_30d"),
+        F.col("merchant_diversity_30d"),
+        recency_days(F.col("_last"), as_of).alias("recency_days"),
+        low_activity_flag(n, max_txns).alias("low_activity_flag_30d"),
+        (F.coalesce(F.col("_high"), F.lit(0)) / n).alias("high_value_txn_ratio_30d"),
+    ]
+
+
+def account_profile(rows: DataFrame, as_of, max_txns: int = 2, share: bool = False) -> DataFrame:
+    """The gold profile: one row per account over rows already restricted to the window.
 
     ``rows`` must be silver rows (decimal amounts > 0, non-NULL accounts).
-    With ``keys=["account_id"]`` and a literal ``as_of`` this is the daily
-    gold table; with ``keys=["account_id", "process_date"]`` and
-    ``as_of_col="process_date"`` it profiles many snapshots in one pass.
     """
-    keys = keys or ["account_id"]
-    as_of_expr = F.col(as_of_col) if as_of_col else _as_of_column(as_of)
     if share:
         rows = materialize(rows)
-    stats = rows.groupBy(*keys).agg(
+    stats = rows.groupBy("account_id").agg(
         total_spend().alias("_spend"),
         txn_count().alias("_n"),
         spend_volatility().alias("spend_volatility_30d"),
         merchant_diversity().alias("merchant_diversity_30d"),
         F.max("event_time").alias("_last"),
     )
-    high = high_value_counts(rows, stats, keys)
-    spend = F.col("_spend").cast("double")
-    n = F.col("_n")
-    out = stats.join(high, keys, "left").select(
-        *keys,
-        spend.alias("spend_30d"),
-        n.alias("txn_count_30d"),
-        (spend / n).alias("avg_amount_30d"),
-        "spend_volatility_30d",
-        "merchant_diversity_30d",
-        recency_days(F.col("_last"), as_of_expr).alias("recency_days"),
-        low_activity_flag(n, max_txns).alias("low_activity_flag_30d"),
-        (F.coalesce(F.col("_high"), F.lit(0)) / n).alias("high_value_txn_ratio_30d"),
-    )
-    if as_of_col is None:
-        out = out.withColumn("process_date", as_of_expr)
-    return out
+    high = high_value_counts(rows, stats, ["account_id"])
+    as_of_expr = F.lit(as_date(as_of))
+    return stats.join(high, "account_id", "left").select(
+        "account_id", *_profile_columns(as_of_expr, max_txns), as_of_expr.alias("process_date"))
 
 
 def gold_account_risk(silver: DataFrame, as_of, days: int = 30, share: bool = True) -> DataFrame:
@@ -136,7 +129,7 @@ def gold_account_risk(silver: DataFrame, as_of, days: int = 30, share: bool = Tr
     """
     rows = silver.transform(lambda d: trailing_window(d, as_of, days)).transform(positive_amounts)
     rows = rows.where(F.col("account_id").isNotNull()).select("account_id", "amount", "merchant_id", "event_time")
-    return account_profile(rows, as_of, days=days, share=share).select(*GOLD_COLUMNS, "process_date")
+    return account_profile(rows, as_of, share=share).select(*GOLD_COLUMNS, "process_date")
 
 
 def high_value_transactions(silver: DataFrame, as_of, days: int = 30, multiple: int = 2) -> DataFrame:
@@ -172,17 +165,76 @@ def pair_with_snapshots(rows: DataFrame, dates: DataFrame, days: int = 30) -> Da
     return rows.join(window_dates(dates, days), "event_date")
 
 
+def _window_spans(numbered: DataFrame, days: int) -> DataFrame:
+    """For each event date, the number of the first process date whose window holds it and of the first after that no longer does."""
+    window = F.sequence(F.date_sub("process_date", days), F.col("process_date"))
+    return (numbered.select("number", F.explode(window).alias("event_date"))
+            .groupBy("event_date").agg(F.min("number").alias("enters"), (F.max("number") + 1).alias("leaves")))
+
+
+def _changes(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """What each account gains and loses at each process date: at most two rows for a transaction.
+
+    A transaction adds to the totals at the date it enters the windows and
+    subtracts where it leaves them.  For distinct merchants, a visit counts
+    until it leaves or the next visit to the same merchant takes over.
+    """
+    cents = (F.col("amount") * 100).cast("decimal(19,0)")
+    daily = rows.groupBy("account_id", "event_date").agg(
+        F.sum(cents).alias("cents"), F.sum(cents * cents).alias("squares"), F.count(F.lit(1)).alias("n"))
+    totals = daily.join(spans, "event_date").select("account_id", F.inline(F.array(
+        F.struct(F.col("enters").alias("number"), "cents", "squares", "n", F.lit(0).alias("merchants"), F.col("event_date").alias("last")),
+        F.struct(F.col("leaves").alias("number"), (-F.col("cents")).alias("cents"), (-F.col("squares")).alias("squares"),
+                 (-F.col("n")).alias("n"), F.lit(0).alias("merchants"), F.lit(None).cast("date").alias("last")))))
+    visits = rows.where(F.col("merchant_id").isNotNull()).select("account_id", "merchant_id", "event_date").distinct().join(spans, "event_date")
+    following = F.lead("enters").over(Window.partitionBy("account_id", "merchant_id").orderBy("event_date"))
+    visits = visits.select("account_id", "enters", F.least("leaves", following).alias("leaves"))
+    merchants = visits.select("account_id", F.inline(F.array(
+        F.struct(F.col("enters").alias("number"), F.lit(1).alias("merchants")), F.struct(F.col("leaves").alias("number"), F.lit(-1).alias("merchants")))))
+    return totals.unionByName(merchants, allowMissingColumns=True).groupBy("account_id", "number").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("cents", "squares", "n", "merchants")), F.max("last").alias("last"))
+
+
+def _sample_deviation() -> Column:
+    """Standard deviation of amounts from exact sums in cents; sums beyond 38 digits fall back to doubles."""
+    n, cents, squares = F.col("n").cast("decimal(18,0)"), F.col("cents"), F.col("squares")
+    exact = F.try_subtract(F.try_multiply(n, squares), F.try_multiply(cents, cents)).cast("double")
+    rough = F.col("n") * squares.cast("double") - cents.cast("double") * cents.cast("double")
+    spread = F.greatest(F.coalesce(exact, rough), F.lit(0.0))
+    return F.when(F.col("n") > 1, F.sqrt(spread / (F.col("n").cast("double") * (F.col("n") - 1))) / 100)
+
+
 def account_snapshots(silver: DataFrame, dates: DataFrame, days: int = 30) -> DataFrame:
-    """One gold profile per account and process date, in one aggregation over all dates.
+    """One gold profile per account and process date, for all dates in one pass.
 
-    A snapshot for date d uses only events before d + 1 day, so later
-    transactions never change it.
+    Running sums of the changes give every window's totals, so a transaction
+    is not copied to each window that holds it.  Only the high-value ratio
+    depends on each window's own mean; it is worked out for the amounts that
+    reach twice the lowest mean of their account.  A snapshot for date d uses
+    only events before d + 1 day, so later transactions never change it.
     """
     rows = positive_amounts(silver).where(F.col("account_id").isNotNull())
-    rows = materialize(rows.select("account_id", "amount", "merchant_id", "event_time", "event_date"))
+    rows = materialize(rows.select("account_id", "amount", "merchant_id", "event_date"))
+    # One row for each process date, so one task can number them.
+    numbered = materialize(dates.select("process_date", F.row_number().over(Window.orderBy("process_date")).alias("number")))
+    so_far = Window.partitionBy("account_id").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = F.lead("number").over(Window.partitionBy("account_id").orderBy("number"))
+    states = _changes(rows, _window_spans(numbered, days)).select(
+        "account_id", "number", following.alias("until"), *(F.sum(c).over(so_far).cast(kind).alias(c) for c, kind in (
+            ("cents", "decimal(38,0)"), ("squares", "decimal(38,0)"), ("n", "long"), ("merchants", "long"))), F.max("last").over(so_far).alias("last"))
+    # After its last change an account has no rows left in any window.
+    active = states.where(F.col("n") > 0).withColumn("number", F.explode(F.sequence("number", F.col("until") - 1)))
+    stats = materialize(active.join(numbered, "number").select(
+        "account_id", "process_date", (F.col("cents").cast("decimal(36,0)") / 100).cast("decimal(38,2)").alias("_spend"), F.col("n").alias("_n"),
+        _sample_deviation().alias("spend_volatility_30d"), F.col("merchants").alias("merchant_diversity_30d"), F.col("last").alias("_last")))
+
+    lowest = stats.groupBy("account_id").agg(F.min(F.col("_spend").cast("double") / F.col("_n")).alias("_lowest"))
+    # A little below the double of the mean, as the exact test follows.
+    candidates = (rows.groupBy("account_id", "event_date", "amount").agg(F.count(F.lit(1)).alias("_rows")).join(materialize(lowest), "account_id")
+                  .where(F.col("amount").cast("double") >= F.col("_lowest") * 1.999999))
     keys = ["account_id", "process_date"]
-    prof = account_profile(pair_with_snapshots(rows, dates, days), keys=keys, as_of_col="process_date", days=days)
-    return prof.select("account_id", "process_date", *[c for c in GOLD_COLUMNS if c != "account_id"])
+    high = high_value_counts(pair_with_snapshots(candidates, dates, days), stats, keys, weight="_rows")
+    return stats.join(high, keys, "left").select(*keys, *_profile_columns(F.col("process_date")))
 
 
 def last_event_before(silver: DataFrame, as_of) -> DataFrame:
