@@ -2,26 +2,26 @@
 
 The fit minimises  sum(logloss) + ||w||^2 / (2C)  with an unpenalised
 intercept on raw, unscaled features.  It is solved by Newton's method where
-every iteration is one grouped aggregation over the training rows: each
-group (a whole table, or one snapshot date) yields its gradient and its
-small Hessian, and only those few numbers reach the driver.  Many fits, one
-per group, therefore share each pass over the data.
+every iteration is one aggregation over the training rows, which yields the
+gradient and the small Hessian.  For many fits at once, one per group, the
+parameters of all groups are a table too: each iteration joins it to the rows,
+adds up every group's sums and solves the small systems in the tasks that hold
+them, so neither the number of groups nor their parameters pass through the
+Spark driver.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerrisk.config import checkpoint_root
+from ledgerrisk.config import materialize
 
-# Largest number of groups fitted together; their parameters are broadcast to the rows.
-MAX_GROUPS = 100_000
 # pd is kept strictly inside (0, 1): the nearest doubles to 0 and 1.
 PD_FLOOR = 5e-324
 PD_CEIL = 1.0 - 2.0 ** -53
@@ -44,157 +44,127 @@ def _logloss(z: Column, y: Column) -> Column:
     return F.greatest(z, F.lit(0.0)) - y * z + F.log1p(F.exp(-F.abs(z)))
 
 
-def fit_logistic(df: DataFrame, features: list[str], label: str, groups: list[str] | None = None,
-                 c: float = 1.0, max_iter: int = 100, tol: float = 1e-9,
-                 empty_class: str = "raise") -> pd.DataFrame:
-    """Fit one L2-penalised logistic regression per group.
-
-    Returns a pandas frame with the group columns, ``rows``, ``defaults``,
-    ``intercept`` and one column per feature.  Rows with a NULL feature or
-    label are left out.  A feature that is constant over a group's rows gets
-    weight 0.  With ``empty_class="raise"`` a one-class group is an error,
-    otherwise its coefficients are NaN.
-    """
-    groups = list(groups or [])
+def _training_rows(df: DataFrame, features: list[str], label: str, keys: list[Column]) -> DataFrame:
+    """``keys`` with the features as _x0, _x1, … and the target as _y, without rows where one is NULL."""
     if label in features:
         raise ValueError(f"target {label!r} is listed among the features")
-    spark = df.sparkSession
+    values = [F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)] + [F.col(label).cast("double").alias("_y")]
+    return materialize(df.select(*keys, *values).dropna(subset=[f"_x{j}" for j in range(len(features))] + ["_y"]))
+
+
+def _totals(k: int) -> list[Column]:
+    """Rows, defaults and each feature's root mean square, by which it is scaled; 0 becomes 1."""
+    size = [F.sqrt(F.avg(F.col(f"_x{j}") * F.col(f"_x{j}"))) for j in range(k)]
+    return [F.count(F.lit(1)).alias("rows"), F.sum("_y").cast("long").alias("defaults"),
+            F.array(*(F.when(s > 0, s).otherwise(F.lit(1.0)) for s in size)).alias("scales")]
+
+
+def _newton_sums(weights: list[Column], scales: list[Column]) -> Column:
+    """Loss, gradient and upper half of the Hessian at ``weights`` (intercept first), as one array."""
+    t = [F.lit(1.0)] + [F.col(f"_x{j}") / s for j, s in enumerate(scales)]
+    z = weights[0]
+    for w, x in zip(weights[1:], t[1:], strict=True):
+        z = z + w * x
+    p, y = sigmoid(z), F.col("_y")
+    spread = p * (F.lit(1.0) - p)
+    return F.array(F.sum(_logloss(z, y)), *(F.sum((p - y) * x) for x in t),
+                   *(F.sum(spread * t[a] * t[b]) for a in range(len(t)) for b in range(a, len(t)))).alias("sums")
+
+
+def newton_update(theta: np.ndarray, loss: np.ndarray, trial: np.ndarray, sums: np.ndarray, scales: np.ndarray,
+                  c: float, tol: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One step of many fits, a row each: accepted weights, their loss, the next trial and whether the fit is done.
+
+    ``sums`` were taken at ``trial``.  A trial that lowers the loss is accepted
+    and a full Newton step follows; any other is moved halfway back.
+    """
+    size = theta.shape[1]
+    penalty = np.concatenate([np.zeros((len(theta), 1)), 1 / (c * scales**2)], axis=1)
+    found = sums[:, 0] + 0.5 * (penalty * trial**2).sum(axis=1)
+    gradient = sums[:, 1 : 1 + size] + penalty * trial
+    hessian = np.zeros((len(theta), size, size))
+    upper = np.triu_indices(size)
+    hessian[:, upper[0], upper[1]] = hessian[:, upper[1], upper[0]] = sums[:, 1 + size :]
+    hessian[:, range(size), range(size)] += penalty
+    try:
+        step = -np.linalg.solve(hessian, gradient[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        step = -(np.linalg.pinv(hessian, hermitian=True) @ gradient[..., None])[..., 0]
+    better = found <= loss + 1e-12 * np.abs(np.where(np.isfinite(loss), loss, 0))
+    following = np.where(better[:, None], trial + step, (theta + trial) / 2)
+    theta = np.where(better[:, None], trial, theta)
+    done = np.abs(following - theta).max(axis=1) <= tol * np.maximum(1.0, np.abs(theta).max(axis=1))
+    # The last step is taken too: it is within the tolerance and lands closer still.
+    return np.where((done & better)[:, None], following, theta), np.where(better, found, loss), following, done
+
+
+def fit_logistic(df: DataFrame, features: list[str], label: str, c: float = 1.0, max_iter: int = 100, tol: float = 1e-9) -> dict[str, float]:
+    """Fits one L2-penalised logistic regression: the intercept and one weight per feature.
+
+    Rows with a NULL feature or label are left out.  A feature that is 0 in
+    every row gets weight 0.  A target with one class is an error.
+    """
+    rows = _training_rows(df, features, label, [])
+    total = rows.agg(*_totals(len(features))).first()
+    if not total["rows"] or not 0 < total["defaults"] < total["rows"]:
+        raise EmptyClassError("the target has an empty class" if total["rows"] else "no training rows")
+    scales = np.array([total["scales"]])
+    theta = trial = np.array([[np.log(total["defaults"] / (total["rows"] - total["defaults"]))] + [0.0] * len(features)])
+    loss = np.array([np.inf])
+    for _ in range(max_iter):
+        sums = rows.agg(_newton_sums([F.lit(float(w)) for w in trial[0]], [F.lit(float(s)) for s in scales[0]])).first()["sums"]
+        theta, loss, trial, done = newton_update(theta, loss, trial, np.array([sums]), scales, c, tol)
+        if done[0]:
+            break
+    return dict(zip(["intercept", *features], (theta[0] / np.append(1.0, scales)).tolist(), strict=True))
+
+
+def _advance(c: float, tol: float):
+    """Applies :func:`newton_update` to every group of a batch that has sums."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+
+            def matrix(name: str, batch: pa.RecordBatch = batch) -> np.ndarray:
+                return batch.column(name).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+
+            theta, loss, trial, done = newton_update(matrix("theta"), batch.column("loss").to_numpy(), matrix("trial"), matrix("sums"),
+                                                     matrix("scales"), c, tol)
+            lists = [pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * theta.shape[1], m.ravel()) for m in (theta, trial)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("group", "rows", "defaults", "scales")), lists[0], pa.array(loss),
+                                              lists[1], pa.array(done)], ["group", "rows", "defaults", "scales", "theta", "loss", "trial", "done"])
+    return run
+
+
+def fit_logistic_groups(df: DataFrame, features: list[str], label: str, groups: list[str], c: float = 1.0, max_iter: int = 100,
+                        tol: float = 1e-9) -> DataFrame:
+    """Fits one logistic regression per group, all groups together: one row per group.
+
+    Columns: ``groups``, rows, defaults, intercept and one weight per feature,
+    as :func:`fit_logistic` finds them; the weights of a group with one class
+    are NULL.  A NULL group value is a group.  No step holds a whole group or
+    all groups in one place, so there may be any number of either.
+    """
     k = len(features)
-    rows = df.select(*groups, *[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)],
-                     F.col(label).cast("double").alias("_y"))
-    rows = rows.dropna(subset=[f"_x{j}" for j in range(k)] + ["_y"])
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
-
-    summary = rows.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("_y").alias("defaults"),
-        *[F.sqrt(F.avg(F.col(f"_x{j}") * F.col(f"_x{j}"))).alias(f"_s{j}") for j in range(k)],
-    )
-    info = summary.limit(MAX_GROUPS + 1).toPandas()
-    if len(info) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups to fit at once")
-    if info.empty:
-        raise EmptyClassError("no training rows")
-    info["defaults"] = info["defaults"].astype(float)
-    info["rows"] = info["rows"].astype(int)
-    one_class = (info["defaults"] <= 0) | (info["defaults"] >= info["rows"])
-    if one_class.any() and empty_class == "raise":
-        raise EmptyClassError("the target has an empty class")
-    active = info[~one_class].reset_index(drop=True)
-    scales = active[[f"_s{j}" for j in range(k)]].to_numpy(dtype=float) if len(active) else np.zeros((0, k))
-    theta = np.zeros((len(active), k + 1))
-    if len(active):
-        rate = active["defaults"].to_numpy() / active["rows"].to_numpy()
-        theta[:, 0] = np.log(rate / (1 - rate))
-    used = scales > 0
-    penalty = np.where(used, 1.0 / (c * np.where(used, scales, 1.0) ** 2), 0.0)
-
-    def evaluate(th: np.ndarray):
-        if groups:
-            params = active[groups].copy()
-            params["_b"] = th[:, 0]
-            for j in range(k):
-                params[f"_w{j}"] = th[:, j + 1]
-                params[f"_sc{j}"] = np.where(used[:, j], scales[:, j], 1.0)
-            joined = rows.join(F.broadcast(spark.createDataFrame(params)), groups)
-            b_col = F.col("_b")
-            w_col = [F.col(f"_w{j}") for j in range(k)]
-            s_col = [F.col(f"_sc{j}") for j in range(k)]
-        else:
-            joined = rows
-            b_col = F.lit(float(th[0, 0]))
-            w_col = [F.lit(float(th[0, j + 1])) for j in range(k)]
-            s_col = [F.lit(float(scales[0, j]) if used[0, j] else 1.0) for j in range(k)]
-        xs = [F.col(f"_x{j}") / s_col[j] for j in range(k)]
-        z = b_col
-        for j in range(k):
-            z = z + w_col[j] * xs[j]
-        staged = joined.select(*groups, *[x.alias(f"_t{j}") for j, x in enumerate(xs)], "_y", z.alias("_z"))
-        p = sigmoid(F.col("_z"))
-        r = p - F.col("_y")
-        wt = p * (F.lit(1.0) - p)
-        t = [F.lit(1.0)] + [F.col(f"_t{j}") for j in range(k)]
-        aggs = [F.sum(_logloss(F.col("_z"), F.col("_y"))).alias("_loss")]
-        aggs += [F.sum(r * t[a]).alias(f"_g{a}") for a in range(k + 1)]
-        aggs += [F.sum(wt * t[a] * t[b]).alias(f"_h{a}_{b}") for a in range(k + 1) for b in range(a, k + 1)]
-        got = staged.groupBy(*groups).agg(*aggs).toPandas()
-        if groups:
-            got = active[groups].merge(got, on=groups, how="left")
-        loss = got["_loss"].to_numpy(dtype=float)
-        grad = np.stack([got[f"_g{a}"].to_numpy(dtype=float) for a in range(k + 1)], axis=1)
-        hess = np.zeros((len(got), k + 1, k + 1))
-        for a in range(k + 1):
-            for b in range(a, k + 1):
-                hess[:, a, b] = hess[:, b, a] = got[f"_h{a}_{b}"].to_numpy(dtype=float)
-        w = th[:, 1:]
-        loss = loss + 0.5 * np.sum(penalty * w * w, axis=1)
-        grad[:, 1:] += penalty * w
-        for j in range(k):
-            hess[:, j + 1, j + 1] += penalty[:, j]
-        return loss, grad, hess
-
-    def newton_step(grad, hess):
-        steps = np.zeros_like(grad)
-        for i in range(len(grad)):
-            keep = np.concatenate([[True], used[i]])
-            h = hess[i][np.ix_(keep, keep)]
-            g = grad[i][keep]
-            try:
-                d = -np.linalg.solve(h, g)
-            except np.linalg.LinAlgError:
-                d = -np.linalg.lstsq(h, g, rcond=None)[0]
-            steps[i, keep] = d
-        return steps
-
-    if len(active):
-        loss, grad, hess = evaluate(theta)
-        for _ in range(max_iter):
-            step = newton_step(grad, hess)
-            if np.all(np.max(np.abs(step), axis=1) <= tol * np.maximum(1.0, np.max(np.abs(theta), axis=1))):
-                theta = theta + step
-                break
-            scale = np.ones(len(active))
-            accepted = False
-            for _ in range(30):
-                trial = theta + step * scale[:, None]
-                t_loss, t_grad, t_hess = evaluate(trial)
-                worse = t_loss > loss + 1e-12 * np.abs(loss)
-                if not worse.any():
-                    accepted = True
-                    break
-                scale = np.where(worse, scale / 2, scale)
-                if np.all(scale[worse] < 1e-10):
-                    break
-            move = np.max(np.abs(trial - theta), axis=1)
-            theta, loss, grad, hess = trial, t_loss, t_grad, t_hess
-            if accepted and np.all(move <= tol * np.maximum(1.0, np.max(np.abs(theta), axis=1))):
-                break
-    coef = np.full((len(info), k + 1), np.nan)
-    if len(active):
-        raw = theta.copy()
-        raw[:, 1:] = np.where(used, theta[:, 1:] / np.where(used, scales, 1.0), 0.0)
-        coef[np.flatnonzero(~one_class.to_numpy())] = raw
-    out = info[groups + ["rows"]].copy()
-    out["defaults"] = info["defaults"].astype(int)
-    out["intercept"] = coef[:, 0]
-    for j, f in enumerate(features):
-        out[f] = coef[:, j + 1]
-    return out
-
-
-def coefficient_rows(spark: SparkSession, fit: pd.DataFrame, features: list[str],
-                     groups: list[str] | None = None, term: str = "term", value: str = "coefficient") -> DataFrame:
-    """Long form of fitted coefficients: one row per group and term (intercept first)."""
-    groups = list(groups or [])
-    records = []
-    for _, r in fit.iterrows():
-        for t in ["intercept"] + list(features):
-            v = float(r[t])
-            records.append({**{g: r[g] for g in groups}, term: t, value: None if math.isnan(v) else v,
-                            "rows": int(r["rows"]), "defaults": int(r["defaults"])})
-    pdf = pd.DataFrame.from_records(records)
-    # pandas turns a missing coefficient into NaN; it is NULL in the result.
-    return spark.createDataFrame(pdf).withColumn(value, F.when(~F.isnan(value), F.col(value))) if len(pdf) else None
+    rows = _training_rows(df, features, label, [F.struct(*groups).alias("group")])
+    start = F.array(F.log(F.col("defaults") / (F.col("rows") - F.col("defaults"))), *[F.lit(0.0)] * k)
+    totals = materialize(rows.groupBy("group").agg(*_totals(k)))
+    two_classes = (F.col("defaults") > 0) & (F.col("defaults") < F.col("rows"))
+    state = materialize(totals.where(two_classes).select(
+        "*", start.alias("theta"), F.lit(float("inf")).alias("loss"), start.alias("trial"), F.lit(False).alias("done")))
+    finished = state.where("done")
+    for _ in range(max_iter):
+        if state.isEmpty():
+            break
+        points = state.select("group", "trial", F.col("scales").alias("by"))
+        sums = rows.join(points, "group").groupBy("group").agg(
+            _newton_sums([F.col("trial")[j] for j in range(k + 1)], [F.col("by")[j] for j in range(k)]))
+        after = materialize(state.join(sums, "group").mapInArrow(_advance(c, tol), state.schema))
+        finished, state = finished.union(after.where("done")), after.where(~F.col("done"))
+    fitted = finished.union(state).select("group", *(
+        (F.col("theta")[j] / (F.col("scales")[j - 1] if j else F.lit(1.0))).alias(name) for j, name in enumerate(["intercept", *features])))
+    return totals.join(fitted, "group", "left").select("group.*", "rows", "defaults", "intercept", *features)
 
 
 def linear_score(coefficients: dict[str, float], columns: set[str]) -> Column:

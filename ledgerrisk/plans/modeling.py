@@ -14,7 +14,7 @@ from ledgerrisk.functions import keyed_uniform
 from ledgerrisk.operators.checks import QualityGateError, check_model_sanity, pd_score_validation
 from ledgerrisk.operators.labels import SEED, stratified_split
 from ledgerrisk.operators.metrics import auc_ks
-from ledgerrisk.operators.model import coefficient_rows, explain_scores, fit_logistic, score_pd, score_with_models
+from ledgerrisk.operators.model import EmptyClassError, explain_scores, fit_logistic, fit_logistic_groups, score_pd, score_with_models
 from ledgerrisk.plans.accounts import AS_OF, pd_training_dataset, simulated_default_flag
 from ledgerrisk.operators.profile import as_date
 from ledgerrisk.plans.common import output_dir, start, write_layer
@@ -26,16 +26,6 @@ TARGET = "observed_default_flag"
 HORIZON_TARGET = "default_within_180d"
 
 
-def _coefficients(fit: pd.DataFrame, i: int = 0) -> dict[str, float]:
-    row = fit.iloc[i]
-    return {"intercept": float(row["intercept"]), **{f: float(row[f]) for f in MODEL_FEATURES}}
-
-
-def _terms(fit: pd.DataFrame) -> list[tuple[str, float]]:
-    coefs = _coefficients(fit)
-    return [("intercept", coefs["intercept"])] + [(f, coefs[f]) for f in MODEL_FEATURES]
-
-
 def _none_if_nan(v):
     return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
 
@@ -44,7 +34,7 @@ def pd_model_fit_full(spark: SparkSession, source_dir: str, as_of=AS_OF) -> Data
     """Coefficients and intercept of the model fitted on all training rows."""
     fit = fit_logistic(simulated_default_flag(spark, source_dir, as_of), MODEL_FEATURES, TARGET)
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType())])
-    return spark.createDataFrame(_terms(fit), schema)
+    return spark.createDataFrame(list(fit.items()), schema)
 
 
 def _split_rows(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
@@ -56,7 +46,7 @@ def _holdout(spark: SparkSession, source_dir: str, as_of):
     rows = _split_rows(spark, source_dir, as_of)
     full = fit_logistic(rows, MODEL_FEATURES, TARGET)
     train = fit_logistic(rows.where(~F.col("is_test")), MODEL_FEATURES, TARGET)
-    scored = score_pd(rows.where(F.col("is_test")), _coefficients(train), out="y_score")
+    scored = score_pd(rows.where(F.col("is_test")), train, out="y_score")
     return full, train, scored
 
 
@@ -64,7 +54,7 @@ def pd_model_train_evaluate(spark: SparkSession, source_dir: str, as_of=AS_OF) -
     """Full and 70% fits, with held-out positives, negatives, ROC-AUC and KS of the 70% fit."""
     full, train, scored = _holdout(spark, source_dir, as_of)
     m = auc_ks(scored.withColumn("_run", F.lit(1)), ["_run"], "y_score", TARGET).first()
-    rows = [("full", t, v) for t, v in _terms(full)] + [("train", t, v) for t, v in _terms(train)]
+    rows = [("full", t, v) for t, v in full.items()] + [("train", t, v) for t, v in train.items()]
     if m is None:
         counts = (0.0, 0.0, None, None)
     else:
@@ -87,10 +77,10 @@ def pd_model_horizon_fit(spark: SparkSession, source_dir: str, train_until="2025
     cut = F.lit(pd.Timestamp(train_until).date())
     fit = fit_logistic(panel.where(F.col("process_date") <= cut), MODEL_FEATURES, HORIZON_TARGET)
     oot = score_pd(panel.where(F.col("process_date") > cut).dropna(subset=MODEL_FEATURES + [HORIZON_TARGET]),
-                   _coefficients(fit), out="_pd")
+                   fit, out="_pd")
     m = auc_ks(oot.withColumn("_run", F.lit(1)), ["_run"], "_pd", HORIZON_TARGET).first()
     n_oot = oot.count()
-    rows = _terms(fit) + [
+    rows = list(fit.items()) + [
         ("oot_rows", float(n_oot)),
         ("oot_roc_auc", None if m is None else _none_if_nan(m["roc_auc"])),
         ("oot_ks", None if m is None else _none_if_nan(m["ks"])),
@@ -101,17 +91,9 @@ def pd_model_horizon_fit(spark: SparkSession, source_dir: str, train_until="2025
 
 def coefficient_stability_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """One fit per snapshot date, all dates solved together; NULL terms where a class is empty."""
-    panel = labelled_panel(spark, source_dir)
-    fit = fit_logistic(panel, MODEL_FEATURES, HORIZON_TARGET, groups=["process_date"], empty_class="null")
-    schema = T.StructType([
-        T.StructField("process_date", T.DateType()), T.StructField("term", T.StringType()),
-        T.StructField("coefficient", T.DoubleType()), T.StructField("rows", T.LongType()),
-        T.StructField("defaults", T.LongType())])
-    long = coefficient_rows(spark, fit, MODEL_FEATURES, ["process_date"])
-    if long is None:
-        return spark.createDataFrame([], schema)
-    return long.select(F.col("process_date").cast("date"), "term", F.col("coefficient").cast("double"),
-                       F.col("rows").cast("long"), F.col("defaults").cast("long"))
+    fits = fit_logistic_groups(labelled_panel(spark, source_dir), MODEL_FEATURES, HORIZON_TARGET, ["process_date"])
+    terms = F.array(*(F.struct(F.lit(t).alias("term"), F.col(t).alias("coefficient")) for t in ["intercept", *MODEL_FEATURES]))
+    return fits.select("process_date", F.inline(terms), "rows", "defaults")
 
 
 def pd_scoring_batch(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
@@ -135,13 +117,12 @@ def _holdout_quality(panel: DataFrame, share: float = 0.3) -> DataFrame:
     a model that has seen it.
     """
     held_out = keyed_uniform(SEED, "split", F.col("account_id")) < share
-    fit = fit_logistic(panel.withColumn("_held_out", held_out), MODEL_FEATURES, HORIZON_TARGET,
-                       groups=["_held_out"], empty_class="null")
-    fit = fit[~fit["_held_out"].astype(bool)]
     run = panel.sparkSession.range(1).select(F.lit(1).alias("_run"))
-    if fit.empty or fit["intercept"].isna().any():
+    try:
+        fit = fit_logistic(panel.where(~held_out), MODEL_FEATURES, HORIZON_TARGET)
+    except EmptyClassError:
         return run.select(F.lit(None).cast("double").alias("roc_auc"), F.lit(None).cast("double").alias("ks"))
-    scored = score_pd(panel.where(held_out).dropna(subset=MODEL_FEATURES), _coefficients(fit))
+    scored = score_pd(panel.where(held_out).dropna(subset=MODEL_FEATURES), fit)
     quality = auc_ks(scored.withColumn("_run", F.lit(1)), ["_run"], "pd", HORIZON_TARGET)
     return run.join(quality, "_run", "left").select("roc_auc", "ks")
 
@@ -165,12 +146,12 @@ def portfolio_pd_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF, out_
     panel = materialize(labelled_panel(spark, source_dir, observed_through=as_of, complete_only=True)
                         .select("account_id", "process_date", *MODEL_FEATURES, HORIZON_TARGET))
     fit = fit_logistic(panel, MODEL_FEATURES, HORIZON_TARGET)
-    scores = materialize(score_pd(active, _coefficients(fit)).select("account_id", day.alias("process_date"), "pd"))
+    scores = materialize(score_pd(active, fit).select("account_id", day.alias("process_date"), "pd"))
     unusable = pd_score_validation(scores, ["process_date"]).where(~F.col("passed")).first()
     if unusable is not None:
         raise QualityGateError(f"unusable scores, nothing published: {unusable.asDict()}")
 
-    terms = spark.createDataFrame([(str(as_date(as_of)), t, v) for t, v in _terms(fit)],
+    terms = spark.createDataFrame([(str(as_date(as_of)), t, v) for t, v in fit.items()],
                                   "model_id string, feature string, coefficient double")
     write_layer(terms, f"{root}/coefficients")
     write_layer(check_model_sanity(terms), f"{root}/coefficient_signs")

@@ -9,6 +9,6 @@ MODULES = [accounts, landing, refinery, snapshots, modeling, scoring, events, da
 def job(name: str):
     for m in MODULES:
         fn = getattr(m, name, None)
-        if callable(fn):
+        if callable(fn) and fn.__module__ == m.__name__:  # not an operator that the module imports
             return fn
     raise KeyError(name)

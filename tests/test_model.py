@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerrisk.operators.model import EmptyClassError, fit_logistic, sigmoid
+from ledgerrisk.operators.model import EmptyClassError, fit_logistic, fit_logistic_groups, sigmoid
 
 FEATURES = ["x1", "x2", "x3", "x4"]
 
@@ -43,7 +43,7 @@ def data(spark):
 
 def test_fit_matches_newton(spark, data):
     df, x, y, _ = data
-    fit = fit_logistic(df, FEATURES, "y").iloc[0]
+    fit = fit_logistic(df, FEATURES, "y")
     want = newton(x[:, [0, 1, 3]], y)
     assert fit["intercept"] == pytest.approx(want[0], rel=1e-6)
     assert [fit["x1"], fit["x2"], fit["x4"]] == pytest.approx(list(want[1:]), rel=1e-6)
@@ -52,11 +52,26 @@ def test_fit_matches_newton(spark, data):
 
 def test_grouped_fits_equal_separate_fits(spark, data):
     df, x, y, g = data
-    grouped = fit_logistic(df, FEATURES, "y", groups=["g"]).set_index("g")
+    one_class = df.limit(20).select(F.lit(None).cast("int").alias("g"), *FEATURES, F.lit(0).alias("y"))
+    grouped = {r.g: r for r in fit_logistic_groups(df.union(one_class), FEATURES, "y", ["g"]).collect()}
+    assert sorted(grouped, key=str) == [0, 1, 2, None]
+    assert grouped[None].intercept is None and (grouped[None]["rows"], grouped[None].defaults) == (20, 0)
     for k in range(3):
         want = newton(x[g == k][:, [0, 1, 3]], y[g == k])
-        got = grouped.loc[k]
+        got = grouped[k]
         assert [got["intercept"], got["x1"], got["x2"], got["x4"]] == pytest.approx(list(want), rel=1e-6)
+        assert got.x3 == 0.0 and got["rows"] == (g == k).sum() and got.defaults == y[g == k].sum()
+
+
+def test_many_small_groups(spark):
+    """Every group has the same eight rows, so every fit is the same."""
+    rows = [(x, float(x > 2) if x % 3 else 1.0 - (x > 2)) for x in range(8)]
+    small = spark.createDataFrame([(float(x), y) for x, y in rows], "x double, y double")
+    fits = fit_logistic_groups(spark.range(200_000).withColumnRenamed("id", "g").crossJoin(F.broadcast(small)), ["x"], "y", ["g"])
+    got = fits.agg(F.count("*").alias("n"), F.min("intercept").alias("a"), F.max("intercept").alias("b"), F.min("x").alias("c"), F.max("x").alias("d")).first()
+    want = newton(np.array([[float(x)] for x, _ in rows]), np.array([y for _, y in rows]))
+    assert got.n == 200_000
+    assert [got.a, got.b, got.c, got.d] == pytest.approx([want[0], want[0], want[1], want[1]], rel=1e-6)
 
 
 def test_one_class_fails(spark, data):
