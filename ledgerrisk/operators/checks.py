@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,31 +96,58 @@ def quality_gate(df: DataFrame, rules: list[Rule] | None = None, fail: bool = Tr
     return report
 
 
-def check_columns(df: DataFrame, contracts: dict[str, list[str]], contract: str | None = None) -> list[tuple]:
-    """(contract, column, present) for each required column; a schema comparison, no job."""
-    present = set(df.columns)
-    names = [contract] if contract else list(contracts)
-    return [(name, col, col in present) for name in names for col in contracts[name]]
+def stored_layer(spark: SparkSession, path: str) -> DataFrame:
+    """A layer as it was written, with the columns that its files hold; none if nothing was written."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], T.StructType())
 
 
-def contract_report(spark: SparkSession, outputs: dict[str, DataFrame], contracts: dict[str, list[str]]) -> DataFrame:
-    rows = []
-    for name, df in outputs.items():
-        rows += check_columns(df, {name: contracts[name]}, name)
-    schema = T.StructType([T.StructField("contract", T.StringType()), T.StructField("column_name", T.StringType()),
-                           T.StructField("present", T.BooleanType())])
-    return spark.createDataFrame(rows, schema)
+def check_columns(layer: DataFrame, required: list[str]) -> list[tuple[str, bool]]:
+    """Whether ``layer`` has each required column, by exact name."""
+    return [(column, column in layer.columns) for column in required]
 
 
-def check_unique_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values held by more than one row."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+def column_report(spark: SparkSession, paths: dict[str, str], contracts: dict[str, list[str]]) -> DataFrame:
+    """(contract, column_name, present) for the columns that each stored layer must hold."""
+    rows = [(name, *found) for name, path in paths.items() for found in check_columns(stored_layer(spark, path), contracts[name])]
+    return spark.createDataFrame(rows, "contract string, column_name string, present boolean")
+
+
+def check_unique_key(df: DataFrame, keys: list[str], *also: Column) -> DataFrame:
+    """Key values held by more than one row, with their number of ``copies`` and the aggregates ``also``."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), *also).where(F.col("copies") > 1)
+
+
+def date_readiness(layer: DataFrame, dates: DataFrame, required: list[str], keys: list[str]) -> DataFrame:
+    """Per process date: stored rows, missing columns, repeated keys, and whether later runs may use the layer.
+
+    ``keys`` identify a row beside its process date.  Rows are counted by
+    partition, for which Spark reads no column.
+    """
+    missing = sum(not present for _, present in check_columns(layer, required))
+    report = dates.select("process_date")
+    if "process_date" in layer.columns:
+        report = report.join(layer.groupBy("process_date").agg(F.count(F.lit(1)).alias("rows")), "process_date", "left")
+    else:
+        report = report.withColumn("rows", F.lit(0))
+    if {"process_date", *keys} <= set(layer.columns):
+        repeated = check_unique_key(layer, ["process_date", *keys]).groupBy("process_date").agg(F.count(F.lit(1)).alias("duplicate_keys"))
+        report = report.join(repeated, "process_date", "left").withColumn("duplicate_keys", F.coalesce("duplicate_keys", F.lit(0)))
+    else:
+        report = report.withColumn("duplicate_keys", F.lit(None))
+    rows = F.coalesce("rows", F.lit(0)).cast("long")
+    ready = (rows > 0) & F.lit(missing == 0) & (F.coalesce("duplicate_keys", F.lit(1)) == 0)
+    return report.select("process_date", rows.alias("rows"), F.lit(missing).alias("missing_columns"),
+                         F.col("duplicate_keys").cast("long").alias("duplicate_keys"), ready.alias("ready"))
 
 
 def gold_contract_report(gold: DataFrame, days: int = 30) -> DataFrame:
     """The gold table's guarantees: one row per account, window respected, no negative money."""
-    dup = (gold.where(F.col("account_id").isNotNull()).groupBy("account_id").count()
-           .agg(F.count_if(F.col("count") > 1).alias("v")))
+    dup = check_unique_key(gold.where(F.col("account_id").isNotNull()), ["account_id"]).agg(F.count(F.lit(1)).alias("v"))
     agg = gold.agg(
         F.count_if(F.col("account_id").isNull()).alias("null_ids"),
         F.count_if(~F.coalesce(F.col("recency_days").between(0, days), F.lit(False))).alias("window"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerrisk.operators.checks import FEATURE_RULES, contract_report, gold_contract_report, quality_gate, quality_report
+from ledgerrisk.operators.checks import FEATURE_RULES, column_report, gold_contract_report, quality_gate, quality_report
 from ledgerrisk.operators.cleaning import silver_transactions as build_silver
 from ledgerrisk.operators.features import feature_table, stress_rule, training_table
 from ledgerrisk.operators.labels import stratified_flag, stratified_split
@@ -140,16 +140,12 @@ def gold_contract_check(spark: SparkSession, source_dir: str, as_of=AS_OF) -> Da
     return gold_contract_report(gold_account_risk(window_silver(spark, source_dir, as_of), as_of))
 
 
-def column_contract_check(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
-    """Required columns of the gold, features and training layers against the produced outputs.
-
-    Only schemas are compared, so no data is computed.
-    """
-    gold = gold_account_risk(silver(spark, source_dir), as_of, share=False)
-    feats = _features_from_gold(gold)
-    labelled = stratified_flag(training_table(feats))
-    outputs = {"gold": gold.select(*GOLD_COLUMNS, "process_date"), "features": feats, "training": labelled}
-    return contract_report(spark, outputs, LAYER_CONTRACTS)
+def column_contract_check(spark: SparkSession, source_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Required columns of the gold, features and labelled training layers, looked up in what the jobs wrote."""
+    root = output_dir(spark, "column_contract", out_dir)
+    training = pd_training_dataset(spark, source_dir, as_of, out_dir=root)
+    write_layer(stratified_flag(training), f"{root}/labelled")
+    return column_report(spark, {"gold": f"{root}/gold", "features": f"{root}/features", "training": f"{root}/labelled"}, LAYER_CONTRACTS)
 
 
 def stress_flag_transitions(spark: SparkSession, source_dir: str, from_date="2026-04-30", to_date=AS_OF) -> DataFrame:
@@ -165,7 +161,7 @@ def stress_flag_transitions(spark: SparkSession, source_dir: str, from_date="202
             .groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("accounts")))
 
 
-def approx_merchant_diversity(spark: SparkSession, source_dir: str, as_of=AS_OF, rsd: float = 0.01) -> DataFrame:
+def approx_merchant_diversity(spark: SparkSession, source_dir: str, as_of=AS_OF, rsd: float = 0.04) -> DataFrame:
     """Approximate distinct merchants per window account (HyperLogLog++, relative error ``rsd``)."""
     rows = trailing_window(window_silver(spark, source_dir, as_of), as_of).where(F.col("amount") > 0)
     return rows.groupBy("account_id").agg(

@@ -600,6 +600,51 @@ valued AS (
 SELECT account_id, model_id, feature, CAST(value AS DOUBLE) AS value, coefficient * value AS contribution FROM valued"""
 
 
+TOPIC_OFFSET_LEDGER_SQL = """WITH d AS (
+  SELECT topic, "partition", "offset", max(CAST(timezone('UTC', "timestamp") AS DATE)) OVER (
+    PARTITION BY topic, "partition" ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS load_date FROM txn_messages),
+loads AS (
+  SELECT topic, "partition", load_date, min("offset") AS lowest, max("offset") + 1 AS end_offset, count(*) AS records
+  FROM d GROUP BY ALL),
+spans AS (
+  SELECT *, coalesce(lag(end_offset) OVER (PARTITION BY topic, "partition" ORDER BY load_date), lowest) AS start_offset FROM loads)
+SELECT topic, "partition", load_date, start_offset, end_offset, records, end_offset - start_offset - records AS missing_offsets
+FROM spans"""
+
+STORED_LAYER_READINESS_SQL = f"""{SNAP_BASE},
+{LABEL_CTE},
+layer_rows AS (
+  SELECT 'gold' AS layer, process_date FROM snaps
+  UNION ALL SELECT 'training', process_date FROM labels WHERE default_within_180d IS NOT NULL
+  UNION ALL SELECT 'scores', process_date FROM snaps, (SELECT DISTINCT model_id FROM model_coefficients))
+SELECT l.layer, d.process_date, count(r.layer) AS "rows", 0 AS missing_columns, 0 AS duplicate_keys, count(r.layer) > 0 AS ready
+FROM dates d CROSS JOIN (VALUES ('gold'), ('training'), ('scores')) l(layer)
+LEFT JOIN layer_rows r ON r.layer = l.layer AND r.process_date = d.process_date GROUP BY l.layer, d.process_date"""
+
+EARLY_WARNING_LEAD_TIME_SQL = f"""{SNAP_BASE},
+{SNAP_TRAIN_CTE},
+firsts AS (SELECT account_id, min(event_date) AS first_default_date FROM default_events WHERE event_date IS NOT NULL GROUP BY account_id)
+SELECT f.account_id, first_default_date, count(s.account_id) AS snapshots,
+       count(s.account_id) FILTER (WHERE behavioral_stress_flag = 1) AS stressed_snapshots,
+       min(process_date) FILTER (WHERE behavioral_stress_flag = 1) AS first_stressed_date,
+       date_diff('day', min(process_date) FILTER (WHERE behavioral_stress_flag = 1), first_default_date) AS lead_days
+FROM firsts f LEFT JOIN snap_flag s ON s.account_id = f.account_id AND s.process_date < first_default_date
+  AND s.process_date >= first_default_date - INTERVAL 180 DAY
+GROUP BY f.account_id, first_default_date"""
+
+DEFAULT_VINTAGE_CURVES_SQL = f"""WITH {silver_cte()},
+opened AS (SELECT account_id, CAST(date_trunc('month', min(event_time)) AS DATE) AS vintage FROM silver GROUP BY account_id),
+firsts AS (SELECT account_id, min(event_date) AS dd FROM default_events WHERE event_date IS NOT NULL GROUP BY account_id),
+months AS (
+  SELECT vintage, m AS months_on_book, last_day(vintage + to_months(CAST(m AS INTEGER))) AS month_end
+  FROM (SELECT DISTINCT vintage FROM opened), range(0, 240) r(m)
+  WHERE last_day(vintage + to_months(CAST(m AS INTEGER))) <= DATE '2026-06-30')
+SELECT m.vintage, months_on_book, count(*) AS accounts, count(*) FILTER (WHERE dd <= month_end) AS defaulted_accounts,
+       count(*) FILTER (WHERE dd <= month_end) / count(*) AS cumulative_default_rate
+FROM months m JOIN opened o ON o.vintage = m.vintage LEFT JOIN firsts f ON f.account_id = o.account_id
+GROUP BY m.vintage, months_on_book"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     out = {}

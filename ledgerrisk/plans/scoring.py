@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerrisk.operators.checks import check_risk_ordering, pd_score_validation as validate_scores, score_distribution
+from ledgerrisk.operators.checks import check_risk_ordering, check_unique_key, pd_score_validation as validate_scores, score_distribution
 from ledgerrisk.operators.metrics import (
     RUN,
     SCORE_KEY,
@@ -129,8 +129,7 @@ def pd_score_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     # NULL and NaN each count as one distinct value; a tag keeps them apart from numbers.
     tag = (F.when(F.col("pd").isNull(), F.lit("null")).when(F.isnan("pd"), F.lit("nan"))
            .otherwise(F.col("pd").cast("string")))
-    return (scores.groupBy(*SCORE_KEY).agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(tag).alias("distinct_pd"))
-            .where(F.col("copies") > 1))
+    return check_unique_key(scores, SCORE_KEY, F.count_distinct(tag).alias("distinct_pd"))
 
 
 # State of an account that has no valid score on a date.

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerrisk.config import materialize
+from ledgerrisk.operators.checks import date_readiness, stored_layer
 from ledgerrisk.operators.features import feature_table, training_table
 from ledgerrisk.operators.labels import horizon_label, process_dates
 from ledgerrisk.operators.model import score_with_models
 from ledgerrisk.operators.profile import account_snapshots, as_date, pair_with_snapshots, positive_amounts
 from ledgerrisk.plans.accounts import RUN_CUTOFF_HOUR
 from ledgerrisk.plans.common import output_dir, silver, start, write_layer
+from ledgerrisk.schemas import GOLD_COLUMNS
 from ledgerrisk.sources.tables import read_table
 
 OBSERVED_THROUGH = "2026-06-30"
 HORIZON = 180
 KEYS = ["account_id", "process_date"]
+PANEL_COLUMNS = [*KEYS, "spend_30d", "txn_count_30d", "spend_per_txn_30d", "recency_days_is_inactive_30d",
+                 "behavioral_stress_flag", "default_within_180d"]
+SCORE_COLUMNS = [*KEYS, "model_id", "pd"]
 
 
 class DatesNotReadyError(RuntimeError):
@@ -67,14 +74,42 @@ def check_dates_ready(report: DataFrame, required=None) -> None:
         raise DatesNotReadyError(f"gold is not ready for {', '.join(missing)}")
 
 
-def process_date_readiness(spark: SparkSession, source_dir: str, require=None) -> DataFrame:
-    """Gold row counts for every registered date; raises if a date in ``require`` is not ready."""
-    report = readiness(snapshot_keys(spark, source_dir), registered_dates(spark, source_dir))
+def process_date_readiness(spark: SparkSession, source_dir: str, require=None, gold_dir: str | None = None) -> DataFrame:
+    """Stored gold rows for every registered date; raises if a date in ``require`` is not ready.
+
+    Reads the gold layer in ``gold_dir``, or one that it backfills first.
+    """
+    gold = stored_layer(spark, gold_dir) if gold_dir else gold_snapshot_backfill(spark, source_dir)
+    report = readiness(gold, registered_dates(spark, source_dir))
     if require:
         check_dates_ready(report, require)
     return report
 
 
+def stored_layer_readiness(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores gold, training and score layers by process date and judges each date by what the files hold.
+
+    Training and scores are built from the stored gold rows, as the daily
+    runs do.
+    """
+    root = output_dir(spark, "risk_layers", out_dir)
+    dates = registered_dates(spark, source_dir)
+    gold = gold_snapshot_backfill(spark, source_dir, f"{root}/gold")
+    write_layer(with_labels(gold, default_events(spark, source_dir)).select(*PANEL_COLUMNS), f"{root}/training", ["process_date"])
+    scores = score_with_models(snapshot_training(gold), read_table(spark, source_dir, "model_coefficients"), KEYS)
+    write_layer(scores.select(*SCORE_COLUMNS), f"{root}/scores", ["process_date"])
+    return judge_layers(spark, root, dates)
+
+
+def judge_layers(spark: SparkSession, root: str, dates: DataFrame) -> DataFrame:
+    """One row per layer under ``root`` and process date: rows, missing columns, repeated keys and readiness."""
+    layers = {"gold": ([*GOLD_COLUMNS, "process_date"], ["account_id"]), "training": (PANEL_COLUMNS, ["account_id"]),
+              "scores": (SCORE_COLUMNS, ["account_id", "model_id"])}
+    reports = [date_readiness(stored_layer(spark, f"{root}/{name}"), dates, required, keys).select(F.lit(name).alias("layer"), "*")
+               for name, (required, keys) in layers.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def late_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per process date: window rows, and those (and their accounts) landed after that date's run."""
     dates = registered_dates(spark, source_dir)
@@ -117,18 +152,19 @@ def labelled_panel(spark: SparkSession, source_dir: str, horizon: int = HORIZON,
     if complete_only:
         dates = dates.where(F.date_add("process_date", horizon) <= F.lit(as_date(observed_through)))
     snaps = materialize(account_snapshots(silver(spark, source_dir), dates))
-    labels = horizon_label(snaps, default_events(spark, source_dir), horizon, observed_through)
-    panel = snapshot_training(snaps).join(labels, KEYS)
+    return with_labels(snaps, default_events(spark, source_dir), horizon, observed_through)
+
+
+def with_labels(snaps: DataFrame, events: DataFrame, horizon: int = HORIZON, observed_through=OBSERVED_THROUGH) -> DataFrame:
+    """Features and stress flag of the snapshots whose label is known."""
+    panel = snapshot_training(snaps).join(horizon_label(snaps, events, horizon, observed_through), KEYS)
     return panel.where(F.col("default_within_180d").isNotNull())
 
 
 def horizon_training_dataset(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Snapshot features and stress flag with the observed 180-day label, written by process date."""
     path = output_dir(spark, "horizon_training", out_dir)
-    panel = labelled_panel(spark, source_dir)
-    cols = ["account_id", "process_date", "spend_30d", "txn_count_30d", "spend_per_txn_30d",
-            "recency_days_is_inactive_30d", "behavioral_stress_flag", "default_within_180d"]
-    return write_layer(panel.select(*cols), path, ["process_date"])
+    return write_layer(labelled_panel(spark, source_dir).select(*PANEL_COLUMNS), path, ["process_date"])
 
 
 def stress_share_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,5 +193,5 @@ def snapshot_pd_scoring(spark: SparkSession, source_dir: str, out_dir: str | Non
     start(spark)
     models = read_table(spark, source_dir, "model_coefficients")
     scored = score_with_models(snapshot_training(snapshots(spark, source_dir)), models, KEYS)
-    return write_layer(scored.select("account_id", "process_date", "model_id", "pd"), path, ["process_date"])
+    return write_layer(scored.select(*SCORE_COLUMNS), path, ["process_date"])
 

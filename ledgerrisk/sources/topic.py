@@ -16,17 +16,15 @@ _DECODE_SCHEMA = T.ArrayType(T.StructType(
 _ACCEPTED = {"bigint": "BIGINT", "double": r"(BIGINT|DOUBLE|FLOAT|DECIMAL\(.*\))", "string": "STRING"}
 
 
+def topic_options(servers: str, topic: str, starting: str = "earliest", ending: str = "latest") -> dict[str, str]:
+    """Options of one bounded read; ``starting`` and ``ending`` may be JSON with an offset per partition."""
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting, "endingOffsets": ending}
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
                ending: str = "latest") -> DataFrame:
-    """Bounded batch read of a whole Kafka topic (needs the Kafka connector on the classpath)."""
-    return (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting)
-        .option("endingOffsets", ending)
-        .load()
-    )
+    """Bounded batch read of a Kafka topic (needs the Kafka connector on the classpath)."""
+    return spark.read.format("kafka").options(**topic_options(servers, topic, starting, ending)).load()
 
 
 def decode_transactions(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:

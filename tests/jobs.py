@@ -1,9 +1,9 @@
 """Look-up of a job function by its name across the job modules."""
 
-from ledgerrisk.plans import accounts, daily, events, landing, modeling, refinery, scoring, snapshots
+from ledgerrisk.plans import accounts, daily, events, landing, modeling, offsets, outcomes, refinery, scoring, snapshots
 from ledgerrisk.streaming import jobs as streaming
 
-MODULES = [accounts, landing, refinery, snapshots, modeling, scoring, events, daily, streaming]
+MODULES = [accounts, landing, refinery, snapshots, modeling, scoring, events, daily, offsets, outcomes, streaming]
 
 
 def job(name: str):

@@ -52,10 +52,11 @@ def test_fit_matches_newton(spark, data):
 
 def test_grouped_fits_equal_separate_fits(spark, data):
     df, x, y, g = data
-    one_class = df.limit(20).select(F.lit(None).cast("int").alias("g"), *FEATURES, F.lit(0).alias("y"))
-    grouped = {r.g: r for r in fit_logistic_groups(df.union(one_class), FEATURES, "y", ["g"]).collect()}
-    assert sorted(grouped, key=str) == [0, 1, 2, None]
-    assert grouped[None].intercept is None and (grouped[None]["rows"], grouped[None].defaults) == (20, 0)
+    one_class = df.limit(20).select(F.lit(3).alias("g"), *FEATURES, F.lit(0).alias("y"))
+    rows = df.union(one_class).withColumn("g", F.nullif("g", F.lit(2)))
+    grouped = {2 if r.g is None else r.g: r for r in fit_logistic_groups(rows, FEATURES, "y", ["g"]).collect()}
+    assert sorted(grouped) == [0, 1, 2, 3]
+    assert grouped[3].intercept is None and (grouped[3]["rows"], grouped[3].defaults) == (20, 0)
     for k in range(3):
         want = newton(x[g == k][:, [0, 1, 3]], y[g == k])
         got = grouped[k]
