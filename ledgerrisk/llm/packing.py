@@ -32,7 +32,9 @@ from ledgerrisk.llm.segments import encoder, read_tokenizer, slices
 Pattern = tuple[tuple[int, int], ...]
 Solution = Counter
 
-ISLANDS, EPOCHS, GENERATIONS, POPULATION = 4, 2, 40, 8
+ISLANDS, GENERATIONS, POPULATION = 4, 40, 8
+#: The search ends after so many epochs in a row without a gain, or at the lower bound.
+PATIENCE = 3
 
 
 def _size(pattern: Pattern) -> int:
@@ -146,13 +148,16 @@ def solve(spark, demand: Counter, capacity: int) -> Solution:
                 evolved = evolve(pickle.loads(island["population"]), demand, capacity, island["seed"])
                 yield pa.RecordBatch.from_pydict({"seed": [island["seed"]], "population": [pickle.dumps(evolved)]})
 
-    for epoch in range(EPOCHS):
-        if min(i[0].total() for i in islands) == least:
-            break
+    best, epoch, last_gain = islands[0][0].total(), 0, 0
+    while best > least and epoch - last_gain < PATIENCE:
         rows = [(epoch * ISLANDS + k, pickle.dumps(island)) for k, island in enumerate(islands)]
         frame = spark.createDataFrame(rows, "seed long, population binary").repartition(ISLANDS, "seed")
         evolved = [pickle.loads(r.population) for r in sorted(frame.mapInArrow(run, frame.schema).collect())]
         islands = [[*own[:-1], neighbour[0]] for own, neighbour in zip(evolved, [*evolved[1:], evolved[0]], strict=True)]
+        epoch += 1
+        found = min(island[0].total() for island in islands)
+        if found < best:
+            best, last_gain = found, epoch
     return min((s for island in islands for s in island), key=lambda s: _rank(s, capacity))
 
 

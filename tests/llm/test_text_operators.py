@@ -151,12 +151,11 @@ def test_packing_places_every_piece_once(docs, rows, nothing):
     assert packing.pack(pieces.drop("ids").filter("false"), 512).count() == 0
 
 
-def test_genetic_search_improves_on_best_fit():
+def test_genetic_search_improves_on_best_fit(spark):
     # Best-fit decreasing pairs equal lengths and leaves gaps; 6 3 3 and 5 4 3 fill every bin.
     demand = Counter({6: 40, 5: 40, 4: 40, 3: 120})
     start = packing.best_fit(demand, Counter(), 12)
-    islands = [packing.evolve([start], demand, 12, seed, generations=300)[0] for seed in range(packing.ISLANDS)]
-    best = min(islands, key=Counter.total)
+    best = packing.solve(spark, demand, 12)
     held = Counter()
     for pattern, bins in best.items():
         assert sum(length * copies for length, copies in pattern) <= 12
