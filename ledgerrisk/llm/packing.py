@@ -235,7 +235,6 @@ def _pieces(definition: str, end_id: int, capacity: int) -> Callable[[Iterator[p
                 batch.column(0).take(pa.array(owner)), pa.array(number.astype(np.int32)), pa.array(number * capacity),
                 pa.array(end - first), pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(first, end)], pa.binary())],
                 ["doc_id", "piece", "start", "length", "ids"])
-        encoder(definition).forget()
     return run
 
 

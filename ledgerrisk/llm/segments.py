@@ -7,6 +7,7 @@ repeat a lot, and most segments are found in a cache.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -40,6 +41,9 @@ for _pair in [(_LETTER, _DIGIT), (_LETTER, _MARK), (_DIGIT, _LETTER), (_DIGIT, _
 _CHANGE = _CHANGE.ravel()
 
 
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
 def before_words(data: np.ndarray) -> np.ndarray:
     """Marks the bytes where byte-level and word BPE start a word.
 
@@ -80,12 +84,14 @@ class SegmentEncoder:
 
     ``encode_new`` takes distinct segments and returns all their ids in order
     and the number of ids of each.  ``special`` maps strings that stand for one
-    id wherever they occur.
+    id wherever they occur.  ``fold`` tells that A-Z and a-z are the same to the
+    tokenizer.
     """
 
     def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 cuts: Callable[[np.ndarray], np.ndarray] = before_words, special: dict[str, int] | None = None):
+                 cuts: Callable[[np.ndarray], np.ndarray] = before_words, special: dict[str, int] | None = None, fold: bool = False):
         self._encode, self._cuts, self._known, self._older = encode_new, cuts, {}, {}
+        self._fold = fold
         self.special = {text.encode(): number for text, number in (special or {}).items()}
         self._find = re.compile(b"|".join(map(re.escape, sorted(self.special, reverse=True)))) if special else None
 
@@ -106,6 +112,7 @@ class SegmentEncoder:
         edge[[place for span in spans for place in span]] = True
         edge[ends] = True
         edges = np.flatnonzero(edge)
+        data = _LOWER[data] if self._fold else data
         segments = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1,
                                          [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
         coded = segments.dictionary_encode()
@@ -195,7 +202,7 @@ def _joined(tokenizer: Tokenizer, separator: str, number: int) -> Callable[[list
 
 
 def encoder(definition: str, special_strings: bool = True) -> SegmentEncoder:
-    """One encoder for each Python worker and tokenizer.
+    """One encoder for each Python worker and tokenizer; only the one in use keeps its cache, from task to task.
 
     With ``special_strings``, the string of a special token inside a text
     becomes its id, as the library does by default; otherwise it is ordinary text.
@@ -208,6 +215,10 @@ def encoder(definition: str, special_strings: bool = True) -> SegmentEncoder:
         if not added or any(t.single_word or t.lstrip or t.rstrip or t.normalized or not t.special for t in added.values()):
             raise ValueError("texts can be cut only for tokenizers whose added tokens are plain special ones")
         number, separator = min((number, token.content) for number, token in added.items())
-        _ENCODERS[key] = SegmentEncoder(_joined(tokenizer, separator, number),
-                                        special={t.content: n for n, t in added.items()} if special_strings else None)
+        strings = {t.content: n for n, t in added.items()}
+        normalizer = str(json.loads(definition)["normalizer"])
+        _ENCODERS[key] = SegmentEncoder(_joined(tokenizer, separator, number), special=strings if special_strings else None,
+                                        fold="'Lowercase'" in normalizer and all(text == text.lower() for text in strings))
+    for other in _ENCODERS.keys() - {key}:
+        _ENCODERS[other].forget()
     return _ENCODERS[key]

@@ -44,7 +44,6 @@ def _writer(folder: str, definition: str, end_id: int, width: int) -> Callable[[
                                   doc_ids.is_null().to_numpy(zero_copy_only=False)], axis=1)
                 index_file.write(index.astype("<i8").tobytes())
                 tokens, documents = tokens + len(ids), documents + len(batch)
-        encoder(definition).forget()
         if documents:
             yield pa.RecordBatch.from_pydict({
                 "place": [place], "file": [name], "width": pa.array([width], pa.int32()), "documents": [documents], "tokens": [tokens]})
