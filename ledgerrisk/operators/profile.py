@@ -70,19 +70,31 @@ def low_activity_flag(count: Column, max_txns: int = 2) -> Column:
     return F.when(count <= max_txns, F.lit(1)).otherwise(F.lit(0))
 
 
-def high_value_counts(rows: DataFrame, stats: DataFrame, keys: list[str], multiple: int = 2, weight: str | None = None) -> DataFrame:
-    """Per key, the rows whose amount is at least ``multiple`` times the key's mean.
+def _amount_band(amount: Column) -> Column:
+    """Number of an amount's band; a band is about 9 % wide, and higher amounts never have a lower number."""
+    return F.floor(F.log2(amount) * 8)
+
 
-    ``amount >= multiple * S / n`` is tested as ``amount * n >= multiple * S``
-    in exact decimals.  Rows first collapse to one per key and amount, which
-    spreads a hot account over tasks, so only its distinct amounts meet its
-    totals in the join.  ``weight`` names a column with the number of
-    transactions that a row stands for.
+def high_value_counts(rows: DataFrame, stats: DataFrame, keys: list[str], multiple: int = 2, weight: str | None = None) -> DataFrame:
+    """Per key, the number of rows with an amount of at least ``multiple`` times the key's mean, as ``_high``.
+
+    ``stats`` holds each key's sum and number of amounts, ``_spend`` and
+    ``_n``.  Amounts are counted by band.  Bands above the one that holds the
+    threshold count as a whole, and only that band's distinct amounts are
+    compared one by one, exactly in decimals.  The join moves amounts by key
+    and band, so those of a hot account lie in many tasks.  ``weight`` names a
+    column with the number of transactions that a row stands for.
     """
-    amounts = rows.groupBy(*keys, "amount").agg(F.sum(weight or F.lit(1)).alias("_rows"))
-    joined = amounts.join(stats.select(*keys, "_spend", "_n"), keys)
+    band = _amount_band(F.col("amount").cast("double")).alias("_band")
+    amounts = rows.groupBy(*keys, band, "amount").agg(F.sum(weight or F.lit(1)).alias("_rows"))
+    # The threshold as a double may be off in its last digits; both bands that it could lie in are compared exactly.
+    threshold = F.col("_spend").cast("double") * multiple / F.col("_n")
+    limits = stats.select(*keys, "_spend", "_n", _amount_band(threshold * (1 - 1e-9)).alias("_from"), _amount_band(threshold * (1 + 1e-9)).alias("_to"))
+    above = amounts.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_rows")).join(limits, keys).where("_band > _to")
     hit = F.col("amount") * F.col("_n").cast("decimal(20,0)") >= F.col("_spend") * F.lit(multiple)
-    return joined.where(hit).groupBy(*keys).agg(F.sum("_rows").alias("_high"))
+    near = limits.select(*keys, "_spend", "_n", F.explode(F.sequence("_from", "_to")).alias("_band"))
+    inside = amounts.join(near, [*keys, "_band"]).where(hit)
+    return above.select(*keys, "_rows").union(inside.select(*keys, "_rows")).groupBy(*keys).agg(F.sum("_rows").alias("_high"))
 
 
 def _profile_columns(as_of: Column, max_txns: int = 2) -> list[Column]:
@@ -114,6 +126,8 @@ def account_profile(rows: DataFrame, as_of, max_txns: int = 2, share: bool = Fal
         merchant_diversity().alias("merchant_diversity_30d"),
         F.max("event_time").alias("_last"),
     )
+    if share:
+        stats = materialize(stats)
     high = high_value_counts(rows, stats, ["account_id"])
     as_of_expr = F.lit(as_date(as_of))
     return stats.join(high, "account_id", "left").select(

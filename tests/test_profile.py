@@ -1,13 +1,15 @@
 """Silver and gold on a small hand-computed table of transactions (all rows made up for the test)."""
 
 import datetime as dt
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerrisk.operators.cleaning import silver_transactions, split_invalid
 from ledgerrisk.operators.features import feature_table, training_table
-from ledgerrisk.operators.profile import gold_account_risk, trailing_window, with_dormant_accounts
+from ledgerrisk.operators.profile import gold_account_risk, high_value_counts, trailing_window, with_dormant_accounts
 from ledgerrisk.schemas import BRONZE_SCHEMA
 
 AS_OF = "2024-03-31"
@@ -94,3 +96,15 @@ def test_window_bounds(spark, bronze):
     rows = trailing_window(silver_transactions(bronze), AS_OF).select("transaction_id").collect()
     ids = {r[0] for r in rows}
     assert 1 in ids and 3 in ids and 4 not in ids and 12 not in ids
+
+
+def test_high_value_counts_at_the_threshold(spark):
+    """Amounts just below, at and above twice the mean, against exact fractions."""
+    draw = random.Random(5)
+    amounts = {key: [Decimal(draw.randint(1, 10 ** draw.randint(1, 9))) / 100 for _ in range(60)] for key in range(40)}
+    amounts |= {100: [Decimal("1.00")] * 2 + [Decimal("4.00")], 101: [Decimal("0.01")] * 3 + [Decimal("0.03")], 102: [Decimal("7.77")]}
+    rows = spark.createDataFrame([(k, a) for k, found in amounts.items() for a in found], "account_id long, amount decimal(18,2)")
+    stats = rows.groupBy("account_id").agg(F.sum("amount").alias("_spend"), F.count("*").alias("_n"))
+    got = {r["account_id"]: r["_high"] for r in high_value_counts(rows, stats, ["account_id"]).collect()}
+    want = {k: sum(a * len(found) >= 2 * sum(found) for a in found) for k, found in amounts.items()}
+    assert got == {k: n for k, n in want.items() if n}
