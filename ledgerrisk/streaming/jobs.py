@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerrisk.config import run_dir
+from ledgerrisk.config import materialize, run_dir
 from ledgerrisk.functions import is_finite
 from ledgerrisk.operators.cleaning import silver_from_valid, split_invalid
 from ledgerrisk.operators.profile import as_date, gold_account_risk, trailing_window
 from ledgerrisk.plans.events import consolidated_events
 from ledgerrisk.plans.refinery import upsert_silver
 from ledgerrisk.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, PAYLOAD_COLUMNS, SILVER_COLUMNS, TOPIC_SCHEMA
+from ledgerrisk.sources.layers import overwrite_layer, read_if_present
 from ledgerrisk.sources.tables import table_path
 from ledgerrisk.sources.topic import decode_transactions
 from ledgerrisk.streaming.common import (
@@ -89,31 +90,58 @@ def corrupt_message_quarantine(spark: SparkSession, source_dir: str, root: str |
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{base}/quarantine")
 
 
-TOTALS_SCHEMA = T.StructType([T.StructField("account_id", T.LongType()), T.StructField("total_amount", T.DoubleType()),
-                              T.StructField("payloads", T.LongType())])
+COUNTED_SCHEMA = T.StructType([T.StructField("account_id", T.LongType()), T.StructField("amount", T.DoubleType()),
+                               T.StructField("digest", T.BinaryType()), T.StructField("batch_id", T.LongType()),
+                               T.StructField("day", T.StringType())])
+
+
+def _payload_digests(payloads: DataFrame) -> DataFrame:
+    """Account, amount, a digest of all payload fields, and the day that the event time names.
+
+    Adding 0.0 gives both zeros one digest, as they are equal amounts.
+    """
+    fields = F.struct(*(F.col(c) + 0.0 if c == "amount" else F.col(c) for c in PAYLOAD_COLUMNS))
+    day = F.regexp_extract(F.coalesce("timestamp", F.lit("")), r"^\d{4}-\d{2}-\d{2}", 0)
+    return payloads.select("account_id", "amount", F.unhex(F.sha2(F.to_json(fields), 256)).alias("digest"),
+                           F.when(day == "", F.lit("none")).otherwise(day).alias("day"))
+
+
+def count_new_payloads(spark: SparkSession, payloads: DataFrame, index: str, batch_id: int) -> None:
+    """Add to ``index`` the payloads of a micro-batch that no earlier batch holds.
+
+    The index is partitioned by batch and event day.  A retry repeats its
+    payload's day, so only the batch's own days are read.  A batch that is
+    replayed ignores and replaces what it wrote before.
+    """
+    batch = _payload_digests(payloads).dropDuplicates(["digest"])
+    earlier = read_if_present(spark, index, COUNTED_SCHEMA)
+    if earlier is not None:
+        batch = materialize(batch)
+        days = F.broadcast(batch.select("day").distinct())  # one row per calendar day
+        known = earlier.where(F.col("batch_id") < batch_id).join(days, "day", "left_semi")
+        batch = batch.join(known.select("day", "digest"), ["day", "digest"], "left_anti")
+    overwrite_layer(batch.select("account_id", "amount", "digest", F.lit(batch_id).cast("long").alias("batch_id"), "day"),
+                    index, ["batch_id", "day"])
 
 
 def streaming_account_totals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Running net amount per account from the topic; producer retries count once.
 
-    Retries are dropped by a keyed state store over the six decoded fields,
-    totals are a streaming aggregate, and each micro-batch's updated totals
-    are written to that batch's own folder; the current totals are the last
-    version of each account.
+    Payloads that were counted are known by their digests in a stored index,
+    so the stream itself keeps no state.  Each micro-batch adds its new
+    payloads to the index, and the totals are the sums over it.
     """
     prepare(spark)
     base = _paths(spark, "stream_totals", root)
     decoded = decode_transactions(topic_stream(spark, source_dir).select("value"), keep=[])
-    payloads = decoded.where(F.col("account_id").isNotNull() & is_finite("amount")).dropDuplicates(PAYLOAD_COLUMNS)
-    totals = payloads.groupBy("account_id").agg(F.sum("amount").alias("total_amount"),
-                                                F.count(F.lit(1)).alias("payloads"))
-    updates = f"{base}/updates"
+    payloads = decoded.where(F.col("account_id").isNotNull() & is_finite("amount"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(batch.select("account_id", "total_amount", "payloads"), updates, batch_id)
+        count_new_payloads(spark, batch, f"{base}/payloads", batch_id)
 
-    run_until_done(totals.writeStream.outputMode("update").foreachBatch(sink), f"{base}/_checkpoint")
-    return latest_per_key(spark, updates, ["account_id"], TOTALS_SCHEMA)
+    run_until_done(payloads.writeStream.foreachBatch(sink), f"{base}/_checkpoint")
+    return (rows_in_batches(spark, f"{base}/payloads", COUNTED_SCHEMA).groupBy("account_id")
+            .agg(F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("payloads")))
 
 
 SILVER_SCHEMA = T.StructType([

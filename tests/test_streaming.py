@@ -16,6 +16,7 @@ from ledgerrisk.schemas import PAYLOAD_COLUMNS
 from ledgerrisk.streaming.jobs import (
     bronze_stream_load,
     corrupt_message_quarantine,
+    count_new_payloads,
     silver_stream_clean,
     streaming_account_totals,
 )
@@ -91,3 +92,17 @@ def test_quarantine_reasons(spark, sf001):
 def test_dedup_collapses_payloads(spark, sf001):
     bronze = spark.read.parquet(f"{sf001}/bronze_txn.parquet")
     assert dedup_payloads(bronze).count() == bronze.select(*PAYLOAD_COLUMNS).distinct().count()
+
+
+def test_retries_count_once_over_batches_and_replays(spark, scratch_dir):
+    """A payload counts in the first batch that holds it, also when a batch runs again after a failure."""
+    def batch(*rows):
+        return spark.createDataFrame([(t, 7, amount, None, "UPI", time) for t, amount, time in rows],
+                                     "transaction_id long, account_id long, amount double, merchant_id string, transaction_type string, timestamp string")
+
+    first = batch((1, 5.0, "2026-04-01T00:00:00Z"), (1, 5.0, "2026-04-01T00:00:00Z"), (2, 0.0, None), (3, 1.0, "N/A"))
+    second = batch((1, 5.0, "2026-04-01T00:00:00Z"), (2, -0.0, None), (3, 1.0, "N/A"), (1, 5.0, "2026-04-02T00:00:00Z"), (4, 2.0, ""))
+    for rows, number in ((first, 0), (second, 1), (second, 1), (first, 2)):
+        count_new_payloads(spark, rows, scratch_dir, number)
+    got = spark.read.parquet(scratch_dir).groupBy("batch_id").agg(F.count("*"), F.sum("amount")).collect()
+    assert sorted(map(tuple, got)) == [(0, 3, 6.0), (1, 2, 7.0)]
