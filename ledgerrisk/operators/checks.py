@@ -7,10 +7,11 @@ gate costs a single pass however many rules it holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,9 +57,8 @@ class QualityGateError(RuntimeError):
     """A quality rule failed; nothing downstream of the gate was written."""
 
 
-def quality_report(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """One row per rule: (rule_order, rule, column_name, violations, observed, passed)."""
-    rules = rules or FEATURE_RULES
+def _outcomes(rules: list[Rule]) -> Column:
+    """All rules as one aggregate: an array of (rule_order, rule, column_name, violations, observed, passed)."""
     n = F.count(F.lit(1))
     entries = []
     for i, r in enumerate(rules, start=1):
@@ -83,19 +83,47 @@ def quality_report(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
         entries.append(F.struct(F.lit(i).alias("rule_order"), F.lit(r.rule).alias("rule"),
                                 F.lit(r.column).alias("column_name"), violations.alias("violations"),
                                 observed.alias("observed"), passed.alias("passed")))
-    return df.agg(F.array(*entries).alias("_rules")).select(F.inline("_rules"))
+    return F.array(*entries).alias("_rules")
 
 
-def quality_gate(df: DataFrame, rules: list[Rule] | None = None, fail: bool = True) -> list:
-    """Evaluate every rule in one job; raise ``QualityGateError`` listing the failures when ``fail``."""
-    report = quality_report(df, rules).collect()
+def quality_report(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """One row per rule: (rule_order, rule, column_name, violations, observed, passed)."""
+    return df.agg(_outcomes(rules or FEATURE_RULES)).select(F.inline("_rules"))
+
+
+def _require(report: list) -> list:
     failed = [r for r in report if not r["passed"]]
-    if failed and fail:
+    if failed:
         names = ", ".join(f"{r['rule']}({r['column_name']})={r['violations']}" for r in failed)
         raise QualityGateError(f"feature quality gate failed: {names}")
     return report
 
 
+def quality_gate(df: DataFrame, rules: list[Rule] | None = None, fail: bool = True) -> list:
+    """Evaluate every rule in one job; raise ``QualityGateError`` listing the failures when ``fail``."""
+    report = quality_report(df, rules).collect()
+    return _require(report) if fail else report
+
+
+class WatchedGate:
+    """A quality gate judged on rows while a layer is written, so it needs no pass of its own.
+
+    Pass it as ``watch`` when writing the layer and call ``require`` after.
+    ``derive`` adds the columns that the rules need; they are not written.
+    One gate watches one write.
+    """
+
+    def __init__(self, derive: Callable[[DataFrame], DataFrame] = lambda df: df, rules: list[Rule] | None = None) -> None:
+        self._derive, self._rules, self._seen = derive, rules or FEATURE_RULES, Observation()
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        return self._derive(df).observe(self._seen, _outcomes(self._rules)).select(*df.columns)
+
+    def require(self) -> list:
+        """The report of the rows written; raises ``QualityGateError`` if a rule failed."""
+        return _require(self._seen.get["_rules"])
+
+
 def stored_layer(spark: SparkSession, path: str) -> DataFrame:
     """A layer as it was written, with the columns that its files hold; none if nothing was written."""
     try:

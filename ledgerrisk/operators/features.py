@@ -27,11 +27,15 @@ def inactivity_flag(df: DataFrame, days: int = 30, recency: str = "recency_days"
     return df.withColumn(out, F.when(F.col(recency) > days, F.lit(1)).otherwise(F.lit(0)))
 
 
+def add_features(profile: DataFrame) -> DataFrame:
+    """Gold rows with their derived features as further columns."""
+    return profile.transform(spend_per_txn).transform(inactivity_flag)
+
+
 def feature_table(profile: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Model features of each gold row: spend, count, ticket and inactivity."""
     keys = keys or []
-    feats = profile.transform(spend_per_txn).transform(inactivity_flag)
-    return feats.select(*FEATURE_COLUMNS[:1], *keys, *FEATURE_COLUMNS[1:])
+    return add_features(profile).select(*FEATURE_COLUMNS[:1], *keys, *FEATURE_COLUMNS[1:])
 
 
 def stress_rule(ticket, count, inactive, inactive_ticket: float = INACTIVE_TICKET,

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerrisk.operators.checks import FEATURE_RULES, column_report, gold_contract_report, quality_gate, quality_report
+from ledgerrisk.operators.checks import FEATURE_RULES, WatchedGate, column_report, gold_contract_report, quality_report
 from ledgerrisk.operators.cleaning import silver_transactions as build_silver
-from ledgerrisk.operators.features import feature_table, stress_rule, training_table
+from ledgerrisk.operators.features import add_features, feature_table, stress_rule, training_table
 from ledgerrisk.operators.labels import stratified_flag, stratified_split
 from ledgerrisk.operators.profile import (
     as_date,
@@ -28,11 +28,11 @@ AS_OF = "2026-05-31"
 
 
 def gold_account_risk_30d(spark: SparkSession, source_dir: str, as_of=AS_OF, days: int = 30,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, watch: WatchedGate | None = None) -> DataFrame:
     """Gold at ``as_of``, written partitioned by process_date; only that date's partition is replaced."""
     path = output_dir(spark, "gold", out_dir)
     gold = gold_account_risk(window_silver(spark, source_dir, as_of, days), as_of, days)
-    stored = write_layer(gold, path, ["process_date"])
+    stored = write_layer(gold, path, ["process_date"], watch=watch)
     return stored.where(F.col("process_date") == F.lit(as_date(as_of)))
 
 
@@ -41,12 +41,15 @@ def _features_from_gold(gold: DataFrame) -> DataFrame:
 
 
 def account_features_gated(spark: SparkSession, source_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Features from the stored gold partition, written only when every gate rule passes."""
+    """Features from the stored gold partition, written only when every gate rule passes.
+
+    The rules are judged while gold is written.
+    """
     root = output_dir(spark, "features", out_dir)
-    gold = gold_account_risk_30d(spark, source_dir, as_of, out_dir=f"{root}/gold")
-    feats = _features_from_gold(gold)
-    quality_gate(feats, FEATURE_RULES, fail=True)
-    return write_layer(feats, f"{root}/features")
+    gate = WatchedGate(add_features)
+    gold = gold_account_risk_30d(spark, source_dir, as_of, out_dir=f"{root}/gold", watch=gate)
+    gate.require()
+    return write_layer(_features_from_gold(gold), f"{root}/features")
 
 
 def feature_quality_report(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:

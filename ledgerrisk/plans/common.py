@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +49,15 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or run_dir(spark, job)
 
 
-def write_layer(df: DataFrame, path: str, partition_by: list[str] | tuple = (), mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` and return the stored rows, read back with the same schema and column order."""
+def write_layer(df: DataFrame, path: str, partition_by: list[str] | tuple = (), mode: str = "overwrite",
+                watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Write ``df`` and return the stored rows, read back with the same schema and column order.
+
+    ``watch`` observes the rows of an overwritten layer as they are written.
+    """
     if mode == "append":
         append_layer(df, path, partition_by)
     else:
-        overwrite_layer(df, path, partition_by)
+        overwrite_layer(df, path, partition_by, watch)
     spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerrisk.config import materialize
-from ledgerrisk.operators.checks import FEATURE_RULES, quality_gate
+from ledgerrisk.operators.checks import WatchedGate
 from ledgerrisk.operators.cleaning import silver_from_valid, split_invalid
-from ledgerrisk.operators.features import feature_table, training_table
+from ledgerrisk.operators.features import add_features, feature_table, training_table
 from ledgerrisk.operators.profile import account_snapshots, as_date, gold_account_risk, window_dates
 from ledgerrisk.plans.common import bronze, output_dir, write_layer
 from ledgerrisk.plans.landing import land_records, topic_records
@@ -72,13 +72,13 @@ def daily_risk_refresh(spark: SparkSession, source_dir: str, as_of="2026-06-30",
     silver = stored_silver(spark, source_dir, root)
     merge_batch(root, silver, land_batch(spark, source_dir, root, topic_records(spark, source_dir)))
     silver = stored_silver(spark, source_dir, root)
-    gold_all = write_layer(gold_account_risk(silver, as_of), f"{root}/gold", ["process_date"])
+    gate = WatchedGate(add_features)
+    gold_all = write_layer(gold_account_risk(silver, as_of), f"{root}/gold", ["process_date"], watch=gate)
     gold = gold_all.where(F.col("process_date") == F.lit(as_date(as_of)))
     dates = spark.createDataFrame([(as_date(as_of),)], "process_date date")
     check_dates_ready(readiness(gold, dates))
-    feats = feature_table(gold).select(*FEATURE_COLUMNS)
-    quality_gate(feats, FEATURE_RULES)
-    stored_feats = write_layer(feats, f"{root}/features")
+    gate.require()
+    stored_feats = write_layer(feature_table(gold).select(*FEATURE_COLUMNS), f"{root}/features")
     return write_layer(training_table(stored_feats).select(*TRAINING_COLUMNS), f"{root}/training")
 
 

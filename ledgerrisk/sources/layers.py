@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,9 +39,15 @@ def append_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[
     writer.parquet(path)
 
 
-def overwrite_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
-    """Replace a derived layer; when partitioned, only the partitions present in ``df`` are replaced."""
-    writer = _rebalanced(df, partition_by).write.mode("overwrite")
+def overwrite_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
+                    watch: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Replace a derived layer; when partitioned, only the partitions present in ``df`` are replaced.
+
+    ``watch`` may observe the rows in the tasks that write them, where Spark
+    counts each row once even if a task runs again.
+    """
+    rows = _rebalanced(df, partition_by)
+    writer = (watch(rows) if watch else rows).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,8 +1,10 @@
 """The feature quality gate on small feature tables made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerrisk.operators.checks import QualityGateError, quality_gate, quality_report
+from ledgerrisk.operators.checks import QualityGateError, WatchedGate, quality_gate, quality_report
+from ledgerrisk.plans.common import write_layer
 
 SCHEMA = "account_id long, spend_30d double, txn_count_30d long, spend_per_txn_30d double, recency_days_is_inactive_30d int"
 
@@ -39,3 +41,17 @@ def test_empty_table_fails_without_division_error(spark):
     report = quality_report(feats(spark).limit(0)).collect()
     assert failed(report) == {("not_empty", "*")}
     assert all(r["observed"] is None for r in report if r["rule"] == "null_rate")
+
+
+def test_gate_judges_rows_while_they_are_written(spark, scratch_dir):
+    table = feats(spark).drop("spend_per_txn_30d")
+    gate = WatchedGate(lambda df: df.withColumn("spend_per_txn_30d", F.col("spend_30d") / F.col("txn_count_30d")))
+    stored = write_layer(table, f"{scratch_dir}/a", ["recency_days_is_inactive_30d"], watch=gate)
+    assert [r.asDict() for r in gate.require()] == [r.asDict() for r in quality_gate(feats(spark))]
+    assert stored.count() == 20 and stored.columns == table.columns
+    table = feats(spark, [(3, 2, -1)])
+    for number, rows in enumerate((table, table.limit(0))):
+        gate = WatchedGate()
+        write_layer(rows, f"{scratch_dir}/b{number}", watch=gate)
+        with pytest.raises(QualityGateError):
+            gate.require()

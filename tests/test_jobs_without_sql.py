@@ -128,8 +128,9 @@ def test_gold_laws(spark, sf01):
 
 def test_failed_gate_writes_nothing(spark, scratch_dir, monkeypatch):
     # A made-up gold table with a negative count, which the gate must stop.
-    bad = spark.createDataFrame([(1, 10.0, -1, 3)], "account_id long, spend_30d double, txn_count_30d long, recency_days int")
-    monkeypatch.setattr(accounts, "gold_account_risk_30d", lambda *args, **kwargs: bad)
+    bad = spark.sql("SELECT 1L account_id, 10D spend_30d, -1L txn_count_30d, 3 recency_days, DATE'2026-05-31' process_date")
+    monkeypatch.setattr(accounts, "window_silver", lambda *args: None)
+    monkeypatch.setattr(accounts, "gold_account_risk", lambda *args: bad)
     with pytest.raises(QualityGateError):
         accounts.account_features_gated(spark, "unused", out_dir=scratch_dir)
     assert not os.path.exists(f"{scratch_dir}/features")
