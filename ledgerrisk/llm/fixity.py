@@ -19,7 +19,7 @@ LEAF_BYTES, FAN_OUT = 1 << 16, 16
 
 
 def response_records(pages: DataFrame, records_per_archive: int = 1000) -> DataFrame:
-    """WARC response records (archive, offset, record_id, content) from rows (page_id, url, html).
+    """WARC response records (archive, record_id, content) from rows (page_id, url, html).
 
     Pages lie in ascending page_id order, ``records_per_archive`` ids to an
     archive.  Null urls and pages are empty; rows without a page_id share one
@@ -29,17 +29,26 @@ def response_records(pages: DataFrame, records_per_archive: int = 1000) -> DataF
     head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")),
                     F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
                     F.length(body).cast("string"), F.lit("\r\n\r\n")).cast("binary")
-    records = pages.select(F.expr(f"page_id div {records_per_archive}").alias("archive"), F.col("page_id").alias("record_id"),
-                           F.concat(head, body, F.lit("\r\n\r\n").cast("binary")).alias("content"))
-    before = Window.partitionBy("archive").orderBy("record_id", "content").rowsBetween(Window.unboundedPreceding, -1)
-    return records.withColumn("offset", F.coalesce(F.sum(F.length("content")).over(before), F.lit(0)))
+    return pages.select(F.expr(f"page_id div {records_per_archive}").alias("archive"), F.col("page_id").alias("record_id"),
+                        F.concat(head, body, F.lit("\r\n\r\n").cast("binary")).alias("content"))
 
 
-def _digests(records: DataFrame, replica: str) -> DataFrame:
-    """One row per archive, offset and content, with the number of copies."""
-    digest = F.unhex(F.sha2(F.col("content").cast("binary"), 256)).alias("digest")
-    rows = records.select(F.lit(replica).alias("replica"), "archive", "offset", "record_id", digest)
-    return rows.groupBy("replica", "archive", "offset", "digest").agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies"))
+def record_digests(records: DataFrame) -> DataFrame:
+    """Each record's place and SHA-256 (archive, offset, record_id, digest), with records in order of their ids.
+
+    An offset is the length of all records before it in the archive.  Contents
+    are hashed and measured where they are read and never moved.
+    """
+    content = F.col("content").cast("binary")
+    rows = records.select("archive", "record_id", F.unhex(F.sha2(content, 256)).alias("digest"),
+                          F.coalesce(F.length(content), F.lit(0)).alias("length"))
+    before = Window.partitionBy("archive").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.select("archive", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "record_id", "digest")
+
+
+def _counted(digests: DataFrame, replica: str) -> DataFrame:
+    """One row per place, record and digest, with the number of copies."""
+    return digests.groupBy(F.lit(replica).alias("replica"), "archive", "offset", "record_id", "digest").agg(F.count("*").alias("copies"))
 
 
 def _joined(children: DataFrame, level: int) -> DataFrame:
@@ -72,16 +81,19 @@ def _differing(rows: DataFrame, keys: list[str], kept: list[str]) -> DataFrame:
 
 
 def audit(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Every record that differs between two replicas (archive, offset, record_id, content).
-
-    ``archive`` is an integer.  Returns archive, offset, record_id, problem
-    (``changed``, ``missing`` or ``extra`` in the second replica, ``repeated`` if
-    only the number of copies differs) and both SHA-256 digests.  Where a place
-    holds several records, they are compared in the order of their digests.
-    Null contents have a null digest; a null archive or offset is returned as
-    -1.  Equal or empty replicas give no rows.
+    """Every record that differs between two replicas, each given as in :func:`record_digests`.
+
+    ``archive`` is an integer.  Returns archive, offset, record_id, problem and
+    both SHA-256 digests.  The problem is ``changed``, or ``missing`` or
+    ``extra`` in the second replica; a record stored more or less often than
+    in the first is extra or missing too.  Inside the ranges that differ,
+    records are matched by id and digest, so those that only moved because an
+    earlier one was lost are not reported.  Where several records of one id
+    changed, they are paired in the order of their digests.  Null contents
+    have a null digest; a null archive or offset is returned as -1.  Equal or
+    empty replicas give no rows.
     """
-    digests = stored(_digests(first, "first").union(_digests(second, "second")), "record-digests")
+    digests = stored(_counted(first, "first").union(_counted(second, "second")), "record-digests")
     trees, root = merkle_trees(digests)
     suspects = _differing(trees.filter(F.col("level") == root), ["archive", "node"], ["digest"]).select("archive", "node")
     for level in range(root - 1, -1, -1):
@@ -89,15 +101,18 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
                   .withColumn("parent", F.floor(F.col("node") / FAN_OUT)))
         parents = suspects.withColumnRenamed("node", "parent")
         suspects = _differing(inside.join(parents, ["archive", "parent"], "left_semi"), ["archive", "node"], ["digest"]).select("archive", "node")
-    place = Window.partitionBy("replica", "archive", "offset").orderBy("digest")
     records = (digests.withColumn("archive", F.coalesce("archive", F.lit(-1))).withColumn("offset", F.coalesce("offset", F.lit(-1)))
-               .withColumn("node", F.floor(F.col("offset") / LEAF_BYTES)).join(suspects, ["archive", "node"], "left_semi")
-               .withColumn("turn", F.row_number().over(place)))
-    left, right = (records.filter(F.col("replica") == r).select("archive", "offset", "turn", *(
-        F.col(c).alias(f"{c}_{r}") for c in ("digest", "record_id", "copies"))) for r in ("first", "second"))
-    both = left.join(right, ["archive", "offset", "turn"], "full").filter(
-        ~(F.col("digest_first").eqNullSafe(F.col("digest_second")) & F.col("copies_first").eqNullSafe(F.col("copies_second"))))
-    problem = (F.when(F.col("copies_second").isNull(), "missing").when(F.col("copies_first").isNull(), "extra")
-               .when(F.col("digest_first").eqNullSafe(F.col("digest_second")), "repeated").otherwise("changed"))
-    return both.select("archive", "offset", F.coalesce("record_id_first", "record_id_second").alias("record_id"), problem.alias("problem"),
-                       F.lower(F.hex("digest_first")).alias("first_sha256"), F.lower(F.hex("digest_second")).alias("second_sha256"))
+               .withColumn("node", F.floor(F.col("offset") / LEAF_BYTES)).join(suspects, ["archive", "node"], "left_semi"))
+    # Ranges that do not differ hold the same copies in both replicas, so the surplus here is that of the whole archive.
+    in_first = F.col("replica") == "first"
+    surplus = records.groupBy("archive", "record_id", "digest").agg(
+        F.sum(F.when(in_first, F.col("copies")).otherwise(-F.col("copies"))).alias("surplus"),
+        F.coalesce(F.min(F.when(in_first, F.col("offset"))), F.min("offset")).alias("offset")).filter("surplus <> 0")
+    lost = F.col("surplus") > 0
+    paired = surplus.withColumn("turn", F.row_number().over(Window.partitionBy("archive", "record_id", lost).orderBy("digest")))
+    both = paired.groupBy("archive", "record_id", "turn").agg(
+        F.coalesce(F.min(F.when(lost, F.col("offset"))), F.min("offset")).alias("offset"),
+        *(F.max(F.when(side, F.lower(F.hex("digest")))).alias(name) for side, name in ((lost, "first_sha256"), (~lost, "second_sha256"))),
+        F.count_if(lost).alias("_first"), F.count_if(~lost).alias("_second"))
+    problem = F.when(F.col("_second") == 0, "missing").when(F.col("_first") == 0, "extra").otherwise("changed")
+    return both.select("archive", "offset", "record_id", problem.alias("problem"), "first_sha256", "second_sha256")
