@@ -7,7 +7,8 @@ choose alike and neighbouring passages mostly share.  Only passages whose
 representative occurs in more than one document are extended to a
 representative of twice the length, and so on up to the full length.  The last
 level names the first document of each passage, and every later document
-loses the words that such a passage covers.
+loses the words that such a passage covers.  There a passage is known by two
+independent 64-bit hashes, so that one collision deletes nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from ledgerrisk.llm.storage import stored
 from ledgerrisk.llm.words import split_words, window_hashes, word_hashes
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+_SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
 def levels(length: int, shortest: int = 20) -> list[int]:
@@ -47,6 +49,11 @@ def representatives(hashes: np.ndarray, size: int, length: int) -> np.ndarray:
     return least
 
 
+def second_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Another hash of every run of ``length`` words; runs that collide in ``window_hashes`` differ here."""
+    return window_hashes(hashes * _SECOND, length)
+
+
 def _alive(hashes: np.ndarray, found: pa.Scalar, size: int, length: int) -> np.ndarray:
     """Which passages have a representative of ``size`` words among ``found``."""
     known = found.values.to_numpy(zero_copy_only=False).view(np.uint64)
@@ -54,20 +61,30 @@ def _alive(hashes: np.ndarray, found: pa.Scalar, size: int, length: int) -> np.n
 
 
 def _candidates(size: int, before: int | None, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """From (id, text, found, doc): the representatives (id, window) of passages that survived the level ``before``."""
+    """From (id, text, found, doc): the representatives (id, window) of passages that survived the level ``before``.
+
+    At the last level these are the passages themselves, and their second hash follows.
+    """
+    last = size == length
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, windows = [], []
+            ids, windows, seconds = [], [], []
             for row in range(len(batch)):
                 hashes = word_hashes(split_words(batch.column(1)[row].as_py()))
                 chosen = representatives(hashes, size, length)
+                second = second_hashes(hashes, length) if last else chosen
                 if before and len(chosen):
-                    chosen = chosen[_alive(hashes, batch.column(2)[row], before, length)]
-                windows.append(np.unique(chosen))
-                ids.append(np.full(len(windows[-1]), batch.column(0)[row].as_py(), np.int64))
+                    alive = _alive(hashes, batch.column(2)[row], before, length)
+                    chosen, second = chosen[alive], second[alive]
+                distinct, places = np.unique(chosen, return_index=True)
+                windows.append(distinct)
+                seconds.append(second[places])
+                ids.append(np.full(len(distinct), batch.column(0)[row].as_py(), np.int64))
             if ids:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(windows).view(np.int64))], ["_id", "window"])
+                columns = [np.concatenate(ids), np.concatenate(windows).view(np.int64)]
+                columns += [np.concatenate(seconds).view(np.int64)] if last else []
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_id", "window", "second"][:len(columns)])
     return run
 
 
@@ -119,15 +136,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
                        F.struct(*(docs[c] for c in docs.columns if c != text_column)).alias("_doc"))
     # All levels and the last step join these rows by id, so the texts are moved once.
     texts, nothing = rows.filter("_id IS NOT NULL"), F.lit(None).cast("array<long>").alias("_found")
-    alive, before, schema = texts.select("_id", text_column, nothing, "_doc"), None, "_id long, window long"
+    alive, before = texts.select("_id", text_column, nothing, "_doc"), None
     for size in levels(length):
-        windows = alive.mapInArrow(_candidates(size, before, length), schema)
+        keys = ["window", "second"] if size == length else ["window"]
+        windows = alive.mapInArrow(_candidates(size, before, length), ", ".join(f"{c} long" for c in ("_id", *keys)))
         if before is None:
             windows = stored(windows, "passage-seeds")
-        firsts = windows.groupBy("window").agg(F.min("_id").alias("first"))
+        firsts = windows.groupBy(*keys).agg(F.min("_id").alias("first"))
         if size < length:
             firsts = windows.groupBy("window").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).filter("first < last")
-        shared = windows.join(firsts.select("window", "first"), "window")
+        shared = windows.join(firsts.select(*keys, "first"), keys)
         if size == length:
             shared = shared.filter("_id > first")
         found = shared.groupBy("_id").agg(F.collect_set("window").alias("_found"))
