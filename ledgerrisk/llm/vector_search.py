@@ -160,9 +160,12 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> D
     opened = stored(asked.withColumn("place", F.lit(1)).join(blocks.filter("place = 1"), "place")
                     .select("q_block", "q_ids", "q_vectors", F.lit(None).cast("binary"), "ids", "vectors")
                     .mapInArrow(search, _OPENED), "first-answers")
-    count = numbered.count()
-    pairs = (opened.select("q_block", "need", F.explode(F.sequence(F.lit(2), F.lit(max(2, count)))).alias("place"))
-             .join(numbered, "place").filter("norm >= need").select("q_block", "place"))
+    # Blocks lie in order of norm, so those that a query block still needs end at one place: the last norm before its need.
+    marks = numbered.select("norm", "place", F.lit(None).cast("long").alias("q_block")).union(
+        opened.select("need", F.lit(None).cast("int"), "q_block"))
+    so_far = Window.orderBy(F.desc("norm"), F.col("q_block").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = marks.withColumn("end", F.max("place").over(so_far)).filter("q_block IS NOT NULL AND end >= 2")
+    pairs = ends.select("q_block", F.explode(F.sequence(F.lit(2), "end")).alias("place"))
     further = (pairs.join(blocks, "place").join(opened, "q_block").repartition("q_block", "place")
                .select("q_block", "q_ids", "q_vectors", "floors", "ids", "vectors").mapInArrow(search, _OPENED))
     answers = opened.select(F.inline("found")).union(further.select(F.inline("found")))

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
-from ledgerrisk.llm import chat, fixity, packing, sentencepiece_codec
+from ledgerrisk.llm import chat, fixity, packing, sentencepiece_codec, vector_search
 from ledgerrisk.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from ledgerrisk.llm.language import fit_languages, identify_languages
 from ledgerrisk.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from ledgerrisk.llm.repeated_passages import levels, remove_repeated_passages
+from ledgerrisk.llm.repeated_passages import levels, remove_repeated_passages, second_hashes
 from ledgerrisk.llm.storage import stored
 from ledgerrisk.llm.token_files import read_token_files, write_token_files
 from ledgerrisk.llm.vector_search import top_inner_products
+from ledgerrisk.llm.words import window_hashes
 
 DOCS = "doc_id long, text string, found string, sequence_id long"
 
@@ -212,7 +213,9 @@ def test_documents_in_many_known_languages_stay(spark):
     assert keep_known_languages(spark, corpus, "").count() == 5
 
 
-def test_top_inner_products_match_brute_force(spark):
+@pytest.mark.parametrize("block", [vector_search.VECTOR_BLOCK, 32])
+def test_top_inner_products_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", block)
     draw = np.random.default_rng(5)
     vectors = [(int(i), [int(x) for x in draw.integers(-20, 20, 8) * (1 + i % 5)]) for i in range(300)]
     vectors += [(300, vectors[7][1]), (301, [0] * 8), (302, None), (303, [5])]
@@ -251,15 +254,29 @@ def test_chat_parts_become_placeholders():
 
 
 def test_fixity_audit_finds_damage(spark):
-    # A replica deliberately corrupted for the test.
-    pages = spark.createDataFrame([(i, f"http://x/{i}", "p" * (i * 37 % 3000)) for i in range(400)] + [(None, None, None)], "page_id long, url string, html string")
+    # A replica deliberately corrupted for the test: after the lost record, all others of its archive lie elsewhere.
+    pages = spark.createDataFrame([(i, f"http://x/{i}", "p" * (i * 37 % 3000)) for i in range(400)] + [(None, None, None)] * 2, "page_id long, url string, html string")
     records = fixity.response_records(pages, records_per_archive=150)
     other = records.filter("record_id IS NULL OR record_id <> 17").withColumn(
         "content", F.when(F.col("record_id").isin(200, 399), F.lit(b"bad")).otherwise(F.col("content")))
-    extra = records.filter("record_id = 5").withColumn("offset", F.lit(10**7))
-    got = {(r.record_id, r.problem) for r in fixity.audit(records, other.unionByName(extra)).collect()}
-    assert got == {(17, "missing"), (200, "changed"), (399, "changed"), (5, "extra")}
-    assert fixity.audit(records, records).count() == 0 and fixity.audit(records.filter("false"), records.filter("false")).count() == 0
+    other = other.unionByName(records.filter("record_id = 5")).unionByName(records.filter("record_id IS NULL").limit(1))
+    first, second = fixity.record_digests(records), fixity.record_digests(other)
+
+    left, right = (Counter((r.archive, r.record_id, hashlib.sha256(r.content).hexdigest()) for r in t.collect()) for t in (records, other))
+    want = {(key[1], "first", key[2]) for key in left - right} | {(key[1], "second", key[2]) for key in right - left}
+    found = fixity.audit(first, second).collect()
+    assert {(r.record_id, r.problem) for r in found} == {(17, "missing"), (200, "changed"), (399, "changed"), (5, "extra"), (None, "extra")}
+    assert {(r.record_id, side, sha) for r in found for side, sha in (("first", r.first_sha256), ("second", r.second_sha256)) if sha} == want
+    assert fixity.audit(first, first).count() == 0 and fixity.audit(first.filter("false"), first.filter("false")).count() == 0
+
+
+def test_passages_are_told_apart_when_one_hash_collides():
+    left, right, other = (np.array([x], np.uint64) for x in (12345, 678, 999))
+    def mixed(x):
+        return (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    one, two = np.concatenate([left, right]), np.concatenate([other, right + mixed(left) - mixed(other)])
+    assert window_hashes(one, 2) == window_hashes(two, 2)
+    assert second_hashes(one, 2) != second_hashes(two, 2)
 
 
 def varint(value: int) -> bytes:
