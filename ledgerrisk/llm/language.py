@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
-from ledgerrisk.llm.segments import beside_text, slices
+from ledgerrisk.llm.segments import beside_text, release_memory, slices
 
 UNDETERMINED = "und"
 FEATURES = 1 << 15
@@ -35,7 +35,7 @@ SCRIPTS = (
 )
 _NAMES = ["other", *sorted({name for *_, name in SCRIPTS})]
 _LAST_LETTER = 0x323AF
-_SLICE = 1 << 21
+_SLICE = 1 << 19
 _DRAWS = 1 << 40
 
 
@@ -91,6 +91,7 @@ class LanguageModel:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for batch in slices(batches, text=0):
         texts, languages = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), object)
         for language in dict.fromkeys(languages):
@@ -170,6 +171,7 @@ def _label(model: LanguageModel, penalty: float, text_column: str) -> Callable[[
     names = pa.array(model.languages, pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in slices(beside_text(batches, text_column)):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             parts, first, size = [], 0, 0

@@ -7,6 +7,7 @@ repeat a lot, and most segments are found in a cache.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
@@ -222,3 +223,12 @@ def encoder(definition: str, special_strings: bool = True) -> SegmentEncoder:
     for other in _ENCODERS.keys() - {key}:
         _ENCODERS[other].forget()
     return _ENCODERS[key]
+
+
+def release_memory() -> None:
+    """Gives back what earlier tasks of other kinds left in this Python worker, which Spark uses again."""
+    _ENCODERS.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library keeps freed memory this way
+    if trim:
+        trim(0)
