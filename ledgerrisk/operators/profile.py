@@ -75,18 +75,17 @@ def _amount_band(amount: Column) -> Column:
     return F.floor(F.log2(amount) * 8)
 
 
-def high_value_counts(rows: DataFrame, stats: DataFrame, keys: list[str], multiple: int = 2, weight: str | None = None) -> DataFrame:
+def high_value_counts(rows: DataFrame, stats: DataFrame, keys: list[str], multiple: int = 2) -> DataFrame:
     """Per key, the number of rows with an amount of at least ``multiple`` times the key's mean, as ``_high``.
 
     ``stats`` holds each key's sum and number of amounts, ``_spend`` and
     ``_n``.  Amounts are counted by band.  Bands above the one that holds the
     threshold count as a whole, and only that band's distinct amounts are
     compared one by one, exactly in decimals.  The join moves amounts by key
-    and band, so those of a hot account lie in many tasks.  ``weight`` names a
-    column with the number of transactions that a row stands for.
+    and band, so those of a hot account lie in many tasks.
     """
     band = _amount_band(F.col("amount").cast("double")).alias("_band")
-    amounts = rows.groupBy(*keys, band, "amount").agg(F.sum(weight or F.lit(1)).alias("_rows"))
+    amounts = rows.groupBy(*keys, band, "amount").agg(F.count(F.lit(1)).alias("_rows"))
     # The threshold as a double may be off in its last digits; both bands that it could lie in are compared exactly.
     threshold = F.col("_spend").cast("double") * multiple / F.col("_n")
     limits = stats.select(*keys, "_spend", "_n", _amount_band(threshold * (1 - 1e-9)).alias("_from"), _amount_band(threshold * (1 + 1e-9)).alias("_to"))
@@ -218,37 +217,52 @@ def _sample_deviation() -> Column:
     return F.when(F.col("n") > 1, F.sqrt(spread / (F.col("n").cast("double") * (F.col("n") - 1))) / 100)
 
 
+def _high_value_by_state(rows: DataFrame, states: DataFrame, spans: DataFrame, days: int, multiple: int = 2) -> DataFrame:
+    """Per account and state, the number of its transactions of at least ``multiple`` times the state's mean, as ``_high``.
+
+    A transaction counts in the state in which it enters the windows and in
+    those that follow until it leaves.  Each state therefore carries the limits
+    of the few that can follow, so transactions are joined by account and
+    entry, never copied to their windows, and only those over a limit go on.
+    """
+    # The least number of cents that reaches the limit, exactly.
+    least = F.expr(f"({multiple} * cents + n - 1) div n")
+    ahead = Window.partitionBy("account_id").orderBy("number").rangeBetween(Window.currentRow, days)
+    limits = states.select(
+        "account_id", "number", F.collect_list(F.struct(F.col("number").alias("state"), least.alias("least"))).over(ahead).alias("limits"))
+    entering = rows.join(spans, "event_date").select(
+        "account_id", F.col("enters").alias("number"), "leaves", (F.col("amount") * 100).cast("long").alias("paid"))
+    return (entering.join(limits, ["account_id", "number"]).select("account_id", "leaves", "paid", F.inline("limits"))
+            .where((F.col("state") < F.col("leaves")) & (F.col("paid") >= F.col("least")))
+            .groupBy("account_id", F.col("state").alias("number")).agg(F.count(F.lit(1)).alias("_high")))
+
+
 def account_snapshots(silver: DataFrame, dates: DataFrame, days: int = 30) -> DataFrame:
     """One gold profile per account and process date, for all dates in one pass.
 
     Running sums of the changes give every window's totals, so a transaction
-    is not copied to each window that holds it.  Only the high-value ratio
-    depends on each window's own mean; it is worked out for the amounts that
-    reach twice the lowest mean of their account.  A snapshot for date d uses
-    only events before d + 1 day, so later transactions never change it.
+    is not copied to each window that holds it.  An account's state lasts from
+    one change to the next and is expanded to its process dates at the very
+    end.  A snapshot for date d uses only events before d + 1 day, so later
+    transactions never change it.
     """
     rows = positive_amounts(silver).where(F.col("account_id").isNotNull())
     rows = materialize(rows.select("account_id", "amount", "merchant_id", "event_date"))
     # One row for each process date, so one task can number them.
     numbered = materialize(dates.select("process_date", F.row_number().over(Window.orderBy("process_date")).alias("number")))
+    spans = F.broadcast(_window_spans(numbered, days))  # one row for each calendar day
     so_far = Window.partitionBy("account_id").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     following = F.lead("number").over(Window.partitionBy("account_id").orderBy("number"))
-    states = _changes(rows, _window_spans(numbered, days)).select(
-        "account_id", "number", following.alias("until"), *(F.sum(c).over(so_far).cast(kind).alias(c) for c, kind in (
-            ("cents", "decimal(38,0)"), ("squares", "decimal(38,0)"), ("n", "long"), ("merchants", "long"))), F.max("last").over(so_far).alias("last"))
     # After its last change an account has no rows left in any window.
-    active = states.where(F.col("n") > 0).withColumn("number", F.explode(F.sequence("number", F.col("until") - 1)))
-    stats = materialize(active.join(numbered, "number").select(
-        "account_id", "process_date", (F.col("cents").cast("decimal(36,0)") / 100).cast("decimal(38,2)").alias("_spend"), F.col("n").alias("_n"),
-        _sample_deviation().alias("spend_volatility_30d"), F.col("merchants").alias("merchant_diversity_30d"), F.col("last").alias("_last")))
-
-    lowest = stats.groupBy("account_id").agg(F.min(F.col("_spend").cast("double") / F.col("_n")).alias("_lowest"))
-    # A little below the double of the mean, as the exact test follows.
-    candidates = (rows.groupBy("account_id", "event_date", "amount").agg(F.count(F.lit(1)).alias("_rows")).join(materialize(lowest), "account_id")
-                  .where(F.col("amount").cast("double") >= F.col("_lowest") * 1.999999))
-    keys = ["account_id", "process_date"]
-    high = high_value_counts(pair_with_snapshots(candidates, dates, days), stats, keys, weight="_rows")
-    return stats.join(high, keys, "left").select(*keys, *_profile_columns(F.col("process_date")))
+    states = materialize(_changes(rows, spans).select(
+        "account_id", "number", following.alias("until"), *(F.sum(c).over(so_far).cast(kind).alias(c) for c, kind in (
+            ("cents", "decimal(38,0)"), ("squares", "decimal(38,0)"), ("n", "long"), ("merchants", "long"))),
+        F.max("last").over(so_far).alias("last")).where(F.col("n") > 0))
+    stats = states.join(_high_value_by_state(rows, states, spans, days), ["account_id", "number"], "left").select(
+        "account_id", F.explode(F.sequence("number", F.col("until") - 1)).alias("number"),
+        (F.col("cents").cast("decimal(36,0)") / 100).cast("decimal(38,2)").alias("_spend"), F.col("n").alias("_n"),
+        _sample_deviation().alias("spend_volatility_30d"), F.col("merchants").alias("merchant_diversity_30d"), F.col("last").alias("_last"), "_high")
+    return stats.join(F.broadcast(numbered), "number").select("account_id", "process_date", *_profile_columns(F.col("process_date")))
 
 
 def last_event_before(silver: DataFrame, as_of) -> DataFrame:
