@@ -108,4 +108,4 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str, out_dir: str
     near = stored_silver(spark, source_dir, root).where(F.col("event_date").between(span["first"], span["last"]))
     gold = write_layer(account_snapshots(near, affected), gold_path, ["process_date"])
     write_layer(spark.createDataFrame([], pending.schema), pending_path)
-    return gold.join(affected, "process_date", "left_semi").select(*gold.columns)
+    return gold.join(F.broadcast(affected), "process_date", "left_semi").select(*gold.columns)
