@@ -72,15 +72,17 @@ def merge_into_silver(existing: DataFrame, batch_bronze: DataFrame) -> tuple[Dat
     batch's rejects).  A payload already in silver keeps its earlier stamp
     and appears once; retries within the batch collapse.  Equal payloads
     share their event date, so existing silver is only read for the batch's
-    dates (the semi-join lets Spark prune the other partitions).
+    dates (the semi-join lets Spark prune the other partitions).  Dates are at
+    most one per calendar day and go to every task, so that silver is not
+    shuffled by day, with whole days of rows in one task.
     """
     valid, rejected = split_invalid(batch_bronze)
-    fresh = silver_from_valid(valid)
-    batch_dates = fresh.select("event_date").distinct()
+    fresh = materialize(silver_from_valid(valid))
+    batch_dates = F.broadcast(fresh.select("event_date").distinct())
     nearby = existing.join(batch_dates, "event_date", "left_semi")
     key = PAYLOAD_COLUMNS
-    fresh_new = fresh.join(nearby.select(*key), [fresh[c].eqNullSafe(nearby[c]) for c in key], "left_anti")
-    gaining = fresh_new.select("event_date").distinct()
+    fresh_new = materialize(fresh.join(nearby.select(*key), [fresh[c].eqNullSafe(nearby[c]) for c in key], "left_anti"))
+    gaining = F.broadcast(fresh_new.select("event_date").distinct())
     kept = existing.join(gaining, "event_date", "left_semi")
     merged = kept.select(*SILVER_COLUMNS).unionByName(fresh_new.select(*SILVER_COLUMNS))
     return merged, rejected
