@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerrisk.operators.profile import as_date
-from ledgerrisk.plans.common import silver
+from ledgerrisk.config import materialize
+from ledgerrisk.operators.cleaning import silver_transactions
+from ledgerrisk.operators.profile import account_snapshots, as_date
+from ledgerrisk.plans.common import bronze, silver
 from ledgerrisk.plans.events import account_default_history
-from ledgerrisk.plans.snapshots import HORIZON, OBSERVED_THROUGH, snapshot_training, snapshots
+from ledgerrisk.plans.snapshots import HORIZON, OBSERVED_THROUGH, registered_dates, snapshot_training
+from ledgerrisk.schemas import BRONZE_COLUMNS
 
 
 def first_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -18,9 +21,14 @@ def first_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def early_warning_lead_time(spark: SparkSession, source_dir: str, days: int = HORIZON) -> DataFrame:
-    """Per defaulted account: snapshots in the ``days`` before, how many were stressed, and how early the first of them was."""
-    defaults = first_defaults(spark, source_dir)
-    flags = snapshot_training(snapshots(spark, source_dir)).select("account_id", "process_date", "behavioral_stress_flag")
+    """Per defaulted account: snapshots in the ``days`` before, how many were stressed, and how early the first of them was.
+
+    A snapshot depends on its own account only, so the other accounts' rows
+    are left out before they are validated and profiled.
+    """
+    defaults = materialize(first_defaults(spark, source_dir))
+    rows = silver_transactions(bronze(spark, source_dir).join(defaults, "account_id", "left_semi").select(*BRONZE_COLUMNS))
+    flags = snapshot_training(account_snapshots(rows, registered_dates(spark, source_dir))).select("account_id", "process_date", "behavioral_stress_flag")
     ahead = F.datediff("first_default_date", "process_date")
     stressed = F.col("behavioral_stress_flag") == 1
     found = flags.join(defaults, "account_id").where(ahead.between(1, days)).groupBy("account_id").agg(

@@ -1,6 +1,7 @@
 """Plan shape: built-in expressions only, filters reach the scan or the deduplication, few shuffles."""
 
 from ledgerrisk.operators.profile import gold_account_risk
+from ledgerrisk.plans import outcomes
 from ledgerrisk.plans.common import silver, window_silver
 from ledgerrisk.plans.landing import decode_transaction_messages
 
@@ -36,3 +37,12 @@ def test_decode_reads_only_needed_columns(spark, sf001):
     text = plan(decode_transaction_messages(spark, sf001))
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in text or (
         "ReadSchema: struct<partition:int,offset:bigint,value:binary>" in text)
+
+
+def test_lead_time_profiles_only_defaulted_accounts(spark, sf01, monkeypatch):
+    profiled, build = [], outcomes.account_snapshots
+    monkeypatch.setattr(outcomes, "account_snapshots", lambda rows, dates: profiled.append(rows) or build(rows, dates))
+    outcomes.early_warning_lead_time(spark, sf01)
+    accounts = profiled[0].select("account_id").distinct()
+    assert not accounts.isEmpty()
+    assert accounts.join(outcomes.first_defaults(spark, sf01), "account_id", "left_anti").isEmpty()
