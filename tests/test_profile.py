@@ -2,14 +2,19 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from compare import compare
 from ledgerrisk.operators.cleaning import silver_transactions, split_invalid
 from ledgerrisk.operators.features import feature_table, training_table
-from ledgerrisk.operators.profile import gold_account_risk, high_value_counts, trailing_window, with_dormant_accounts
+from ledgerrisk.operators.profile import account_snapshots, gold_account_risk, high_value_counts, trailing_window, with_dormant_accounts
+from ledgerrisk.plans.refinery import merge_into_silver
 from ledgerrisk.schemas import BRONZE_SCHEMA
 
 AS_OF = "2024-03-31"
@@ -108,3 +113,42 @@ def test_high_value_counts_at_the_threshold(spark):
     got = {r["account_id"]: r["_high"] for r in high_value_counts(rows, stats, ["account_id"]).collect()}
     want = {k: sum(a * len(found) >= 2 * sum(found) for a in found) for k, found in amounts.items()}
     assert got == {k: n for k, n in want.items() if n}
+
+
+def test_snapshots_equal_a_profile_of_each_date(spark):
+    """Amounts at, just below and above twice the mean of windows that overlap, for made-up accounts."""
+    draw = random.Random(8)
+    first = dt.date(2024, 1, 1)
+    rows = [(n, n % 7, draw.choice([1.0, 2.0, 4.0, round(draw.uniform(0.01, 90), 2)]), draw.choice(["A", "B", None]), "CARD",
+             f"{first + dt.timedelta(draw.randint(0, 120))}T10:00:00Z", STAMP) for n in range(400)]
+    silver = silver_transactions(spark.createDataFrame(rows, BRONZE_SCHEMA))
+    dates = [first + dt.timedelta(d) for d in (0, 29, 30, 31, 32, 75, 119, 160)]
+    got = account_snapshots(silver, spark.createDataFrame([(d,) for d in dates], "process_date date"))
+    want = reduce(DataFrame.unionByName, (gold_account_risk(silver, d, share=False) for d in dates))
+    assert compare(got.toArrow(), want.select(*got.columns).toArrow()) == []
+
+
+def _joins(node) -> list[tuple[str, str]]:
+    """The joins of an executed plan, each with its left keys."""
+    return re.findall(r"(SortMergeJoin|ShuffledHashJoin|BroadcastHashJoin) \[(.*?)\], \[", node._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_hot_account_is_not_counted_in_one_task(spark, bronze):
+    """Transactions meet their windows' limits by account and date of entry, never by account alone."""
+    silver = silver_transactions(bronze)
+    dates = spark.createDataFrame([(dt.date(2024, 3, 31),), (dt.date(2024, 4, 2),)], "process_date date")
+    joins = [keys for kind, keys in _joins(account_snapshots(silver, dates)) if kind != "BroadcastHashJoin" or "account_id" in keys]
+    assert joins and all("number" in keys or "enters" in keys for keys in joins)
+
+
+def test_merging_never_gathers_a_day_in_one_task(spark, bronze, scratch_dir):
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")  # as for tables too large for Spark to send to every task by itself
+    silver_transactions(bronze).write.partitionBy("event_date").parquet(scratch_dir + "/silver")
+    stored = spark.read.schema(silver_transactions(bronze).schema).parquet(scratch_dir + "/silver")
+    merged, _ = merge_into_silver(stored, bronze.withColumn("transaction_id", F.col("transaction_id") + 100))
+    assert merged.count() == 20
+    by_day = [kind for kind, keys in _joins(merged) if keys.startswith("event_date")]
+    spark.conf.set(size, before)
+    assert by_day and set(by_day) == {"BroadcastHashJoin"}
