@@ -8,8 +8,10 @@ another value out.  Signatures that share such a key are candidates, and a
 candidate becomes a link only if the full shingle sets are similar enough.
 
 Groups of any size stay linear.  Texts with equal sets are one node.  In a
-bucket, members are first compared with one pivot; pairs whose ends are already
-connected are never compared, since they cannot change a component.
+bucket, members are first compared with one pivot, the text that shares keys with
+the most others: it lies in the middle of a family of edited copies, whichever of
+them are in the table.  Pairs whose ends are already connected are never compared,
+since they cannot change a component.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from ledgerrisk.config import materialize
 from ledgerrisk.llm.words import shingle_set
 
 CHUNKS, CHUNK_VALUES = 8, 5
+_BINS = [f"bins{i}" for i in range(16)]
 _SEEDS = np.random.default_rng(20240607).integers(1, 2**63, (2, CHUNKS * CHUNK_VALUES), np.uint64)
 _XOR, _TIMES = _SEEDS[0][:, None], _SEEDS[1][:, None] * np.uint64(2) + np.uint64(1)
 _BLOCK = 1 << 14
@@ -140,30 +143,51 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(np.full(len(values), key))], ["shingle", "text"])
 
 
+def _bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size of each text's set, and which of 1024 bins its shingles fall into, as the bits of 16 integers."""
+    for batch in batches:
+        sizes, filled = np.zeros(len(batch), np.int64), np.zeros((len(batch), 64 * len(_BINS)), bool)
+        for row, shingles in enumerate(batch.column(2)):
+            values = np.frombuffer(shingles.as_buffer(), np.uint64)
+            sizes[row] = len(values)
+            filled[row, values % np.uint64(filled.shape[1])] = True
+        bits = np.packbits(filled, axis=1).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes), *(pa.array(x) for x in bits.T)],
+                                         ["id", "text", "size", *_BINS])
+
+
 def _possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of one bucket but of two components that could still be similar enough.
 
     A shingle that no other member has cannot be shared.  So two texts share at
     most the smaller number of their other shingles, which rules out nearly
-    all pairs in a large family of loosely similar texts.  An id with several
-    texts has the loosest limits of those that can have a link.
+    all pairs in a large family of loosely similar texts.  A bin that only one of
+    two texts fills holds a shingle that the other lacks; that rules out pairs in
+    a family just under the limit.  An id with several texts has the loosest limits
+    of those that can have a link.
     """
     ids = members.select("id").distinct()
     texts = sets.join(ids, "id", "left_semi").withColumn("text", F.xxhash64("id", "shingles"))
     lonely = (texts.select("text", "shingles").mapInArrow(_shingle_rows, "shingle long, text long").groupBy("shingle")
               .agg(F.count("*").alias("texts"), F.min("text").alias("text")).filter("texts = 1")
               .groupBy("text").agg(F.count("*").alias("own_shingles")))
-    limits = (texts.select("id", "text", (F.length("shingles") / 8).alias("size")).join(lonely, "text", "left")
+    sized = texts.select("id", "text", "shingles").mapInArrow(_bins, ", ".join(f"{c} long" for c in ("id", "text", "size", *_BINS)))
+    limits = (sized.join(lonely, "text", "left")
               .withColumn("shareable", F.col("size") - F.coalesce("own_shingles", F.lit(0)))
               .filter((100 + percent) * F.col("shareable") >= percent * F.col("size"))
-              .groupBy("id").agg(F.min("size").alias("size"), F.max("shareable").alias("shareable")))
+              .groupBy("id").agg(F.min("size").alias("size"), F.max("shareable").alias("shareable"),
+                                 F.array(*(F.bit_and(b) for b in _BINS)).alias("always"), F.array(*(F.bit_or(b) for b in _BINS)).alias("ever")))
     shared_keys = members.groupBy("id").agg(F.collect_set("key").alias("keys"))  # at most one per index
     members = materialize(members.join(limits, "id").join(shared_keys, "id"))
     strangers = members.filter("own <> main")
-    others = members.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "own", "main", "size", "shareable", "keys")))
-    similar = (100 + percent) * F.least("shareable", "shareable_b") >= percent * (F.col("size") + F.col("size_b"))
+    others = members.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "own", "main", "size", "shareable", "always", "ever", "keys")))
+    most = F.least("shareable", "shareable_b")
+    similar = (100 + percent) * most >= percent * (F.col("size") + F.col("size_b"))
+    apart = sum(F.bit_count(F.col(a)[i].bitwiseAND(F.bitwise_not(F.col(b)[i])))
+                for i in range(len(_BINS)) for a, b in (("always", "ever_b"), ("always_b", "ever")))
+    close = (100 - percent) * most >= percent * apart
     once = F.col("key") == F.array_min(F.array_intersect("keys", "keys_b"))  # a pair shares many keys but counts in one bucket
-    return (strangers.join(others, "key").filter("own <> own_b AND (own_b = main_b OR id < id_b)").filter(similar).filter(once)
+    return (strangers.join(others, "key").filter("own <> own_b AND (own_b = main_b OR id < id_b)").filter(similar).filter(close).filter(once)
             .select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct())
 
 
@@ -188,8 +212,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5,
         F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
 
     keys = classes.select("id", "signature").mapInArrow(_index_keys, "key long, id long")
-    pivots = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
-    buckets = materialize(keys.join(pivots.select("key", "pivot"), "key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("id").alias("first"), F.max("id").alias("last"))
+    buckets = materialize(keys.join(shared.filter("first < last").select("key", "members"), "key"))
+    neighbours = buckets.groupBy("id").agg(F.sum("members").alias("near"))
+    pivots = materialize(buckets.join(neighbours, "id").groupBy("key").agg(
+        F.max_by("id", "near").alias("pivot"), F.max("near").alias("near")))
+    buckets = materialize(buckets.select("key", "id").join(pivots, "key"))
     members = buckets.filter("id <> pivot")
 
     # Only texts that share a key with another are ever compared.
@@ -197,8 +225,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5,
     sets = materialize(texts.join(involved, texts.doc_id == involved.id).select("id", "text")
                        .mapInArrow(_sets(words), "id long, shingles binary").distinct())
 
-    # First one comparison per text, with its smallest pivot: this connects most of each group.
-    first = members.groupBy(F.col("id").alias("a")).agg(F.min("pivot").alias("b"))
+    # First one comparison per text, with its most central pivot: this connects most of each group.
+    first = members.groupBy(F.col("id").alias("a")).agg(F.max_by("pivot", "near").alias("b"))
     links = materialize(confirm_links(first, sets, percent))
     components = connected_components(links)
 

@@ -15,6 +15,7 @@ from corpus_pipeline import keep_known_languages
 from ledgerrisk.llm import chat, fixity, packing, sentencepiece_codec, vector_search
 from ledgerrisk.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from ledgerrisk.llm.language import fit_languages, identify_languages
+from ledgerrisk.llm import near_duplicates as near_duplicates_module
 from ledgerrisk.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from ledgerrisk.llm.repeated_passages import levels, remove_repeated_passages, second_hashes
 from ledgerrisk.llm.storage import stored
@@ -104,6 +105,22 @@ def test_near_duplicates_of_an_id_with_several_texts(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(frame).collect()} == {5: 5, 10: 10, 11: 10}
 
 
+def test_near_duplicates_compare_few_pairs_of_a_family(spark, monkeypatch):
+    # Made-up family: 60 copies, each with one edit of its own, are close to text 61 but not to each other; 30 more are too far from it.
+    base, compared = words(1, 146), []
+    def copy(number, edited):
+        place = number * 2 % 120
+        return base[:place] + words(100 + number, edited) + base[place + edited:]
+    texts = [(i, copy(i, 6 if i <= 60 else 16)) for i in [*range(1, 61), *range(62, 92)]] + [(61, base)]
+    def counted(pairs, sets, percent, confirm=near_duplicates_module.confirm_links):
+        compared.append(pairs.count())
+        return confirm(pairs, sets, percent)
+    monkeypatch.setattr(near_duplicates_module, "confirm_links", counted)
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(frame, 85).collect()} == {i: 1 if i <= 61 else i for i, _ in texts}
+    assert sum(compared) <= 2 * len(texts)
+
+
 def test_repeated_passages_go_from_later_documents(docs, rows, nothing):
     first = {}
     for key, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
