@@ -8,7 +8,7 @@ representative occurs in more than one document are extended to a
 representative of twice the length, and so on up to the full length.  The last
 level names the first document of each passage, and every later document
 loses the words that such a passage covers.  There a passage is known by two
-independent 64-bit hashes, so that one collision deletes nothing.
+independent hashes of 96 bits in all, so that one collision deletes nothing.
 """
 
 from __future__ import annotations
@@ -50,8 +50,11 @@ def representatives(hashes: np.ndarray, size: int, length: int) -> np.ndarray:
 
 
 def second_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Another hash of every run of ``length`` words; runs that collide in ``window_hashes`` differ here."""
-    return window_hashes(hashes * _SECOND, length)
+    """A 32-bit hash of every run of ``length`` words; runs that collide in ``window_hashes`` differ here.
+
+    Nearly all that the last level moves are hashes, so its size counts.
+    """
+    return (window_hashes(hashes * _SECOND, length) >> np.uint64(32)).astype(np.uint32)
 
 
 def _alive(hashes: np.ndarray, found: pa.Scalar, size: int, length: int) -> np.ndarray:
@@ -83,7 +86,7 @@ def _candidates(size: int, before: int | None, length: int) -> Callable[[Iterato
                 ids.append(np.full(len(distinct), batch.column(0)[row].as_py(), np.int64))
             if ids:
                 columns = [np.concatenate(ids), np.concatenate(windows).view(np.int64)]
-                columns += [np.concatenate(seconds).view(np.int64)] if last else []
+                columns += [np.concatenate(seconds).view(np.int32)] if last else []
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_id", "window", "second"][:len(columns)])
     return run
 
@@ -139,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     alive, before = texts.select("_id", text_column, nothing, "_doc"), None
     for size in levels(length):
         keys = ["window", "second"] if size == length else ["window"]
-        windows = alive.mapInArrow(_candidates(size, before, length), ", ".join(f"{c} long" for c in ("_id", *keys)))
+        windows = alive.mapInArrow(_candidates(size, before, length), "_id long, window long" + ", second int" * (size == length))
         if before is None:
             windows = stored(windows, "passage-seeds")
         firsts = windows.groupBy(*keys).agg(F.min("_id").alias("first"))

@@ -294,6 +294,7 @@ def test_passages_are_told_apart_when_one_hash_collides():
     one, two = np.concatenate([left, right]), np.concatenate([other, right + mixed(left) - mixed(other)])
     assert window_hashes(one, 2) == window_hashes(two, 2)
     assert second_hashes(one, 2) != second_hashes(two, 2)
+    assert second_hashes(one, 2).itemsize == 4  # the last level moves one for every passage
 
 
 def varint(value: int) -> bytes:
