@@ -9,6 +9,7 @@ and byte fallback.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -25,6 +26,7 @@ from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalize
 from ledgerrisk.llm.segments import SegmentEncoder, before_spaces, nowhere, slices
 
 MARK = "▁"
+_BYTE = re.compile("<0x([0-9A-Fa-f]{2})>")
 _SLICE = 1 << 20  # both libraries return Python lists, many times larger than their texts
 UNIGRAM, BPE = 1, 2
 #: Kinds of pieces in the model file.
@@ -125,6 +127,7 @@ class SentencePieceCodec:
         if model.remove_extra_spaces:
             steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
         self._clean = normalizers.Sequence(steps).normalize_str if steps else None
+        self._written = pa.array([self._bytes(self.tokenizer.id_to_token(place) or "") for place in range(len(names))], pa.large_binary())
         # Words can be encoded apart if no piece reaches over the start of a run of spaces.
         apart = model.byte_fallback and not any(MARK in piece.lstrip(MARK) for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED))
         self._segments = SegmentEncoder(self._encode_segments, before_spaces if apart else nowhere)
@@ -146,10 +149,29 @@ class SentencePieceCodec:
         """All ids in order, and the place of each text's first one, with the total at the end."""
         return self._segments.encode(pa.array([self.normalize(t) for t in texts], pa.large_string()))
 
+    @staticmethod
+    def _bytes(piece: str) -> bytes:
+        """What a piece stands for in a decoded text."""
+        byte = _BYTE.fullmatch(piece)
+        return bytes([int(byte[1], 16)]) if byte else piece.replace(MARK, " ").encode()
+
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> list[str]:
-        rows = ids.tolist()
-        texts = self.tokenizer.decode_batch([rows[a:b] for a, b in zip(starts[:-1], starts[1:])], skip_special_tokens=False)
-        return [t.removeprefix(" ") if self.model.prefix_space else t for t in texts]
+        """The text of each run of ids, joined from the bytes of its pieces."""
+        known = ids < len(self._written)
+        parts = self._written.take(pa.array(np.where(known, ids, 0)))
+        data = memoryview(parts.buffers()[2] or b"")
+        places = np.frombuffer(parts.buffers()[1], np.int64)[: len(ids) + 1][starts].tolist() if len(ids) else [0] * len(starts)
+        texts = []
+        for row, (start, end) in enumerate(zip(places[:-1], places[1:])):
+            own = slice(starts[row], starts[row + 1])
+            try:
+                text = str(data[start:end], "utf-8") if known[own].all() else None
+            except UnicodeDecodeError:
+                text = None
+            if text is None:  # the library leaves out unknown ids and marks bytes that form no character
+                text = self.tokenizer.decode(ids[own].tolist(), skip_special_tokens=False)
+            texts.append(text.removeprefix(" ") if self.model.prefix_space else text)
+        return texts
 
 
 @lru_cache(maxsize=4)

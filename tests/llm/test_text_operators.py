@@ -335,3 +335,14 @@ def test_sentencepiece_parity_and_decoding(docs, rows, nothing):
     assert encoded.filter("NOT parity").count() == 0
     assert Counter((r.doc_id, r.text) for r in sentencepiece_codec.decode_texts(encoded, model).collect()) == Counter((k, t or "") for k, t in rows)
     assert sentencepiece_codec.encode_texts(nothing, model).count() == 0
+
+
+def test_sentencepiece_decoding_needs_the_library_only_for_damaged_ids():
+    codec = sentencepiece_codec.SentencePieceCodec(sentencepiece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    ids, starts = codec.encode(TEXTS)
+    # Made-up ids: a cut character, one that does not exist, and pieces in any order.
+    damaged = [[codec.tokenizer.token_to_id("<0xE6>"), int(ids[0])], [10**6, int(ids[0])], list(range(2, 600, 7))]
+    ends = np.cumsum([0, *map(len, damaged)])
+    assert codec.decode(np.concatenate(damaged).astype(np.uint32), ends) == [codec.tokenizer.decode(d, skip_special_tokens=False).removeprefix(" ") for d in damaged]
+    codec.tokenizer = None
+    assert codec.decode(ids, starts) == TEXTS
