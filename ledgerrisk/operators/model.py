@@ -25,6 +25,8 @@ from ledgerrisk.config import materialize
 # pd is kept strictly inside (0, 1): the nearest doubles to 0 and 1.
 PD_FLOOR = 5e-324
 PD_CEIL = 1.0 - 2.0 ** -53
+# Parts into which the rows of every group are dealt, so that a large group is summed by many tasks.
+GROUP_SLICES = 64
 
 
 class EmptyClassError(ValueError):
@@ -147,7 +149,8 @@ def fit_logistic_groups(df: DataFrame, features: list[str], label: str, groups:
     all groups in one place, so there may be any number of either.
     """
     k = len(features)
-    rows = _training_rows(df, features, label, [F.struct(*groups).alias("group")])
+    part = (F.monotonically_increasing_id() % GROUP_SLICES).cast("int").alias("_slice")
+    rows = _training_rows(df, features, label, [F.struct(*groups).alias("group"), part])
     start = F.array(F.log(F.col("defaults") / (F.col("rows") - F.col("defaults"))), *[F.lit(0.0)] * k)
     totals = materialize(rows.groupBy("group").agg(*_totals(k)))
     two_classes = (F.col("defaults") > 0) & (F.col("defaults") < F.col("rows"))
@@ -157,8 +160,8 @@ def fit_logistic_groups(df: DataFrame, features: list[str], label: str, groups:
     for _ in range(max_iter):
         if state.isEmpty():
             break
-        points = state.select("group", "trial", F.col("scales").alias("by"))
-        sums = rows.join(points, "group").groupBy("group").agg(
+        points = state.select("group", "trial", F.col("scales").alias("by"), F.explode(F.sequence(F.lit(0), F.lit(GROUP_SLICES - 1))).alias("_slice"))
+        sums = rows.join(points, ["group", "_slice"]).groupBy("group").agg(
             _newton_sums([F.col("trial")[j] for j in range(k + 1)], [F.col("by")[j] for j in range(k)]))
         after = materialize(state.join(sums, "group").mapInArrow(_advance(c, tol), state.schema))
         finished, state = finished.union(after.where("done")), after.where(~F.col("done"))

@@ -190,22 +190,27 @@ def _changes(rows: DataFrame, spans: DataFrame) -> DataFrame:
 
     A transaction adds to the totals at the date it enters the windows and
     subtracts where it leaves them.  For distinct merchants, a visit counts
-    until it leaves or the next visit to the same merchant takes over.
+    until it leaves or the next visit to the same merchant takes over.  What
+    enters and leaves together is added up first.  Merchants are counted apart
+    from the totals: there are more visits, and they don't need the totals'
+    wide decimals.
     """
     cents = (F.col("amount") * 100).cast("decimal(19,0)")
-    daily = rows.groupBy("account_id", "event_date").agg(
-        F.sum(cents).alias("cents"), F.sum(cents * cents).alias("squares"), F.count(F.lit(1)).alias("n"))
-    totals = daily.join(spans, "event_date").select("account_id", F.inline(F.array(
-        F.struct(F.col("enters").alias("number"), "cents", "squares", "n", F.lit(0).alias("merchants"), F.col("event_date").alias("last")),
+    moving = rows.join(spans, "event_date")
+    totals = moving.groupBy("account_id", "enters", "leaves").agg(
+        F.sum(cents).alias("cents"), F.sum(cents * cents).alias("squares"), F.count(F.lit(1)).alias("n"), F.max("event_date").alias("last"))
+    totals = totals.select("account_id", F.inline(F.array(
+        F.struct(F.col("enters").alias("number"), "cents", "squares", "n", "last"),
         F.struct(F.col("leaves").alias("number"), (-F.col("cents")).alias("cents"), (-F.col("squares")).alias("squares"),
-                 (-F.col("n")).alias("n"), F.lit(0).alias("merchants"), F.lit(None).cast("date").alias("last")))))
-    visits = rows.where(F.col("merchant_id").isNotNull()).select("account_id", "merchant_id", "event_date").distinct().join(spans, "event_date")
-    following = F.lead("enters").over(Window.partitionBy("account_id", "merchant_id").orderBy("event_date"))
-    visits = visits.select("account_id", "enters", F.least("leaves", following).alias("leaves"))
-    merchants = visits.select("account_id", F.inline(F.array(
+                 (-F.col("n")).alias("n"), F.lit(None).cast("date").alias("last"))))).groupBy("account_id", "number").agg(
+        *(F.sum(c).alias(c) for c in ("cents", "squares", "n")), F.max("last").alias("last"))
+    visits = moving.where(F.col("merchant_id").isNotNull()).groupBy("account_id", "merchant_id", "enters").agg(F.max("leaves").alias("leaves"))
+    following = F.lead("enters").over(Window.partitionBy("account_id", "merchant_id").orderBy("enters"))
+    merchants = visits.select("account_id", "enters", F.least("leaves", following).alias("leaves")).select("account_id", F.inline(F.array(
         F.struct(F.col("enters").alias("number"), F.lit(1).alias("merchants")), F.struct(F.col("leaves").alias("number"), F.lit(-1).alias("merchants")))))
-    return totals.unionByName(merchants, allowMissingColumns=True).groupBy("account_id", "number").agg(
-        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("cents", "squares", "n", "merchants")), F.max("last").alias("last"))
+    merchants = merchants.groupBy("account_id", "number").agg(F.sum("merchants").alias("merchants"))
+    # Every visit is a transaction too, so the totals have a row wherever the merchants change.
+    return totals.join(merchants, ["account_id", "number"], "left").withColumn("merchants", F.coalesce("merchants", F.lit(0)))
 
 
 def _sample_deviation() -> Column:

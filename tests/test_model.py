@@ -1,9 +1,12 @@
 """The penalised logistic fit against a plain NumPy Newton solution of the same objective."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerrisk.operators import model
 from ledgerrisk.operators.model import EmptyClassError, fit_logistic, fit_logistic_groups, sigmoid
 
 FEATURES = ["x1", "x2", "x3", "x4"]
@@ -91,3 +94,13 @@ def test_sigmoid_stays_inside_unit_interval(spark):
     df = spark.createDataFrame([(-1000.0,), (0.0,), (1000.0,)], "z double")
     got = [r[0] for r in df.select(sigmoid(F.col("z"))).collect()]
     assert 0 < got[0] < 1e-300 and got[1] == 0.5 and 1 - 1e-15 < got[2] < 1
+
+
+def test_a_group_is_summed_by_many_tasks(spark, monkeypatch):
+    """Training rows meet their group's weights by group and slice, never by group alone."""
+    plans, store = [], model.materialize
+    monkeypatch.setattr(model, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df))
+    rows = spark.createDataFrame([(n % 2, float(n % 5), int(n % 3 == 0)) for n in range(60)], "day int, x double, y int")
+    assert model.fit_logistic_groups(rows, ["x"], "y", ["day"]).count() == 2
+    joins = [keys for plan in plans if "_x0" in plan for keys in re.findall(r"Join \[(.*?)\], \[", plan)]
+    assert any("_slice" in keys for keys in joins)

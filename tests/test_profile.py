@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from compare import compare
 from ledgerrisk.operators.cleaning import silver_transactions, split_invalid
 from ledgerrisk.operators.features import feature_table, training_table
-from ledgerrisk.operators.profile import account_snapshots, gold_account_risk, high_value_counts, trailing_window, with_dormant_accounts
+from ledgerrisk.operators.profile import (
+    _changes, _window_spans, account_snapshots, gold_account_risk, high_value_counts, trailing_window, with_dormant_accounts,
+)
 from ledgerrisk.plans.refinery import merge_into_silver
 from ledgerrisk.schemas import BRONZE_SCHEMA
 
@@ -141,6 +143,16 @@ def test_a_hot_account_is_not_counted_in_one_task(spark, bronze):
     assert joins and all("number" in keys or "enters" in keys for keys in joins)
 
 
+def test_changes_are_added_up_by_process_date(spark, bronze):
+    """No task holds an account's totals or visits day by day: a window's days enter and leave together."""
+    dates = spark.createDataFrame([(1, dt.date(2024, 3, 31)), (2, dt.date(2024, 4, 30))], "number int, process_date date")
+    changes = _changes(silver_transactions(bronze), _window_spans(dates, 30))
+    changes.collect()
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", changes._jdf.queryExecution().executedPlan().toString())
+    assert any("enters" in k for k in keys)
+    assert not any("account_id" in k and "event_date" in k and "amount" not in k for k in keys)
+
+
 def test_merging_never_gathers_a_day_in_one_task(spark, bronze, scratch_dir):
     size = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(size)
