@@ -5,12 +5,21 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # Session option naming the shared folder under which jobs keep their layers.
 LAKE_OPTION = "spark.ledgerrisk.lake"
 
+# Numeric rows shrink about tenfold in files and shuffles, so tasks of Spark's default sizes take much memory.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
+}
+
 
 def build_session(master: str = "local[*]", app: str = "ledgerrisk", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -90,3 +99,23 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """What is computed inside runs in more tasks as tables grow, not in larger ones; the session's settings return after.
+
+    For steps that sort or group many rows.  It acts on eager work such as
+    ``materialize``, not on frames that are only defined inside.
+    """
+    before = {key: spark.conf.get(key, None) for key in SMALL_TASKS}
+    try:
+        for key, value in SMALL_TASKS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

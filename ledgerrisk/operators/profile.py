@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerrisk.config import materialize
+from ledgerrisk.config import materialize, small_tasks
 from ledgerrisk.schemas import GOLD_COLUMNS
 
 
@@ -233,11 +233,11 @@ def _high_value_by_state(rows: DataFrame, states: DataFrame, spans: DataFrame, d
     # The least number of cents that reaches the limit, exactly.
     least = F.expr(f"({multiple} * cents + n - 1) div n")
     ahead = Window.partitionBy("account_id").orderBy("number").rangeBetween(Window.currentRow, days)
-    limits = states.select(
-        "account_id", "number", F.collect_list(F.struct(F.col("number").alias("state"), least.alias("least"))).over(ahead).alias("limits"))
+    # Two lists of plain numbers, never null, take a third of the memory of one list of pairs.
+    limits = states.select("account_id", "number", F.collect_list("number").over(ahead).alias("state"), F.collect_list(least).over(ahead).alias("least"))
     entering = rows.join(spans, "event_date").select(
         "account_id", F.col("enters").alias("number"), "leaves", (F.col("amount") * 100).cast("long").alias("paid"))
-    return (entering.join(limits, ["account_id", "number"]).select("account_id", "leaves", "paid", F.inline("limits"))
+    return (entering.join(limits, ["account_id", "number"]).select("account_id", "leaves", "paid", F.inline(F.arrays_zip("state", "least")))
             .where((F.col("state") < F.col("leaves")) & (F.col("paid") >= F.col("least")))
             .groupBy("account_id", F.col("state").alias("number")).agg(F.count(F.lit(1)).alias("_high")))
 
@@ -251,19 +251,21 @@ def account_snapshots(silver: DataFrame, dates: DataFrame, days: int = 30) -> Da
     end.  A snapshot for date d uses only events before d + 1 day, so later
     transactions never change it.
     """
-    rows = positive_amounts(silver).where(F.col("account_id").isNotNull())
-    rows = materialize(rows.select("account_id", "amount", "merchant_id", "event_date"))
-    # One row for each process date, so one task can number them.
-    numbered = materialize(dates.select("process_date", F.row_number().over(Window.orderBy("process_date")).alias("number")))
-    spans = F.broadcast(_window_spans(numbered, days))  # one row for each calendar day
-    so_far = Window.partitionBy("account_id").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    following = F.lead("number").over(Window.partitionBy("account_id").orderBy("number"))
-    # After its last change an account has no rows left in any window.
-    states = materialize(_changes(rows, spans).select(
-        "account_id", "number", following.alias("until"), *(F.sum(c).over(so_far).cast(kind).alias(c) for c, kind in (
-            ("cents", "decimal(38,0)"), ("squares", "decimal(38,0)"), ("n", "long"), ("merchants", "long"))),
-        F.max("last").over(so_far).alias("last")).where(F.col("n") > 0))
-    stats = states.join(_high_value_by_state(rows, states, spans, days), ["account_id", "number"], "left").select(
+    with small_tasks(silver.sparkSession):
+        rows = positive_amounts(silver).where(F.col("account_id").isNotNull())
+        rows = materialize(rows.select("account_id", "amount", "merchant_id", "event_date"))
+        # One row for each process date, so one task can number them.
+        numbered = materialize(dates.select("process_date", F.row_number().over(Window.orderBy("process_date")).alias("number")))
+        spans = F.broadcast(_window_spans(numbered, days))  # one row for each calendar day
+        so_far = Window.partitionBy("account_id").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        following = F.lead("number").over(Window.partitionBy("account_id").orderBy("number"))
+        # After its last change an account has no rows left in any window.
+        states = materialize(_changes(rows, spans).select(
+            "account_id", "number", following.alias("until"), *(F.sum(c).over(so_far).cast(kind).alias(c) for c, kind in (
+                ("cents", "decimal(38,0)"), ("squares", "decimal(38,0)"), ("n", "long"), ("merchants", "long"))),
+            F.max("last").over(so_far).alias("last")).where(F.col("n") > 0))
+        high = materialize(_high_value_by_state(rows, states, spans, days))
+    stats = states.join(high, ["account_id", "number"], "left").select(
         "account_id", F.explode(F.sequence("number", F.col("until") - 1)).alias("number"),
         (F.col("cents").cast("decimal(36,0)") / 100).cast("decimal(38,2)").alias("_spend"), F.col("n").alias("_n"),
         _sample_deviation().alias("spend_volatility_30d"), F.col("merchants").alias("merchant_diversity_30d"), F.col("last").alias("_last"), "_high")

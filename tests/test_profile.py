@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compare import compare
+from ledgerrisk.config import materialize, small_tasks
 from ledgerrisk.operators.cleaning import silver_transactions, split_invalid
 from ledgerrisk.operators.features import feature_table, training_table
 from ledgerrisk.operators.profile import (
-    _changes, _window_spans, account_snapshots, gold_account_risk, high_value_counts, trailing_window, with_dormant_accounts,
+    _changes, _high_value_by_state, _window_spans, account_snapshots, gold_account_risk, high_value_counts, trailing_window, with_dormant_accounts,
 )
 from ledgerrisk.plans.refinery import merge_into_silver
 from ledgerrisk.schemas import BRONZE_SCHEMA
@@ -164,3 +165,28 @@ def test_merging_never_gathers_a_day_in_one_task(spark, bronze, scratch_dir):
     by_day = [kind for kind, keys in _joins(merged) if keys.startswith("event_date")]
     spark.conf.set(size, before)
     assert by_day and set(by_day) == {"BroadcastHashJoin"}
+
+
+def test_limits_are_kept_as_plain_numbers_and_met_by_date_of_entry(spark, bronze):
+    """Lists of pairs would take three times the memory of a task that sends them on."""
+    rows = silver_transactions(bronze)
+    spans = _window_spans(spark.createDataFrame([(1, dt.date(2024, 3, 31)), (2, dt.date(2024, 4, 30))], "number int, process_date date"), 30)
+    states = spark.createDataFrame([(1001, 1, Decimal(60000), 3), (1005, 1, Decimal(2001), 2)], "account_id long, number int, cents decimal(38,0), n long")
+    high = _high_value_by_state(rows, states, F.broadcast(spans), 30)
+    assert [tuple(r) for r in high.collect()] == [(1001, 1, 1)]
+    assert all("number" in keys or "enters" in keys for kind, keys in _joins(high) if "account_id" in keys)
+    assert "collect_list(struct" not in high._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_many_rows_are_dealt_over_small_tasks(spark):
+    """A session with one shuffle partition still groups a large table in several tasks, and keeps its settings."""
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        with small_tasks(spark):
+            groups = materialize(spark.range(2_000_000).groupBy(F.xxhash64("id")).count())
+        assert groups.rdd.getNumPartitions() > 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before["spark.sql.shuffle.partitions"])
+    assert {k: spark.conf.get(k, None) for k in before} == before
