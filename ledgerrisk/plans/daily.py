@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerrisk.config import materialize
+from ledgerrisk.config import materialize, small_tasks
 from ledgerrisk.operators.checks import WatchedGate
 from ledgerrisk.operators.cleaning import silver_from_valid, split_invalid
 from ledgerrisk.operators.features import add_features, feature_table, training_table
@@ -26,6 +26,8 @@ def stored_silver(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     silver = read_if_present(spark, f"{root}/silver", first.schema)
     if silver is None:
         write_layer(rejected, f"{root}/quarantine")
+        with small_tasks(spark):
+            first = materialize(first)
         silver = write_layer(first, f"{root}/silver", ["event_date"])
     return silver.select(*SILVER_COLUMNS)
 

@@ -190,3 +190,19 @@ def test_many_rows_are_dealt_over_small_tasks(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before["spark.sql.shuffle.partitions"])
     assert {k: spark.conf.get(k, None) for k in before} == before
+
+
+def test_a_large_batch_is_merged_in_small_tasks(spark, bronze):
+    """One shuffle partition in the session does not bring all transactions into one task (rows made up for the test)."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    existing = materialize(silver_transactions(bronze).coalesce(1))
+    batch = spark.range(300_000).select(
+        F.col("id").alias("transaction_id"), (F.col("id") % 5000).alias("account_id"), F.lit(5.0).alias("amount"), F.sha1(F.col("id").cast("string")).alias("merchant_id"),
+        F.lit("CARD").alias("transaction_type"), F.lit("2024-03-20T09:00:00+00:00").alias("timestamp"), F.lit(STAMP).alias("ingested_at"))
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        merged, _ = merge_into_silver(existing, batch)
+        assert merged.rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert merged.count() == 300_001  # the day's one stored transaction stays
